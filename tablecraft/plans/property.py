@@ -1,0 +1,263 @@
+"""Cleaning and summarising a county property-sale register.
+
+The register (``property_sales``) has one row per recorded sale. Cleaning runs, in order:
+date-only sale date, missing property addresses filled from another sale of the same
+parcel, the address split into street and city, the owner address split into street,
+city and state, the sold-as-vacant flag recoded, repeated sales removed keeping the lowest
+record id, and unused columns dropped. The steps form one lazy plan and one write to a
+new location; the source is never changed.
+
+A single parcel may hold a large share of the rows (condominium masters do). Filling and
+de-duplication therefore group with partial aggregation and join full rows only to
+one-row-per-key tables, never sorting a parcel's rows in one task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablecraft.functions import part_from_right, recode_yes_no, split_first
+from tablecraft.operators.cleaning import (
+    fill_from_peers,
+    keep_lowest_per_group,
+    number_duplicates,
+    peer_candidates,
+)
+from tablecraft.operators.relational import drop_columns, value_counts
+from tablecraft.session import new_run_path
+from tablecraft.sources.sinks import read_back, write_table
+from tablecraft.sources.tables import read_table
+
+SALES = "property_sales"
+# A sale is identified by these values; rows equal in all of them are the same sale.
+SALE_KEYS = ["parcel_id", "property_address", "sale_price", "sale_date_converted", "legal_reference"]
+# Columns the cleaned register no longer needs.
+UNUSED_COLUMNS = ["owner_address", "tax_district", "property_address", "sale_date"]
+# Relative standard deviation of the distinct-parcel estimate (well inside a 5% error).
+DISTINCT_RSD = 0.01
+# Rank accuracy of the price quantiles: error at most 1/accuracy of the group size.
+QUANTILE_ACCURACY = 10_000
+
+
+def with_sale_day(sales: DataFrame) -> DataFrame:
+    """Add ``sale_date_converted``, the calendar date of the sale."""
+    return sales.withColumn("sale_date_converted", F.to_date("sale_date"))
+
+
+def fill_addresses(sales: DataFrame) -> DataFrame:
+    """Fill a missing property address from the same parcel (smallest address wins)."""
+    return fill_from_peers(sales, "parcel_id", "property_address")
+
+
+def split_addresses(sales: DataFrame) -> DataFrame:
+    """Street and city of the property; street, city and state of the owner."""
+    street, city = split_first("property_address", ",")
+    return sales.withColumns(
+        {
+            "property_split_address": street,
+            "property_split_city": city,
+            "owner_split_address": part_from_right("owner_address", 3),
+            "owner_split_city": part_from_right("owner_address", 2),
+            "owner_split_state": part_from_right("owner_address", 1),
+        }
+    )
+
+
+def recode_vacancy(sales: DataFrame) -> DataFrame:
+    return sales.withColumn("sold_as_vacant", recode_yes_no("sold_as_vacant"))
+
+
+def remove_repeated_sales(sales: DataFrame) -> DataFrame:
+    """Keep the lowest ``unique_id`` of each sale (keys compared with NULLs equal)."""
+    return keep_lowest_per_group(sales, SALE_KEYS, "unique_id")
+
+
+def clean_sales(sales: DataFrame) -> DataFrame:
+    """The whole cleaning, as one lazy plan."""
+    return (
+        sales.transform(with_sale_day)
+        .transform(fill_addresses)
+        .transform(split_addresses)
+        .transform(recode_vacancy)
+        .transform(remove_repeated_sales)
+        .transform(lambda df: drop_columns(df, UNUSED_COLUMNS))
+    )
+
+
+def clean_property_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the cleaned register to a new location and return it."""
+    target = output or new_run_path(spark, "clean_property_sales")
+    write_table(clean_sales(read_table(spark, folder, SALES)), target)
+    return read_back(spark, target)
+
+
+# Reference SQL (DuckDB) for the cleaning, filling and duplicate reports.
+_FILLED_SQL = """
+WITH donors AS (
+  SELECT parcel_id, min(property_address) AS donor FROM property_sales
+  WHERE parcel_id IS NOT NULL AND property_address IS NOT NULL GROUP BY parcel_id)
+SELECT s.*, CAST(s.sale_date AS DATE) AS sale_day, coalesce(s.property_address, d.donor) AS filled_address
+FROM property_sales s LEFT JOIN donors d ON s.parcel_id = d.parcel_id
+"""
+
+_NUMBERED_SQL = f"""
+SELECT *, row_number() OVER (
+    PARTITION BY parcel_id, filled_address, sale_price, sale_day, legal_reference ORDER BY unique_id) AS row_num,
+  min(unique_id) OVER (PARTITION BY parcel_id, filled_address, sale_price, sale_day, legal_reference)
+    AS kept_unique_id
+FROM ({_FILLED_SQL}) f
+"""
+
+
+def _owner_part_sql(n: int) -> str:
+    parts = "string_split_regex(owner_address, '[.,]')"
+    return f"CASE WHEN len({parts}) <= 4 THEN nullif({parts}[-{n}], '') END"
+
+
+CLEAN_PROPERTY_SALES_SQL = f"""
+SELECT unique_id, parcel_id, land_use, sale_price, legal_reference,
+       CASE upper(rtrim(sold_as_vacant)) WHEN 'Y' THEN 'Yes' WHEN 'N' THEN 'No' ELSE sold_as_vacant END
+         AS sold_as_vacant,
+       owner_name, acreage, land_value, building_value, total_value, year_built, bedrooms, full_bath, half_bath,
+       sale_day AS sale_date_converted,
+       CASE WHEN strpos(filled_address, ',') > 0
+            THEN substr(filled_address, 1, strpos(filled_address, ',') - 1) END AS property_split_address,
+       CASE WHEN strpos(filled_address, ',') > 0
+            THEN substr(filled_address, strpos(filled_address, ',') + 1) ELSE filled_address END
+         AS property_split_city,
+       {_owner_part_sql(3)} AS owner_split_address,
+       {_owner_part_sql(2)} AS owner_split_city,
+       {_owner_part_sql(1)} AS owner_split_state
+FROM ({_NUMBERED_SQL}) n WHERE row_num = 1
+"""
+
+
+def filled_addresses(sales: DataFrame) -> DataFrame:
+    return fill_addresses(sales).select("unique_id", "parcel_id", "property_address")
+
+
+def fill_property_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return filled_addresses(read_table(spark, folder, SALES))
+
+
+FILL_PROPERTY_ADDRESSES_SQL = f"""
+SELECT unique_id, parcel_id, filled_address AS property_address FROM ({_FILLED_SQL}) f
+"""
+
+
+def address_peers(sales: DataFrame) -> DataFrame:
+    return peer_candidates(sales, "parcel_id", "unique_id", "property_address")
+
+
+def address_peer_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return address_peers(read_table(spark, folder, SALES))
+
+
+ADDRESS_PEER_CANDIDATES_SQL = """
+WITH g AS (
+  SELECT parcel_id, count(*) AS n, count(property_address) AS n_addr,
+         count(DISTINCT property_address) AS n_distinct, min(property_address) AS smallest
+  FROM property_sales WHERE parcel_id IS NOT NULL GROUP BY parcel_id)
+SELECT s.unique_id, s.parcel_id, coalesce(g.n - 1, 0) AS n_peers, coalesce(g.n_addr, 0) AS n_peers_with_address,
+       coalesce(g.n_distinct, 0) AS n_distinct_addresses, g.smallest AS filled_address
+FROM property_sales s LEFT JOIN g ON s.parcel_id = g.parcel_id WHERE s.property_address IS NULL
+"""
+
+
+def vacancy_counts(sales: DataFrame) -> DataFrame:
+    """Raw flag values (exact text) with their counts, least frequent first."""
+    return value_counts(sales, "sold_as_vacant", "n").orderBy(F.asc("n"))
+
+
+def vacancy_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return vacancy_counts(read_table(spark, folder, SALES))
+
+
+VACANCY_FLAG_COUNTS_SQL = """
+SELECT sold_as_vacant, count(sold_as_vacant) AS n FROM property_sales GROUP BY sold_as_vacant ORDER BY n
+"""
+
+
+def duplicate_sales(sales: DataFrame) -> DataFrame:
+    """Records the cleaning deletes, each with the record kept in its place."""
+    keyed = fill_addresses(with_sale_day(sales))
+    numbered = number_duplicates(keyed, SALE_KEYS, "unique_id").filter(F.col("row_num") >= 2)
+    return numbered.select(
+        "unique_id",
+        "parcel_id",
+        F.col("property_address").alias("filled_address"),
+        "sale_price",
+        F.col("sale_date_converted").alias("sale_day"),
+        "legal_reference",
+        "row_num",
+        "kept_unique_id",
+    )
+
+
+def duplicate_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    return duplicate_sales(read_table(spark, folder, SALES))
+
+
+DUPLICATE_SALES_REPORT_SQL = f"""
+SELECT unique_id, parcel_id, filled_address, sale_price, sale_day, legal_reference,
+       CAST(row_num AS INTEGER) AS row_num, kept_unique_id
+FROM ({_NUMBERED_SQL}) n WHERE row_num >= 2
+"""
+
+
+def city_month_sales(cleaned: DataFrame) -> DataFrame:
+    """Monthly count and value of sales per city of a cleaned register."""
+    keyed = cleaned.select(
+        F.trim("property_split_city").alias("city"),
+        F.trunc("sale_date_converted", "month").alias("month"),
+        "sale_price",
+    )
+    return keyed.groupBy("city", "month").agg(
+        F.count(F.lit(1)).alias("n_sales"),
+        F.sum("sale_price").alias("total_price"),
+        F.avg("sale_price").alias("avg_price"),
+    )
+
+
+def sales_by_city_month(spark: SparkSession, folder: str) -> DataFrame:
+    return city_month_sales(clean_sales(read_table(spark, folder, SALES)))
+
+
+SALES_BY_CITY_MONTH_SQL = f"""
+WITH c AS ({CLEAN_PROPERTY_SALES_SQL})
+SELECT trim(property_split_city) AS city, CAST(date_trunc('month', sale_date_converted) AS DATE) AS month,
+       count(*) AS n_sales, sum(sale_price) AS total_price, avg(sale_price) AS avg_price
+FROM c GROUP BY 1, 2
+"""
+
+
+def distinct_parcels_by_year(sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct parcels and exact row count per sale year (HyperLogLog++)."""
+    return sales.groupBy(F.year("sale_date").alias("sale_year")).agg(
+        F.approx_count_distinct("parcel_id", rsd).alias("n_parcels"),
+        F.count(F.lit(1)).alias("n_rows"),
+    )
+
+
+def approx_distinct_parcels_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return distinct_parcels_by_year(read_table(spark, folder, SALES))
+
+
+def price_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Approximate median and 90th percentile of sale price per district and year."""
+    grouped = sales.groupBy("tax_district", F.year("sale_date").alias("sale_year")).agg(
+        F.count("sale_price").alias("n_prices"),
+        F.percentile_approx("sale_price", [0.5, 0.9], accuracy).alias("__q"),
+    )
+    return grouped.select(
+        "tax_district",
+        "sale_year",
+        "n_prices",
+        F.col("__q")[0].alias("p50"),
+        F.col("__q")[1].alias("p90"),
+    )
+
+
+def approx_sale_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return price_quantiles(read_table(spark, folder, SALES))
