@@ -85,12 +85,13 @@ def peer_candidates(df: DataFrame, key: str, id_col: str, col: str) -> DataFrame
 def keep_lowest_per_group(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
     """Keep, of each group of rows equal in ``keys`` (NULLs equal), only the lowest ``id_col``.
 
-    The lowest id per group comes from a partially aggregated ``groupBy``; rows are then
-    kept by a semi-join on the unique id, so the shuffle of full rows is spread by id and
-    a huge group of copies costs no more than many small ones. ``id_col`` must be unique.
+    One grouped ``min`` over a struct led by the id picks the whole surviving row. Each
+    task first keeps one row per key of its own input (partial aggregation), so a huge
+    group of copies leaves every task as a single row, and the rows are shuffled once.
     """
-    kept = df.groupBy(*keys).agg(F.min(id_col).alias("__kept")).select(F.col("__kept"))
-    return df.join(kept, F.col(id_col) == F.col("__kept"), "left_semi")
+    rest = [c for c in df.columns if c not in keys and c != id_col]
+    best = df.groupBy(*keys).agg(F.min(F.struct(F.col(id_col), *[F.col(c) for c in rest])).alias("__best"))
+    return best.select(*[F.col(k) if k in keys else F.col(f"__best.{k}").alias(k) for k in df.columns])
 
 
 def number_duplicates(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:

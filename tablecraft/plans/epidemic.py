@@ -390,12 +390,23 @@ FROM r
 """
 
 
-def register_catalog_tables(spark: SparkSession, folder: str, names: list[str]) -> None:
-    """Point catalog tables of the given names at the folder's Parquet datasets."""
+# Catalog database holding the external source tables the published view reads.
+SOURCE_DATABASE = "tablecraft_sources"
+
+
+def register_catalog_tables(spark: SparkSession, folder: str, names: list[str], database: str = SOURCE_DATABASE) -> None:
+    """Point external catalog tables ``database.<name>`` at the folder's Parquet datasets.
+
+    An existing table is re-pointed rather than dropped, so no data is ever removed.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for name in names:
         location = table_path(folder, name)
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{location}'")
+            spark.sql(f"REFRESH TABLE {database}.{name}")
+        else:
+            spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{location}'")
 
 
 # Body of the published view: the running-vaccination rows over the catalog tables.
@@ -408,7 +419,8 @@ SELECT continent, location, date, population, new_vaccinations,
                 END) OVER (PARTITION BY location ORDER BY date) AS BIGINT) AS rolling_people_vaccinated
 FROM (
   SELECT c.continent, c.location, c.date, c.population, v.new_vaccinations
-  FROM {CASES} c JOIN {VACCINATIONS} v ON c.location = v.location AND c.date = v.date
+  FROM {SOURCE_DATABASE}.{CASES} c JOIN {SOURCE_DATABASE}.{VACCINATIONS} v
+    ON c.location = v.location AND c.date = v.date
   WHERE c.continent IS NOT NULL) paired
 """
 

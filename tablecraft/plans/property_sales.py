@@ -74,14 +74,22 @@ def remove_repeated_sales(sales: DataFrame) -> DataFrame:
 
 
 def clean_sales(sales: DataFrame) -> DataFrame:
-    """The whole cleaning, as one lazy plan."""
+    """The whole cleaning, as one lazy plan.
+
+    Unused columns that are not sale keys are dropped before duplicate removal, which
+    gives the same rows and keeps them out of its shuffle; the property address, a sale
+    key, is dropped after it.
+    """
+    not_keys = [c for c in UNUSED_COLUMNS if c not in SALE_KEYS]
+    keys_only = [c for c in UNUSED_COLUMNS if c in SALE_KEYS]
     return (
         sales.transform(with_sale_day)
         .transform(fill_addresses)
         .transform(split_addresses)
         .transform(recode_vacancy)
+        .transform(lambda df: drop_columns(df, not_keys))
         .transform(remove_repeated_sales)
-        .transform(lambda df: drop_columns(df, UNUSED_COLUMNS))
+        .transform(lambda df: drop_columns(df, keys_only))
     )
 
 
