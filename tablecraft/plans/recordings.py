@@ -43,6 +43,9 @@ from tablecraft.operators.matching import (
     prefix_semi_join,
     union_by_priority,
 )
+from tablecraft.functions.dates import ENGLISH_MONTHS
+from tablecraft.sources.file_ops import COPIED, MOVED, apply_once, copy_files, move_files, qualified_path
+from tablecraft.sources.sinks import table_exists
 from tablecraft.sources.tables import read_table
 
 CALLS = "call_records"
@@ -76,7 +79,7 @@ def period_labels(spark: SparkSession, as_of: _dt.date) -> DataFrame:
 
 def archive_label(as_of: _dt.date) -> str:
     """Archive month folder of a date, ``yyyy/M-MMMM yyyy`` with the English month name."""
-    return f"{as_of.year}/{as_of.month}-{as_of.strftime('%B')} {as_of.year}"
+    return f"{as_of.year}/{as_of.month}-{ENGLISH_MONTHS[as_of.month - 1]} {as_of.year}"
 
 
 def resume_window(archive: DataFrame, as_of: _dt.date) -> DataFrame:
@@ -346,3 +349,90 @@ SELECT month_folder, folder, {_folder_date_sql('folder')} AS folder_date, count(
        CAST(sum(size_bytes) AS BIGINT) AS total_bytes
 FROM archive_listing GROUP BY month_folder, folder
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Applying the plans to real folders
+
+
+def archive_listing_of(spark: SparkSession, archive_root: str, as_of: _dt.date) -> DataFrame:
+    """What the archive's month folder holds now, in the shape of ``archive_listing``.
+
+    Files directly in the month folder have a NULL folder; files one level down carry
+    their day folder's name. Read from the file system, so it reflects earlier runs.
+    """
+    label = archive_label(as_of)
+    month_root = f"{archive_root.rstrip('/')}/{label}"
+    schema = "month_folder string, folder string, file_name string, size_bytes long"
+    if not table_exists(spark, month_root):
+        return spark.createDataFrame([], schema)
+    prefix = qualified_path(spark, month_root) + "/"
+    listed = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(month_root)
+        .select(F.expr(f"substring(path, {len(prefix) + 1})").alias("rel"), "length")
+    )
+    parts = F.split("rel", "/")
+    return listed.filter(F.size(parts) <= 2).select(
+        F.lit(label).alias("month_folder"),
+        F.when(F.size(parts) == 2, parts[0]).alias("folder"),
+        F.element_at(parts, -1).alias("file_name"),
+        F.col("length").cast("bigint").alias("size_bytes"),
+    )
+
+
+def _status_counts(statuses: DataFrame) -> dict[str, int]:
+    return {r["status"]: int(r["n"]) for r in statuses.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def sync_day(
+    calls: DataFrame,
+    listing: DataFrame,
+    source_roots: dict[int, str],
+    archive_root: str,
+    status_root: str,
+    as_of: _dt.date,
+) -> dict[str, int]:
+    """One daily run: plan, copy and file for ``as_of``; returns counts of what happened.
+
+    No qualifying recordings ends the run before copying or filing. Status tables are
+    written once per run under ``status_root``.
+    """
+    spark = calls.sparkSession
+    archive = archive_listing_of(spark, archive_root, as_of)
+    plan = sync_plan(calls, listing, archive, as_of).select("file_name", "source_rank", "dest_path")
+    if plan.isEmpty():
+        return {"planned": 0, "copied": 0, "moved": 0}
+    run = f"{status_root.rstrip('/')}/{as_of.isoformat()}"
+    copied = _status_counts(apply_once(copy_files(plan, source_roots, archive_root), f"{run}/copy"))
+    filing = filing_plan(archive_listing_of(spark, archive_root, as_of), as_of)
+    month_root = f"{archive_root.rstrip('/')}/{archive_label(as_of)}"
+    moved = _status_counts(apply_once(move_files(filing, month_root), f"{run}/filing"))
+    return {"planned": sum(copied.values()), "copied": copied.get(COPIED, 0), "moved": moved.get(MOVED, 0)}
+
+
+def backfill_month(
+    calls: DataFrame,
+    listing: DataFrame,
+    source_roots: dict[int, str],
+    archive_root: str,
+    status_root: str,
+    month: _dt.date,
+) -> DataFrame:
+    """Run the daily sync for each day of ``month``, then once more to show nothing changes.
+
+    Returns one row per run: as_of, planned, copied and moved counts. The loop is over at
+    most 32 dates; each run is a distributed job over the whole listing.
+    """
+    spark = calls.sparkSession
+    first = month.replace(day=1)
+    last = (first.replace(day=28) + _dt.timedelta(days=4)).replace(day=1) - _dt.timedelta(days=1)
+    days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)] + [last]
+    runs = []
+    for run_no, day in enumerate(days, start=1):
+        counts = sync_day(calls, listing, source_roots, archive_root, status_root, day)
+        runs.append((run_no, day, counts["planned"], counts["copied"], counts["moved"]))
+    return spark.createDataFrame(
+        runs, "run_no int, as_of date, n_planned int, n_copied int, n_moved int"
+    )
