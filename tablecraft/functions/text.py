@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tablecraft.functions._util import as_col
 
 # Separators of owner-address parts: commas, and periods already inside the address.
-OWNER_PART_SEPARATORS = "[.,]"
+# Periods are translated to commas first so the split runs on one literal character,
+# which Spark splits without compiling a regular expression per row.
+OWNER_PART_SEPARATOR = ","
+OWNER_PART_ALSO = "."
 # At most this many parts are read; a longer address gives NULL for every part.
 MAX_OWNER_PARTS = 4
 # Flag recoding: short form (compared ignoring case and trailing spaces) to long form.
@@ -29,14 +32,28 @@ def split_first(col: Column | str, delim: str = ",") -> tuple[Column, Column]:
     return before, after
 
 
+def address_parts(col: Column | str) -> Column:
+    """The parts of an address cut at every comma and period, empty parts kept."""
+    text = F.translate(as_col(col), OWNER_PART_ALSO, OWNER_PART_SEPARATOR)
+    return F.split(text, OWNER_PART_SEPARATOR, -1)
+
+
+def pick_from_right(parts: Column | str, n: int) -> Column:
+    """The n-th element from the right of an ``address_parts`` array.
+
+    A missing or empty part is NULL, and more than four parts give NULL.
+    """
+    arr = as_col(parts)
+    picked = F.try_element_at(arr, F.lit(-n))
+    return F.when(F.size(arr) <= MAX_OWNER_PARTS, F.nullif(picked, F.lit("")))
+
+
 def part_from_right(col: Column | str, n: int) -> Column:
     """The n-th part from the right after cutting at every comma and period.
 
     A missing or empty part is NULL, and text with more than four parts gives NULL.
     """
-    parts = F.split(as_col(col), OWNER_PART_SEPARATORS, -1)
-    picked = F.try_element_at(parts, F.lit(-n))
-    return F.when(F.size(parts) <= MAX_OWNER_PARTS, F.nullif(picked, F.lit("")))
+    return pick_from_right(address_parts(col), n)
 
 
 def recode_yes_no(col: Column | str) -> Column:

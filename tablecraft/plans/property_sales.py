@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.functions import part_from_right, recode_yes_no, split_first
+from tablecraft.functions import recode_yes_no, split_first
+from tablecraft.functions.text import address_parts, pick_from_right
 from tablecraft.operators.cleaning import (
     fill_from_peers,
     keep_lowest_per_group,
@@ -51,17 +52,22 @@ def fill_addresses(sales: DataFrame) -> DataFrame:
 
 
 def split_addresses(sales: DataFrame) -> DataFrame:
-    """Street and city of the property; street, city and state of the owner."""
+    """Street and city of the property; street, city and state of the owner.
+
+    The owner address is cut once into an array in its own projection, so the three
+    parts reuse it instead of splitting the text three times per row.
+    """
     street, city = split_first("property_address", ",")
-    return sales.withColumns(
+    with_parts = sales.withColumn("__owner_parts", address_parts("owner_address"))
+    return with_parts.withColumns(
         {
             "property_split_address": street,
             "property_split_city": city,
-            "owner_split_address": part_from_right("owner_address", 3),
-            "owner_split_city": part_from_right("owner_address", 2),
-            "owner_split_state": part_from_right("owner_address", 1),
+            "owner_split_address": pick_from_right("__owner_parts", 3),
+            "owner_split_city": pick_from_right("__owner_parts", 2),
+            "owner_split_state": pick_from_right("__owner_parts", 1),
         }
-    )
+    ).drop("__owner_parts")
 
 
 def recode_vacancy(sales: DataFrame) -> DataFrame:
