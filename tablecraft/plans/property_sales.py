@@ -234,8 +234,21 @@ def city_month_sales(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def distinct_sales(sales: DataFrame) -> DataFrame:
+    """One row per sale of the cleaned register, holding only the sale keys.
+
+    Duplicate removal keeps one row per distinct key combination, and the city, month
+    and price are all derived from those keys, so a distinct over the keys (a hash
+    aggregate) gives the same rows as the cleaned register for reports that need no
+    other column.
+    """
+    keys = fill_addresses(with_sale_day(sales)).select(*SALE_KEYS).distinct()
+    street, city = split_first("property_address", ",")
+    return keys.withColumns({"property_split_address": street, "property_split_city": city})
+
+
 def sales_by_city_month(spark: SparkSession, folder: str) -> DataFrame:
-    return city_month_sales(clean_sales(read_table(spark, folder, SALES)))
+    return city_month_sales(distinct_sales(read_table(spark, folder, SALES)))
 
 
 SALES_BY_CITY_MONTH_SQL = f"""

@@ -141,3 +141,10 @@ def test_published_view_is_stored_and_replaced(spark, sf001):
         read_table(spark, sf001, "outbreak_daily"), read_table(spark, sf001, "vaccination_daily")
     ).count()
     assert epidemic.vaccination_view_publish(spark, sf001).count() == rows.count()
+
+
+def test_city_month_from_distinct_sales_equals_from_cleaned_register(spark, sf001):
+    sales = read_table(spark, sf001, "property_sales")
+    fast = property_sales.city_month_sales(property_sales.distinct_sales(sales))
+    full = property_sales.city_month_sales(property_sales.clean_sales(sales))
+    assert fast.exceptAll(full).count() == 0 and full.exceptAll(fast).count() == 0
