@@ -244,6 +244,32 @@ def archive_day_folder_summary(spark: SparkSession, folder: str) -> DataFrame:
     return day_folder_summary(read_table(spark, folder, ARCHIVE))
 
 
+def rating_by_queue(calls: DataFrame) -> DataFrame:
+    """Per queue (NULL is its own group): calls, rated calls, low-rated calls and the rating mix."""
+    out = calls.groupBy("queue").agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count("rating").alias("n_rated"),
+        F.count_if(F.col("rating") < LOW_RATING).alias("n_low_rated"),
+        F.avg("rating").alias("avg_rating"),
+    )
+    return out.withColumn("low_rated_percent", F.try_divide(F.col("n_low_rated") * 100.0, F.col("n_rated")))
+
+
+def call_rating_by_queue(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_by_queue(read_table(spark, folder, CALLS))
+
+
+def calls_without_recording(calls: DataFrame, listing: DataFrame) -> DataFrame:
+    """Low-rated calls (any date) that no listed recording name begins with."""
+    low = calls.filter(F.col("rating") < LOW_RATING).select("call_id", "agent_id", "rating", "call_date")
+    matched = call_matches(listing, low).select("call_id")
+    return low.join(matched, "call_id", "left_anti")
+
+
+def low_rated_calls_without_recording(spark: SparkSession, folder: str) -> DataFrame:
+    return calls_without_recording(read_table(spark, folder, CALLS), read_table(spark, folder, LISTING))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB). Name dates: the first match of the pattern, read as month, day
 # and year, kept only when it is a real calendar date with a year from 1.
@@ -344,6 +370,20 @@ SELECT file_name, source_rank, file_date,
 FROM d
 """
 
+CALL_RATING_BY_QUEUE_SQL = """
+SELECT queue, count(*) AS n_calls, count(rating) AS n_rated, count(*) FILTER (WHERE rating < 5) AS n_low_rated,
+       avg(rating) AS avg_rating,
+       CAST(count(*) FILTER (WHERE rating < 5) AS DOUBLE) * 100 / nullif(count(rating), 0) AS low_rated_percent
+FROM call_records GROUP BY queue
+"""
+
+LOW_RATED_CALLS_WITHOUT_RECORDING_SQL = """
+SELECT call_id, agent_id, rating, call_date FROM call_records c
+WHERE rating < 5 AND NOT EXISTS (
+  SELECT 1 FROM recording_listing l
+  WHERE suffix(l.file_name, '.wav') AND starts_with(l.file_name, CAST(c.call_id AS VARCHAR)))
+"""
+
 ARCHIVE_DAY_FOLDER_SUMMARY_SQL = f"""
 SELECT month_folder, folder, {_folder_date_sql('folder')} AS folder_date, count(file_name) AS n_files,
        CAST(sum(size_bytes) AS BIGINT) AS total_bytes
