@@ -20,7 +20,7 @@ from tablecraft.functions.numbers import (
     percent,
     whole_number,
 )
-from tablecraft.functions.text import part_from_right, recode_yes_no, split_first
+from tablecraft.functions.text import part_from_right, recode_values, recode_yes_no, split_first
 
 __all__ = [
     "archive_month_folder",
@@ -36,6 +36,7 @@ __all__ = [
     "nan_to_null",
     "part_from_right",
     "percent",
+    "recode_values",
     "recode_yes_no",
     "report_stamp",
     "roster_stamp",

@@ -56,11 +56,19 @@ def part_from_right(col: Column | str, n: int) -> Column:
     return pick_from_right(address_parts(col), n)
 
 
-def recode_yes_no(col: Column | str) -> Column:
-    """Y to Yes and N to No, ignoring case and trailing spaces; other values and NULL pass."""
+def recode_values(col: Column | str, mapping: dict[str, str]) -> Column:
+    """Replace values found in ``mapping`` (compared ignoring case and trailing spaces).
+
+    Keys are given in upper case; other values and NULL pass through unchanged.
+    """
     c = as_col(col)
     key = F.upper(F.rtrim(c))
     out = None
-    for short, long_form in YES_NO_CODES.items():
-        out = (F.when(key == short, F.lit(long_form)) if out is None else out.when(key == short, F.lit(long_form)))
-    return out.otherwise(c)
+    for short, long_form in mapping.items():
+        out = F.when(key == short, F.lit(long_form)) if out is None else out.when(key == short, F.lit(long_form))
+    return c if out is None else out.otherwise(c)
+
+
+def recode_yes_no(col: Column | str) -> Column:
+    """Y to Yes and N to No, ignoring case and trailing spaces; other values and NULL pass."""
+    return recode_values(col, YES_NO_CODES)

@@ -69,14 +69,20 @@ def append_rows(df: DataFrame, target: str, schema: StructType) -> None:
         out.write.mode("append").insertInto(target)
 
 
-def stage_snapshot(df: DataFrame, name: str) -> DataFrame:
+def stage_snapshot(df: DataFrame, name: str, schema: StructType | None = None) -> DataFrame:
     """Materialize ``df`` into the checkpoint folder and publish it as a session view.
 
-    The snapshot is reliable (written to shared storage, not executor memory), later reads
-    do not recompute the input, and an earlier snapshot of the same name is replaced.
+    With ``schema``, columns are matched by position and cast to its names and types, as
+    when filling a declared staging table. The snapshot is reliable (written to shared
+    storage, not executor memory), later reads do not recompute the input, and an earlier
+    snapshot of the same name is replaced.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
+    if schema is not None:
+        if len(schema.fields) != len(df.columns):
+            raise ValueError(f"{len(df.columns)} columns cannot fill a {len(schema.fields)}-column table")
+        df = df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
     snap = df.checkpoint(eager=True)
     spark.catalog.dropTempView(name)
     snap.createOrReplaceTempView(name)
