@@ -32,6 +32,16 @@ def filter_like(df: DataFrame, col: str, pattern: str) -> DataFrame:
     return df.filter(F.col(col).ilike(pattern))
 
 
+def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
+    """Rows meeting a comparison, e.g. advice equal to 3, or a rating below 5 in a date range."""
+    return df.filter(predicate)
+
+
+def named_subquery(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Name an intermediate result's columns so an outer step can refer to them."""
+    return df.toDF(*columns)
+
+
 def insert_constant(df: DataFrame, name: str, value: object, dtype: DataType | str, after: str) -> DataFrame:
     """Insert a typed constant (or typed NULL) column right after column ``after``."""
     if after not in df.columns:

@@ -15,18 +15,38 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "spark.tablecraft.output.dir"
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
-# Settings a job relies on: zone-free UTC dates, adaptive execution for runtime
-# re-planning (partition coalescing, skew-join splitting, broadcast by measured size).
+# Settings a job relies on: zone-free UTC dates, ANSI casts (bad count text fails the
+# job), adaptive execution for runtime re-planning (partition coalescing, skew-join
+# splitting, broadcast only after measuring a side's size), and RocksDB for stream state,
+# which keeps large state off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.ansi.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
 
+def cluster_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle sizing for a cluster.
+
+    Start with about one shuffle partition per ``partition_bytes`` of input, at least three
+    and at most ten per core (more would multiply shuffle blocks, which grow with mappers
+    times reducers), and let adaptive execution coalesce small partitions at runtime.
+    """
+    partitions = min(10 * cores, max(3 * cores, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(min(partition_bytes, 512 << 20)),
+    }
+
+
 def build_session(app: str = "tablecraft", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Get or create a session with the settings above plus ``conf``."""
     builder = SparkSession.builder.appName(app)

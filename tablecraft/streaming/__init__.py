@@ -1 +1 @@
-
+"""Structured Streaming versions of the incremental jobs (see ``jobs``)."""
