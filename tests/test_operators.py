@@ -218,3 +218,25 @@ def test_resume_window(spark):
     )
     row = resume_window(filed, dt.date(2024, 1, 30)).first()
     assert (row.resume_date, row.month_end, row.month_folder) == (dt.date(2024, 1, 10), dt.date(2024, 1, 31), "2024/1-January 2024")
+
+
+def test_largest_count_text_is_compared_as_a_number(spark):
+    from tablecraft.plans.epidemic import death_count
+
+    cases = spark.createDataFrame(
+        [("Asia", "A", "9"), ("Asia", "A", "10"), ("Asia", "A", None), ("Asia", "B", " "), (None, "World", "7")],
+        "continent string, location string, total_deaths string",
+    )
+    got = {r.location: r.total_death_count for r in death_count(cases).collect()}
+    assert got == {"A": 10, "B": 0}
+
+
+def test_keep_lowest_per_group_is_idempotent(spark):
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice(["a", "b", None]), rnd.choice([1, 2]), f"x{i}") for i in range(400)]
+    df = spark.createDataFrame(rows, "id long, k1 string, k2 int, other string")
+    once = keep_lowest_per_group(df, ["k1", "k2"], "id")
+    twice = keep_lowest_per_group(once, ["k1", "k2"], "id")
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+    frame = pd.DataFrame(rows, columns=["id", "k1", "k2", "other"]).fillna({"k1": "<null>"})
+    assert sorted(r.id for r in once.collect()) == sorted(frame.groupby(["k1", "k2"])["id"].min())
