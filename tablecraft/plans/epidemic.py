@@ -66,6 +66,7 @@ def case_panel(cases: DataFrame) -> DataFrame:
 
 
 def case_panel_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Core case columns per location and day, in location and date order, as first inspected."""
     return case_panel(read_table(spark, folder, CASES))
 
 
@@ -93,6 +94,7 @@ def case_fatality(cases: DataFrame, pattern: str = "%states%") -> DataFrame:
 
 
 def case_fatality_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily cumulative deaths as a percentage of cases for locations whose name contains 'states'."""
     return case_fatality(read_table(spark, folder, CASES))
 
 
@@ -116,6 +118,7 @@ def infection_rate(cases: DataFrame) -> DataFrame:
 
 
 def infection_rate_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily cumulative cases as a percentage of population for every location, aggregates included."""
     return infection_rate(read_table(spark, folder, CASES))
 
 
@@ -140,6 +143,7 @@ def peak_infection(cases: DataFrame) -> DataFrame:
 
 
 def peak_infection_by_location(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest case count and infection percentage per location and population, highest first."""
     return peak_infection(read_table(spark, folder, CASES))
 
 
@@ -163,14 +167,17 @@ def death_count(cases: DataFrame, by: str = "location", continent: str = "presen
 
 
 def death_count_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest cumulative death count per location that has a continent, largest first."""
     return death_count(read_table(spark, folder, CASES), "location", "present")
 
 
 def death_count_by_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest cumulative death count per pre-aggregated location (no continent), largest first."""
     return death_count(read_table(spark, folder, CASES), "location", "absent")
 
 
 def death_count_by_continent(spark: SparkSession, folder: str) -> DataFrame:
+    """Largest single-location death count per continent (not the continent total), largest first."""
     return death_count(read_table(spark, folder, CASES), "continent", "present")
 
 
@@ -205,6 +212,7 @@ def death_count_relative(cases: DataFrame) -> DataFrame:
 
 
 def death_count_per_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest death count per location with a continent, as a percentage of its population."""
     return death_count_relative(read_table(spark, folder, CASES))
 
 
@@ -236,10 +244,12 @@ def global_totals(cases: DataFrame, by_date: bool = False) -> DataFrame:
 
 
 def global_case_fatality(spark: SparkSession, folder: str) -> DataFrame:
+    """Worldwide new cases and new deaths over locations with a continent, and their percentage."""
     return global_totals(read_table(spark, folder, CASES), by_date=False)
 
 
 def global_case_fatality_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Worldwide new cases, new deaths and their percentage for each report date."""
     return global_totals(read_table(spark, folder, CASES), by_date=True)
 
 
@@ -458,6 +468,7 @@ def latest_coverage_of(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
 
 
 def latest_vaccination_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Running vaccination total and coverage of each location with a continent on its latest paired date."""
     cases, vaccinations = _tables(spark, folder)
     return latest_coverage_of(cases, vaccinations)
 
@@ -533,6 +544,7 @@ def population_changes(cases: DataFrame) -> DataFrame:
 
 
 def population_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Locations whose reported population takes more than one value."""
     return population_changes(read_table(spark, folder, CASES))
 
 
@@ -553,6 +565,7 @@ def repeated_days(cases: DataFrame) -> DataFrame:
 
 
 def panel_duplicate_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Location-days present more than once, with the number of distinct versions of the row."""
     return repeated_days(read_table(spark, folder, CASES))
 
 

@@ -152,6 +152,7 @@ def filled_addresses(sales: DataFrame) -> DataFrame:
 
 
 def fill_property_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale with its property address filled from the same parcel when missing."""
     return filled_addresses(read_table(spark, folder, SALES))
 
 
@@ -165,6 +166,7 @@ def address_peers(sales: DataFrame) -> DataFrame:
 
 
 def address_peer_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """For each sale lacking an address: peers of its parcel, those with an address, and the value chosen."""
     return address_peers(read_table(spark, folder, SALES))
 
 
@@ -185,6 +187,7 @@ def vacancy_counts(sales: DataFrame) -> DataFrame:
 
 
 def vacancy_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sold-as-vacant values with their counts, least frequent first."""
     return vacancy_counts(read_table(spark, folder, SALES))
 
 
@@ -210,6 +213,7 @@ def duplicate_sales(sales: DataFrame) -> DataFrame:
 
 
 def duplicate_sales_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Records the cleaning removes as repeated sales, each with the record kept in its place."""
     return duplicate_sales(read_table(spark, folder, SALES))
 
 
@@ -248,6 +252,7 @@ def distinct_sales(sales: DataFrame) -> DataFrame:
 
 
 def sales_by_city_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly count and value of sales per city of the cleaned register."""
     return city_month_sales(distinct_sales(read_table(spark, folder, SALES)))
 
 
@@ -268,6 +273,7 @@ def distinct_parcels_by_year(sales: DataFrame, rsd: float = DISTINCT_RSD) -> Dat
 
 
 def approx_distinct_parcels_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct parcels sold per year (within 5%), with exact row counts."""
     return distinct_parcels_by_year(read_table(spark, folder, SALES))
 
 
@@ -287,4 +293,5 @@ def price_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Data
 
 
 def approx_sale_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile sale price per tax district and year."""
     return price_quantiles(read_table(spark, folder, SALES))

@@ -104,6 +104,7 @@ def resume_window(archive: DataFrame, as_of: _dt.date) -> DataFrame:
 
 
 def recording_resume_date(spark: SparkSession, folder: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The day this month's sync resumes from, after the newest day folder in the archive."""
     return resume_window(read_table(spark, folder, ARCHIVE), as_of)
 
 
@@ -120,6 +121,7 @@ def low_rated_calls(calls: DataFrame, start: _dt.date, end: _dt.date) -> DataFra
 
 
 def low_rated_calls_in_window(spark: SparkSession, folder: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Calls rated below 5 from the resume date to the month end."""
     bounds = _window_bounds(read_table(spark, folder, ARCHIVE), as_of)
     return low_rated_calls(read_table(spark, folder, CALLS), bounds["resume_date"], bounds["month_end"])
 
@@ -131,6 +133,7 @@ def call_matches(listing: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def recording_call_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed .wav recording with each call id its name begins with."""
     return call_matches(read_table(spark, folder, LISTING), read_table(spark, folder, CALLS))
 
 
@@ -141,6 +144,7 @@ def unmatched(listing: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def unmatched_recordings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed .wav recordings whose names begin with no known call id."""
     return unmatched(read_table(spark, folder, LISTING), read_table(spark, folder, CALLS))
 
 
@@ -150,6 +154,7 @@ def listing_by_priority(listing: DataFrame) -> DataFrame:
 
 
 def recording_listing_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per recording name from its first source, with the number of listings."""
     return listing_by_priority(read_table(spark, folder, LISTING))
 
 
@@ -159,6 +164,7 @@ def not_archived(listing: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def unarchived_recordings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed recording names absent from every archive folder."""
     return not_archived(read_table(spark, folder, LISTING), read_table(spark, folder, ARCHIVE))
 
 
@@ -175,6 +181,7 @@ def file_dates(listing: DataFrame) -> DataFrame:
 
 
 def recording_file_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Date in each listed recording name, with its day and month folders."""
     return file_dates(read_table(spark, folder, LISTING))
 
 
@@ -194,6 +201,7 @@ def filing_plan(archive: DataFrame, as_of: _dt.date) -> DataFrame:
 
 
 def recording_filing_plan(spark: SparkSession, folder: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Loose files of the month folder and the day folder each moves into."""
     return filing_plan(read_table(spark, folder, ARCHIVE), as_of)
 
 
@@ -221,6 +229,7 @@ def sync_plan(calls: DataFrame, listing: DataFrame, archive: DataFrame, as_of: _
 
 
 def recording_sync_plan(spark: SparkSession, folder: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Recordings of low-rated calls to copy this month, their source and dated destination."""
     return sync_plan(
         read_table(spark, folder, CALLS), read_table(spark, folder, LISTING), read_table(spark, folder, ARCHIVE), as_of
     )
@@ -241,6 +250,7 @@ def day_folder_summary(archive: DataFrame) -> DataFrame:
 
 
 def archive_day_folder_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and bytes per archive folder, with the date each day folder stands for."""
     return day_folder_summary(read_table(spark, folder, ARCHIVE))
 
 
@@ -256,6 +266,7 @@ def rating_by_queue(calls: DataFrame) -> DataFrame:
 
 
 def call_rating_by_queue(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls, rated and low-rated calls and the rating mix per queue."""
     return rating_by_queue(read_table(spark, folder, CALLS))
 
 
@@ -267,6 +278,7 @@ def calls_without_recording(calls: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def low_rated_calls_without_recording(spark: SparkSession, folder: str) -> DataFrame:
+    """Low-rated calls that no listed recording name begins with."""
     return calls_without_recording(read_table(spark, folder, CALLS), read_table(spark, folder, LISTING))
 
 

@@ -115,14 +115,17 @@ def non_cash_roster_of(refunds: DataFrame) -> DataFrame:
 
 
 def refund_backup_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The Backup dataset: thirteen columns per refund and a last row of money totals."""
     return backup_dataset(read_table(spark, folder, REFUNDS))
 
 
 def refund_cash_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """The Cash roster: every refund in the servicer layout with advice 2."""
     return cash_roster_of(read_table(spark, folder, REFUNDS))
 
 
 def refund_non_cash_roster(spark: SparkSession, folder: str) -> DataFrame:
+    """The Non_Cash roster: refunds with advice 3, written-off amount as the amount, transaction 1027."""
     return non_cash_roster_of(read_table(spark, folder, REFUNDS))
 
 
@@ -167,6 +170,7 @@ def school_totals(refunds: DataFrame) -> DataFrame:
 
 
 def refund_totals_by_school(spark: SparkSession, folder: str) -> DataFrame:
+    """Money totals and non-cash counts per school."""
     return school_totals(read_table(spark, folder, REFUNDS))
 
 
@@ -259,6 +263,7 @@ DEFAULT_AS_OF = _dt.date(2024, 2, 20)
 def refund_report_export(
     spark: SparkSession, folder: str, as_of: _dt.date = DEFAULT_AS_OF, root: str | None = None
 ) -> DataFrame:
+    """Write the dated report (Backup, Cash, Non_Cash and banners) as CSV; return rows written per dataset."""
     return export_report(read_table(spark, folder, REFUNDS), root or new_run_path(spark, "refund_report"), as_of)
 
 
@@ -273,6 +278,7 @@ def refunds_disbursed_between(spark: SparkSession, folder: str, start: _dt.date,
 
 
 def stored_query_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the bundled refund query over the whole disbursement span with its dates bound."""
     return refunds_disbursed_between(spark, folder, *DISBURSEMENT_SPAN)
 
 
