@@ -240,3 +240,19 @@ def test_keep_lowest_per_group_is_idempotent(spark):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     frame = pd.DataFrame(rows, columns=["id", "k1", "k2", "other"]).fillna({"k1": "<null>"})
     assert sorted(r.id for r in once.collect()) == sorted(frame.groupby(["k1", "k2"])["id"].min())
+
+
+@pytest.mark.parametrize("parts,adaptive", [(1, "true"), (3, "false"), (50, "true"), (50, "false")])
+def test_row_number_within_is_independent_of_partitioning(spark, parts, adaptive):
+    rnd = random.Random(parts)
+    rows = [(rnd.choice(["a", "b"]), i) for i in rnd.sample(range(10_000), 2500)]
+    df = spark.createDataFrame(rows, "k string, id long").repartition(7)
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        got = {r.id: r.row_num for r in row_number_within(df, ["k"], "id", num_partitions=parts).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", previous)
+    frame = pd.DataFrame(rows, columns=["k", "id"])
+    frame["rn"] = frame.groupby("k")["id"].rank(method="first").astype(int)
+    assert got == dict(zip(frame["id"], frame["rn"]))
