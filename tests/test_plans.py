@@ -78,3 +78,16 @@ def test_running_total_is_not_a_window_over_every_row(spark, sf0001):
     tree = plan.split("\n\n")[0]
     window_at = tree.index("Window")
     assert "HashAggregate" in tree[window_at:]
+
+
+def test_keyed_merge_reads_only_touched_partitions(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    obs = read_table(spark, sf001, "weather_obs")
+    target = f"{scratch}/hourly"
+    weather.merge_hourly(weather.to_sink_rows(obs), target, f"{scratch}/staging")
+    day = obs.filter(F.to_date("time") == F.lit(dt.date(2024, 7, 1)))
+    touched = weather._keyed_rows(weather.to_sink_rows(day)).select("station", weather.MONTH_PARTITION).distinct()
+    existing = spark.read.parquet(target).join(touched, ["station", weather.MONTH_PARTITION], "left_semi")
+    plan = physical_plan(existing)
+    assert "dynamicpruningexpression(obs_month" in plan
