@@ -11,9 +11,6 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-# SQL files shipped with the library, next to this module.
-BUNDLED_SQL_DIR = Path(__file__).with_name("sql")
-
 
 def read_query_text(path: str | Path) -> str:
     text = Path(path).read_text(encoding="utf-8").strip()
