@@ -323,8 +323,8 @@ _WINDOW_SQL = f"WITH w AS ({RECORDING_RESUME_DATE_SQL})"
 
 LOW_RATED_CALLS_IN_WINDOW_SQL = f"""
 {_WINDOW_SQL}
-SELECT call_id, agent_id, rating, call_date FROM call_records, w
-WHERE rating < 5 AND call_date BETWEEN w.resume_date AND w.month_end
+SELECT call_id, agent_id, rating, call_date FROM call_records
+WHERE rating < 5 AND call_date BETWEEN (SELECT resume_date FROM w) AND (SELECT month_end FROM w)
 """
 
 RECORDING_CALL_MATCHES_SQL = """
@@ -369,7 +369,8 @@ FROM d
 
 RECORDING_SYNC_PLAN_SQL = f"""
 {_WINDOW_SQL},
-ids AS (SELECT call_id FROM call_records, w WHERE rating < 5 AND call_date BETWEEN w.resume_date AND w.month_end),
+ids AS (SELECT call_id FROM call_records
+        WHERE rating < 5 AND call_date BETWEEN (SELECT resume_date FROM w) AND (SELECT month_end FROM w)),
 q AS (SELECT l.file_name, min(l.source_rank) AS source_rank FROM recording_listing l
       WHERE suffix(l.file_name, '.wav')
         AND EXISTS (SELECT 1 FROM ids WHERE starts_with(l.file_name, CAST(ids.call_id AS VARCHAR)))
