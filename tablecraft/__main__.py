@@ -25,12 +25,12 @@ JOB_MODULES = {
         "death_count_per_population", "global_case_fatality", "global_case_fatality_by_date",
         "rolling_vaccinations", "vaccination_coverage", "vaccination_coverage_staged",
         "vaccination_view_publish", "latest_vaccination_coverage", "count_text_validation",
-        "population_conflicts", "panel_duplicate_days",
+        "population_conflicts", "panel_duplicate_days", "vaccination_panel_overview",
     ],
     property_sales: [
         "clean_property_sales", "fill_property_addresses", "address_peer_candidates", "vacancy_flag_counts",
         "duplicate_sales_report", "sales_by_city_month", "approx_distinct_parcels_by_year",
-        "approx_sale_price_quantiles",
+        "approx_sale_price_quantiles", "property_sales_by_parcel",
     ],
     refunds: [
         "refund_backup_report", "refund_cash_roster", "refund_non_cash_roster", "refund_totals_by_school",

@@ -76,6 +76,21 @@ FROM outbreak_daily ORDER BY location, date
 """
 
 
+def vaccination_panel(vaccinations: DataFrame) -> DataFrame:
+    """Every column of the vaccination panel, in location and date order."""
+    return sort_ascending(vaccinations, ["location", "date"])
+
+
+def vaccination_panel_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """All vaccination rows and columns in location and date order, as first inspected."""
+    return vaccination_panel(read_table(spark, folder, VACCINATIONS))
+
+
+VACCINATION_PANEL_OVERVIEW_SQL = """
+SELECT * FROM vaccination_daily ORDER BY location, date
+"""
+
+
 # ---------------------------------------------------------------------------------------
 # Daily rates
 

@@ -41,6 +41,25 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
+def sales_by_parcel(sales: DataFrame) -> DataFrame:
+    """Every sale, ordered by parcel and then record id.
+
+    The record id in the sort key lets range partitioning cut a parcel holding many rows
+    across tasks, where a sort on the parcel alone would put all of them in one.
+    """
+    return sales.orderBy(F.asc_nulls_first("parcel_id"), F.asc_nulls_first("unique_id"))
+
+
+def property_sales_by_parcel(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole register ordered by parcel, as inspected before filling addresses."""
+    return sales_by_parcel(read_table(spark, folder, SALES))
+
+
+PROPERTY_SALES_BY_PARCEL_SQL = """
+SELECT * FROM property_sales ORDER BY parcel_id NULLS FIRST, unique_id
+"""
+
+
 def with_sale_day(sales: DataFrame) -> DataFrame:
     """Add ``sale_date_converted``, the calendar date of the sale."""
     return sales.withColumn("sale_date_converted", F.to_date("sale_date"))

@@ -18,12 +18,13 @@ QUERIES = [
         "death_count_per_population", "global_case_fatality", "global_case_fatality_by_date",
         "rolling_vaccinations", "vaccination_coverage", "vaccination_coverage_staged", "vaccination_view_publish",
         "latest_vaccination_coverage", "count_text_validation", "population_conflicts", "panel_duplicate_days",
+        "vaccination_panel_overview",
     ]
 ] + [
     (property_sales, n)
     for n in [
         "clean_property_sales", "fill_property_addresses", "address_peer_candidates", "vacancy_flag_counts",
-        "duplicate_sales_report", "sales_by_city_month",
+        "duplicate_sales_report", "sales_by_city_month", "property_sales_by_parcel",
     ]
 ] + [
     (refunds, n)

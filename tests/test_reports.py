@@ -148,3 +148,9 @@ def test_city_month_from_distinct_sales_equals_from_cleaned_register(spark, sf00
     fast = property_sales.city_month_sales(property_sales.distinct_sales(sales))
     full = property_sales.city_month_sales(property_sales.clean_sales(sales))
     assert fast.exceptAll(full).count() == 0 and full.exceptAll(fast).count() == 0
+
+
+def test_register_by_parcel_is_ordered_and_whole(spark, sf001):
+    rows = property_sales.property_sales_by_parcel(spark, sf001).collect()
+    keys = [(r.parcel_id or "", r.unique_id) for r in rows]
+    assert keys == sorted(keys) and len(rows) == read_table(spark, sf001, "property_sales").count()
