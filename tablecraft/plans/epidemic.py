@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampNTZType
 
 from tablecraft.functions import percent, whole_number
 from tablecraft.functions.numbers import is_valid_count_text
@@ -33,8 +34,19 @@ CASES = "outbreak_daily"
 VACCINATIONS = "vaccination_daily"
 # Name of the stored view published for dashboards.
 PUBLISHED_VIEW = "percent_population_vaccinated"
-# Name of the session snapshot of staged coverage measures.
+# Name of the session snapshot of staged coverage measures, and its declared columns,
+# filled by position.
 STAGED_SNAPSHOT = "percentage_people_vaccinated"
+STAGED_SCHEMA = StructType(
+    [
+        StructField("continent", StringType()),
+        StructField("location", StringType()),
+        StructField("date", TimestampNTZType()),
+        StructField("population", DecimalType(18, 0)),
+        StructField("new_vaccinations", DecimalType(18, 0)),
+        StructField("rolling_people_vaccinated", DecimalType(18, 0)),
+    ]
+)
 
 # Count columns held as text, per table, checked by the quarantine report.
 COUNT_TEXT_COLUMNS = {
@@ -396,7 +408,7 @@ def vaccination_coverage_staged(spark: SparkSession, folder: str) -> DataFrame:
     the join and window; staging again replaces the earlier snapshot of the same name.
     """
     cases, vaccinations = _tables(spark, folder)
-    staged = stage_snapshot(staged_coverage_of(cases, vaccinations), STAGED_SNAPSHOT)
+    staged = stage_snapshot(staged_coverage_of(cases, vaccinations), STAGED_SNAPSHOT, STAGED_SCHEMA)
     return staged.withColumn("percent_vaccinated", percent("rolling_people_vaccinated", "population"))
 
 
