@@ -473,19 +473,26 @@ def backfill_month(
     status_root: str,
     month: _dt.date,
 ) -> DataFrame:
-    """Run the daily sync for each day of ``month``, then once more to show nothing changes.
+    """Run the daily sync through ``month`` until the archive is complete, then once more.
 
-    Returns one row per run: as_of, planned, copied and moved counts. The loop is over at
-    most 32 dates; each run is a distributed job over the whole listing.
+    Days are run in order. Once a run changes nothing and the resume date lies past the
+    month end, no later day can select a call, so the month is complete; one further run
+    on the month's last day confirms that nothing changes. Returns one row per run:
+    run_no, as_of and the planned, copied and moved counts. The loop is over at most 32
+    dates; each run is a distributed job over the whole listing.
     """
     spark = calls.sparkSession
     first = month.replace(day=1)
     last = (first.replace(day=28) + _dt.timedelta(days=4)).replace(day=1) - _dt.timedelta(days=1)
-    days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)] + [last]
     runs = []
-    for run_no, day in enumerate(days, start=1):
+    day = first
+    while day <= last:
         counts = sync_day(calls, listing, source_roots, archive_root, status_root, day)
-        runs.append((run_no, day, counts["planned"], counts["copied"], counts["moved"]))
-    return spark.createDataFrame(
-        runs, "run_no int, as_of date, n_planned int, n_copied int, n_moved int"
-    )
+        runs.append((len(runs) + 1, day, counts["planned"], counts["copied"], counts["moved"]))
+        settled = counts == {"planned": 0, "copied": 0, "moved": 0}
+        if settled and _window_bounds(archive_listing_of(spark, archive_root, day), day)["resume_date"] > last:
+            break
+        day += _dt.timedelta(days=1)
+    counts = sync_day(calls, listing, source_roots, archive_root, f"{status_root.rstrip('/')}/confirm", last)
+    runs.append((len(runs) + 1, last, counts["planned"], counts["copied"], counts["moved"]))
+    return spark.createDataFrame(runs, "run_no int, as_of date, n_planned int, n_copied int, n_moved int")
