@@ -44,8 +44,7 @@ from tablecraft.operators.matching import (
     union_by_priority,
 )
 from tablecraft.functions.dates import ENGLISH_MONTHS
-from tablecraft.sources.file_ops import COPIED, MOVED, apply_once, copy_files, move_files, qualified_path
-from tablecraft.sources.sinks import table_exists
+from tablecraft.sources.file_ops import COPIED, MOVED, apply_once, copy_files, folder_listing, move_files
 from tablecraft.sources.tables import read_table
 
 CALLS = "call_records"
@@ -412,26 +411,13 @@ def archive_listing_of(spark: SparkSession, archive_root: str, as_of: _dt.date)
     """What the archive's month folder holds now, in the shape of ``archive_listing``.
 
     Files directly in the month folder have a NULL folder; files one level down carry
-    their day folder's name. Read from the file system, so it reflects earlier runs.
+    their day folder's name, and an empty day folder gives a row with a NULL file name.
+    Read from the file system, so it reflects earlier runs.
     """
     label = archive_label(as_of)
     month_root = f"{archive_root.rstrip('/')}/{label}"
-    schema = "month_folder string, folder string, file_name string, size_bytes long"
-    if not table_exists(spark, month_root):
-        return spark.createDataFrame([], schema)
-    prefix = qualified_path(spark, month_root) + "/"
-    listed = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(month_root)
-        .select(F.expr(f"substring(path, {len(prefix) + 1})").alias("rel"), "length")
-    )
-    parts = F.split("rel", "/")
-    return listed.filter(F.size(parts) <= 2).select(
-        F.lit(label).alias("month_folder"),
-        F.when(F.size(parts) == 2, parts[0]).alias("folder"),
-        F.element_at(parts, -1).alias("file_name"),
-        F.col("length").cast("bigint").alias("size_bytes"),
+    return folder_listing(spark, [month_root]).select(
+        F.lit(label).alias("month_folder"), "folder", "file_name", "size_bytes"
     )
 
 

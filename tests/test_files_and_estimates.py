@@ -125,3 +125,26 @@ def test_price_quantiles_within_rank_tolerance(spark, sf001):
             allowed = max(1, 0.01 * len(values))
             ranks = [i for i, v in enumerate(values, start=1) if v == got]
             assert ranks and min(abs(r - q * len(values)) for r in ranks) <= allowed + 1
+
+
+def test_manifest_keeps_empty_and_hidden_files(spark, scratch):
+    os.makedirs(f"{scratch}/src", exist_ok=True)
+    for name, data in (("empty.wav", b""), (".hidden.wav", b"x"), ("_under.wav", b"y"), ("full.wav", b"abc")):
+        with open(f"{scratch}/src/{name}", "wb") as handle:
+            handle.write(data)
+    got = {r.file_name: r.size_bytes for r in file_manifest(spark, [f"{scratch}/src", f"{scratch}/missing"]).collect()}
+    assert got == {"empty.wav": 0, ".hidden.wav": 1, "_under.wav": 1, "full.wav": 3}
+
+
+def test_archive_listing_from_folders(spark, scratch):
+    month = f"{scratch}/2024/2-February 2024"
+    write_files(month, ["loose.wav"])
+    write_files(f"{month}/02_01_2024", ["a.wav"])
+    os.makedirs(f"{month}/02_02_2024")
+    write_files(f"{month}/02_01_2024/deeper", ["skip.wav"])
+    rows = sorted(
+        (r.folder or "", r.file_name or "")
+        for r in recordings.archive_listing_of(spark, scratch, dt.date(2024, 2, 20)).collect()
+    )
+    assert rows == [("", "loose.wav"), ("02_01_2024", "a.wav"), ("02_02_2024", "")]
+    assert recordings.archive_listing_of(spark, f"{scratch}/none", dt.date(2024, 2, 20)).count() == 0
