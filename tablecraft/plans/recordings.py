@@ -281,6 +281,44 @@ def low_rated_calls_without_recording(spark: SparkSession, folder: str) -> DataF
     return calls_without_recording(read_table(spark, folder, CALLS), read_table(spark, folder, LISTING))
 
 
+def sync_audit(calls: DataFrame, listing: DataFrame, archive: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Per call day of the as-of month: low-rated calls, and how many have a recording.
+
+    n_with_recording counts calls whose id begins at least one listed .wav name,
+    n_archived those with such a name anywhere under the month's archive folder, and
+    n_without_recording the rest. Days without low-rated calls do not appear.
+    """
+    start = as_of.replace(day=1)
+    end = (start.replace(day=28) + _dt.timedelta(days=4)).replace(day=1) - _dt.timedelta(days=1)
+    low = low_rated_calls(calls, start, end).select("call_id", "call_date")
+    matches = call_matches(listing, low).select("call_id", "file_name")
+    archived_names = (
+        archive.filter((F.col("month_folder") == F.lit(archive_label(as_of))) & F.col("file_name").isNotNull())
+        .select("file_name")
+        .distinct()
+        .withColumn("__archived", F.lit(True))
+    )
+    per_call = (
+        matches.join(archived_names, "file_name", "left")
+        .groupBy("call_id")
+        .agg(F.max(F.coalesce("__archived", F.lit(False))).alias("__any_archived"))
+    )
+    flagged = low.join(per_call, "call_id", "left")
+    return flagged.groupBy("call_date").agg(
+        F.count(F.lit(1)).alias("n_low_rated"),
+        F.count("__any_archived").alias("n_with_recording"),
+        F.count_if(F.col("__any_archived")).alias("n_archived"),
+        F.count_if(F.col("__any_archived").isNull()).alias("n_without_recording"),
+    )
+
+
+def recording_sync_audit(spark: SparkSession, folder: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per day of the month: low-rated calls, those with a listed recording, archived, and without one."""
+    return sync_audit(
+        read_table(spark, folder, CALLS), read_table(spark, folder, LISTING), read_table(spark, folder, ARCHIVE), as_of
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB). Name dates: the first match of the pattern, read as month, day
 # and year, kept only when it is a real calendar date with a year from 1.
@@ -396,6 +434,23 @@ WHERE rating < 5 AND NOT EXISTS (
   WHERE suffix(l.file_name, '.wav') AND starts_with(l.file_name, CAST(c.call_id AS VARCHAR)))
 """
 
+RECORDING_SYNC_AUDIT_SQL = f"""
+WITH low AS (
+  SELECT call_id, call_date FROM call_records
+  WHERE rating < 5 AND call_date BETWEEN DATE '{DEFAULT_AS_OF.replace(day=1)}' AND last_day(DATE '{DEFAULT_AS_OF}')),
+m AS (
+  SELECT low.call_id, l.file_name FROM low JOIN recording_listing l
+    ON suffix(l.file_name, '.wav') AND starts_with(l.file_name, CAST(low.call_id AS VARCHAR))),
+a AS (SELECT DISTINCT file_name FROM archive_listing WHERE month_folder = '{_LABEL}' AND file_name IS NOT NULL),
+c AS (
+  SELECT m.call_id, bool_or(a.file_name IS NOT NULL) AS any_archived
+  FROM m LEFT JOIN a ON m.file_name = a.file_name GROUP BY m.call_id)
+SELECT low.call_date, count(*) AS n_low_rated, count(c.any_archived) AS n_with_recording,
+       count(*) FILTER (WHERE c.any_archived) AS n_archived,
+       count(*) FILTER (WHERE c.any_archived IS NULL) AS n_without_recording
+FROM low LEFT JOIN c ON low.call_id = c.call_id GROUP BY low.call_date
+"""
+
 ARCHIVE_DAY_FOLDER_SUMMARY_SQL = f"""
 SELECT month_folder, folder, {_folder_date_sql('folder')} AS folder_date, count(file_name) AS n_files,
        CAST(sum(size_bytes) AS BIGINT) AS total_bytes

@@ -38,7 +38,7 @@ QUERIES = [
         "recording_resume_date", "low_rated_calls_in_window", "recording_call_matches", "unmatched_recordings",
         "recording_listing_by_priority", "unarchived_recordings", "recording_file_dates", "recording_filing_plan",
         "recording_sync_plan", "archive_day_folder_summary", "call_rating_by_queue",
-        "low_rated_calls_without_recording",
+        "low_rated_calls_without_recording", "recording_sync_audit",
     ]
 ] + [(weather, n) for n in ["weather_load", "weather_station_gaps", "weather_daily_summary"]]
 
