@@ -55,7 +55,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--tables", required=True, help="folder of <table>.parquet datasets")
     run.add_argument("--output", required=True, help="where to write the result (must not exist)")
-    run.add_argument("--as-of", type=dt.date.fromisoformat, help="report date, for jobs that take one")
+    run.add_argument(
+        "--as-of", type=dt.date.fromisoformat, help="report date for jobs that take one (default: today, UTC)"
+    )
     run.add_argument("--master", help="Spark master, e.g. local[8]; omit on a cluster")
     args = parser.parse_args(argv)
 
@@ -66,7 +68,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     job = JOBS[args.job]
-    kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(job).parameters else {}
+    as_of = args.as_of or dt.datetime.now(dt.timezone.utc).date()
+    kwargs = {"as_of": as_of} if "as_of" in inspect.signature(job).parameters else {}
     spark = build_session(app=f"tablecraft {args.job}", master=args.master)
     result = job(spark, args.tables, **kwargs)
     result.write.mode("errorifexists").parquet(args.output)

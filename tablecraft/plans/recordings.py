@@ -54,7 +54,7 @@ ARCHIVE = "archive_listing"
 LOW_RATING = 5
 # Only recordings with this ending (case-sensitive) are synced.
 RECORDING_SUFFIX = ".wav"
-# Default as-of date of the registered runs: a day inside the calls' span.
+# Default as-of date when none is given: a day inside the calls' span (November 2023 to February 2024).
 DEFAULT_AS_OF = _dt.date(2024, 2, 20)
 
 

@@ -256,7 +256,7 @@ def export_report(refunds: DataFrame, root: str, as_of: _dt.date) -> DataFrame:
     return out
 
 
-# Default report date of the registered report: a day inside the refunds' span.
+# Default report date when none is given: a day inside the refunds' span.
 DEFAULT_AS_OF = _dt.date(2024, 2, 20)
 
 
@@ -267,7 +267,7 @@ def refund_report_export(
     return export_report(read_table(spark, folder, REFUNDS), root or new_run_path(spark, "refund_report"), as_of)
 
 
-# Whole span of disbursements in the register, used by the registered stored-query run.
+# Whole span of disbursements in the register (2022 to 2024), the default period of the stored query.
 DISBURSEMENT_SPAN = (_dt.date(2022, 1, 1), _dt.date(2024, 12, 31))
 
 
