@@ -5,6 +5,10 @@ holds a large share of all rows that task holds it too. Here rows are instead ra
 partitioned on (keys, order), so a large group is cut into consecutive segments on
 different tasks. Each row's number is its position within its segment plus the number
 of rows of its group in earlier segments, which a small per-segment table supplies.
+
+Segment ids and positions come from the task that holds a row, so they are fixed once
+with a reliable checkpoint before they are used twice (for the per-segment table and
+for the rows); otherwise two evaluations planned differently could disagree.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.operators.relational import join_null_safe
+from tablecraft.session import checkpoint_dir
 
 
 def row_number_within(
@@ -26,10 +31,12 @@ def row_number_within(
 ) -> DataFrame:
     """Number rows 1, 2, ... within each group of equal ``keys`` (NULLs equal) by ``order``.
 
-    ``order`` must be unique within a group so the numbering is deterministic, which also
-    makes recomputation after a lost executor give the same numbers.
+    ``order`` must be unique within a group so the numbering is deterministic. The rows
+    are checkpointed once into the session's checkpoint folder (a job runs when this is
+    called).
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [*keys, order]
     segments = (
@@ -37,6 +44,7 @@ def row_number_within(
         .sortWithinPartitions(*[F.asc_nulls_first(c) for c in sort_cols])
         .withColumn("__seg", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     # One row per (group, segment): where the group starts in the segment and how many
     # of its rows lie in earlier segments. A group spans at most ``parts`` segments.

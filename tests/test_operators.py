@@ -256,3 +256,20 @@ def test_row_number_within_is_independent_of_partitioning(spark, parts, adaptive
     frame = pd.DataFrame(rows, columns=["k", "id"])
     frame["rn"] = frame.groupby("k")["id"].rank(method="first").astype(int)
     assert got == dict(zip(frame["id"], frame["rn"]))
+
+
+def test_row_number_within_with_many_coalesced_segments(spark):
+    rnd = random.Random(21)
+    rows = [(rnd.choice(["a", "b", "c", None]), rnd.choice(["x", None]), i) for i in rnd.sample(range(100_000), 20_000)]
+    df = spark.createDataFrame(rows, "k1 string, k2 string, id long").repartition(9)
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    try:
+        got = {r.id: r.row_num for r in row_number_within(df, ["k1", "k2"], "id", num_partitions=64).collect()}
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    frame = pd.DataFrame(rows, columns=["k1", "k2", "id"]).fillna("<null>")
+    frame["rn"] = frame.groupby(["k1", "k2"])["id"].rank(method="first").astype(int)
+    assert got == dict(zip(frame["id"], frame["rn"]))

@@ -1,8 +1,8 @@
 """Each query with reference SQL returns the same rows as that SQL run by DuckDB.
 
 The comparison ignores row order (order is tested directly elsewhere) and runs on the
-small and medium tables and on the odd tables, which hold NULLs, repeated rows and
-repeated keys.
+small, medium and large tables and on the odd tables, which hold NULLs, repeated rows
+and repeated keys.
 """
 
 import pytest
@@ -44,7 +44,7 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("module,name", QUERIES, ids=[n for _, n in QUERIES])
-@pytest.mark.parametrize("tables", ["sf0.01", "odd", "sf0.001"])
+@pytest.mark.parametrize("tables", ["sf0.01", "odd", "sf0.001", "sf0.1"])
 def test_query_matches_reference_sql(spark, data_root, module, name, tables):
     folder = str(data_root / tables)
     result = getattr(module, name)(spark, folder)
