@@ -17,8 +17,9 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 # Settings a job relies on: zone-free UTC dates, ANSI casts (bad count text fails the
 # job), adaptive execution for runtime re-planning (partition coalescing, skew-join
-# splitting, broadcast only after measuring a side's size), and RocksDB for stream state,
-# which keeps large state off the JVM heap.
+# splitting, broadcast only after measuring a side's size), RocksDB for stream state,
+# which keeps large state off the JVM heap, and removal of checkpoint files Spark wrote
+# once nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -28,6 +29,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
