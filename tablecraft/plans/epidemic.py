@@ -476,21 +476,28 @@ VACCINATION_VIEW_PUBLISH_SQL = _ROLLING_SQL
 
 
 def latest_coverage_of(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Per location with a continent: running total and coverage on its latest paired date."""
-    rolling = rolling_vaccinations_of(cases, vaccinations)
-    per_day = rolling.groupBy("location", "date").agg(
-        F.max("population").alias("population"),
-        F.max("rolling_people_vaccinated").alias("rolling_people_vaccinated"),
+    """Per location with a continent: running total and coverage on its latest paired date.
+
+    The running total on a location's latest date is the sum of all its paired values,
+    so no window is needed: values are summed per day (on the pairing join's own
+    partitioning), then per location, where the latest day's population is taken with a
+    ``max`` over (date, population).
+    """
+    paired = paired_days(cases, vaccinations, continent_only=True)
+    per_day = paired.groupBy("location", "date").agg(
+        F.sum(whole_number("new_vaccinations")).alias("__step"),
+        F.max("population").alias("__population"),
     )
     latest = per_day.groupBy("location").agg(
-        F.max(F.struct("date", "population", "rolling_people_vaccinated")).alias("__last")
+        F.sum("__step").cast("bigint").alias("rolling_people_vaccinated"),
+        F.max(F.struct("date", "__population")).alias("__last"),
     )
     return latest.select(
         "location",
         F.col("__last.date").alias("date"),
-        F.col("__last.population").alias("population"),
-        F.col("__last.rolling_people_vaccinated").alias("rolling_people_vaccinated"),
-        percent("__last.rolling_people_vaccinated", "__last.population").alias("percent_vaccinated"),
+        F.col("__last.__population").alias("population"),
+        "rolling_people_vaccinated",
+        percent("rolling_people_vaccinated", "__last.__population").alias("percent_vaccinated"),
     )
 
 
