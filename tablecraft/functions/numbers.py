@@ -20,14 +20,15 @@ def whole_number(col: Column | str, dtype: str = "bigint") -> Column:
 
     NULL stays NULL, empty or all-space text is 0, and trimmed digits with an optional
     minus sign give their value. Any other text, or a value that does not fit ``dtype``,
-    fails the job instead of being silently dropped.
+    fails the job instead of being silently dropped, whatever the session's ANSI setting.
     """
     c = as_col(col)
     trimmed = F.trim(c)
+    too_big = F.raise_error(F.concat(F.lit(f"count text does not fit {dtype}: '"), c, F.lit("'"))).cast(dtype)
     return (
         F.when(c.isNull(), F.lit(None).cast(dtype))
         .when(trimmed == "", F.lit(0).cast(dtype))
-        .when(trimmed.rlike(WHOLE_NUMBER_PATTERN), trimmed.cast(dtype))
+        .when(trimmed.rlike(WHOLE_NUMBER_PATTERN), F.coalesce(trimmed.try_cast(dtype), too_big))
         .otherwise(
             F.raise_error(F.concat(F.lit("count text is not a whole number: '"), c, F.lit("'"))).cast(dtype)
         )

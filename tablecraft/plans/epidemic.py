@@ -451,7 +451,9 @@ PUBLISHED_VIEW_BODY = f"""
 SELECT continent, location, date, population, new_vaccinations,
        CAST(sum(CASE WHEN new_vaccinations IS NULL THEN NULL
                      WHEN trim(new_vaccinations) = '' THEN 0
-                     WHEN trim(new_vaccinations) RLIKE '^-?[0-9]+$' THEN CAST(trim(new_vaccinations) AS BIGINT)
+                     WHEN trim(new_vaccinations) RLIKE '^-?[0-9]+$'
+                       THEN coalesce(try_cast(trim(new_vaccinations) AS BIGINT),
+                                     CAST(raise_error(concat('count text does not fit bigint: ', new_vaccinations)) AS BIGINT))
                      ELSE CAST(raise_error(concat('count text is not a whole number: ', new_vaccinations)) AS BIGINT)
                 END) OVER (PARTITION BY location ORDER BY date) AS BIGINT) AS rolling_people_vaccinated
 FROM (

@@ -158,3 +158,15 @@ def test_functions_stay_in_the_jvm(spark):
     df = one_column(spark, ["1_2_2024.wav"], "string")
     plan = df.select(T.date_from_name("v"), T.whole_number(F.lit("1")), T.recode_yes_no("v"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_whole_number_overflow_fails_without_ansi_too(spark):
+    df = one_column(spark, ["3000000000", "99999999999999999999"], "string")
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for dtype, value in (("int", "3000000000"), ("bigint", "99999999999999999999")):
+            with pytest.raises(PySparkException):
+                df.filter(F.col("v") == value).select(T.whole_number("v", dtype)).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
