@@ -49,3 +49,21 @@ def test_query_matches_reference_sql(spark, data_root, module, name, tables):
     folder = str(data_root / tables)
     result = getattr(module, name)(spark, folder)
     assert differences(result, folder, getattr(module, f"{name.upper()}_SQL")) == []
+
+
+ZONE_SENSITIVE = [
+    (weather, "weather_load"), (weather, "weather_station_gaps"), (weather, "weather_daily_summary"),
+    (recordings, "recording_file_dates"), (recordings, "recording_sync_plan"), (epidemic, "rolling_vaccinations"),
+]
+
+
+@pytest.mark.parametrize("module,name", ZONE_SENSITIVE, ids=[n for _, n in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, module, name):
+    folder = str(data_root / "sf0.01")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        problems = differences(getattr(module, name)(spark, folder), folder, getattr(module, f"{name.upper()}_SQL"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert problems == []
