@@ -42,7 +42,10 @@ JOB_MODULES = {
         "recording_sync_plan", "archive_day_folder_summary", "call_rating_by_queue",
         "low_rated_calls_without_recording", "recording_sync_audit",
     ],
-    weather: ["weather_load", "weather_upsert_hourly", "weather_station_gaps", "weather_daily_summary"],
+    weather: [
+        "weather_load", "weather_upsert_hourly", "weather_station_gaps", "weather_daily_summary",
+        "weather_load_reconciliation",
+    ],
 }
 JOBS = {name: getattr(module, name) for module, names in JOB_MODULES.items() for name in names}
 

@@ -40,7 +40,10 @@ QUERIES = [
         "recording_sync_plan", "archive_day_folder_summary", "call_rating_by_queue",
         "low_rated_calls_without_recording", "recording_sync_audit",
     ]
-] + [(weather, n) for n in ["weather_load", "weather_station_gaps", "weather_daily_summary"]]
+] + [
+    (weather, n)
+    for n in ["weather_load", "weather_station_gaps", "weather_daily_summary", "weather_load_reconciliation"]
+]
 
 
 @pytest.mark.parametrize("module,name", QUERIES, ids=[n for _, n in QUERIES])
