@@ -66,7 +66,7 @@ def test_running_sum_matches_pandas_with_ties_and_nulls(spark):
     got = sorted(((r.k, r.d, r.x, r.total) for r in running_sum(df, F.col("x"), ["k"], ["d"], "total").collect()), key=none_first)
     frame = pd.DataFrame(rows, columns=["k", "d", "x"])
     daily = frame.groupby(["k", "d"])["x"].sum(min_count=1).reset_index().sort_values(["k", "d"])
-    daily["total"] = daily.groupby("k")["x"].transform(lambda s: s.cumsum())
+    daily["total"] = daily.groupby("k")["x"].transform(lambda s: s.fillna(0).cumsum())
     daily["seen"] = daily.groupby("k")["x"].transform(lambda s: s.notna().cumsum())
     totals = {(r.k, r.d): (None if r.seen == 0 else int(r.total)) for r in daily.itertuples()}
     want = sorted(((k, d, x, totals[(k, d)]) for k, d, x in rows), key=none_first)

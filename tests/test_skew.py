@@ -97,3 +97,44 @@ def test_cleaning_plan_has_no_window_over_hot_keys(spark):
     sales = spark.createDataFrame(made_up_register(300), SCHEMA)
     plan = property_sales.clean_sales(sales)._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
+
+
+def test_coverage_with_a_hot_location_matches_pandas(spark):
+    from tablecraft.plans import epidemic
+
+    rnd = random.Random(12)
+    days = [dt.datetime(2021, 1, 1) + dt.timedelta(days=d) for d in range(40)]
+    cases, vacc = [], []
+    for i in range(3000):
+        hot = i % 3 == 0
+        location = "HOT" if hot else f"L{rnd.randrange(30)}"
+        continent = None if location == "L0" else ("" if location == "L1" else "Asia")
+        cases.append((continent, location, rnd.choice(days[:5] if hot else days), float(rnd.choice([1000, 2000]))))
+    for i in range(1500):
+        location = "HOT" if i % 3 == 0 else f"L{rnd.randrange(30)}"
+        vacc.append((location, rnd.choice(days), rnd.choice([None, "", " 7", str(rnd.randrange(100))])))
+    c = spark.createDataFrame(cases, "continent string, location string, date timestamp_ntz, population double")
+    v = spark.createDataFrame(vacc, "location string, date timestamp_ntz, new_vaccinations string")
+    got = epidemic.coverage_of(c, v).collect()
+
+    cf = pd.DataFrame(cases, columns=["continent", "location", "date", "population"])
+    vf = pd.DataFrame(vacc, columns=["location", "date", "new_vaccinations"])
+    paired = cf[cf.continent.notna()].merge(vf, on=["location", "date"])
+    paired["n"] = paired.new_vaccinations.map(lambda t: None if t is None else (0 if t.strip() == "" else int(t.strip())))
+    daily = paired.groupby(["location", "date"])["n"].sum(min_count=1).sort_index()
+    seen = daily.notna().groupby(level=0).cumsum()
+    running = daily.fillna(0).groupby(level=0).cumsum().where(seen > 0)
+    def as_text(row):
+        return tuple(str(x) for x in row)
+
+    want = sorted(
+        (
+            (r.location, r.date.to_pydatetime(), r.new_vaccinations,
+             None if pd.isna(running[(r.location, r.date)]) else int(running[(r.location, r.date)]))
+            for r in paired.itertuples()
+        ),
+        key=as_text,
+    )
+    have = sorted(((r.location, r.date, r.new_vaccinations, r.rolling_people_vaccinated) for r in got), key=as_text)
+    assert have == want
+    assert len(got) > 1000 and sum(1 for r in got if r.location == "HOT") > len(got) // 3
