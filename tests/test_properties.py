@@ -62,6 +62,7 @@ def none_first(row):
 def test_running_sum_matches_pandas_with_ties_and_nulls(spark):
     rnd = random.Random(9)
     rows = [(rnd.choice(["a", "b", "c"]), rnd.randrange(20), rnd.choice([None, rnd.randrange(-5, 50)])) for _ in range(800)]
+    rows += [(k, 25, None) for k in "abc"] + [("d", 1, None), ("d", 2, 4), ("d", 3, None)]  # days with no value
     df = spark.createDataFrame(rows, "k string, d int, x int")
     got = sorted(((r.k, r.d, r.x, r.total) for r in running_sum(df, F.col("x"), ["k"], ["d"], "total").collect()), key=none_first)
     frame = pd.DataFrame(rows, columns=["k", "d", "x"])
