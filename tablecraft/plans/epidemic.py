@@ -299,6 +299,35 @@ FROM s ORDER BY date
 """
 
 
+def weekly_totals(cases: DataFrame) -> DataFrame:
+    """New cases and new deaths per location with a continent and week (weeks start Monday).
+
+    Repeated rows count each time, as in the global totals; new deaths are read as whole
+    numbers. The grouping is a partial aggregation, so a location holding many rows costs
+    one row per week and task before the shuffle.
+    """
+    rows = filter_null(cases, "continent", is_null=False)
+    week = F.to_date(F.date_trunc("week", F.col("date"))).alias("week_start")
+    return rows.groupBy("location", week).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("new_cases").alias("new_cases"),
+        F.sum(whole_number("new_deaths")).cast("bigint").alias("new_deaths"),
+    )
+
+
+def weekly_case_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """New cases and deaths per location and Monday-based week, for charts of the outbreak."""
+    return weekly_totals(read_table(spark, folder, CASES))
+
+
+WEEKLY_CASE_TOTALS_SQL = f"""
+SELECT location, CAST(date_trunc('week', date) AS DATE) AS week_start, count(*) AS n_rows,
+       sum(new_cases) AS new_cases, CAST(sum({_whole_sql('new_deaths')}) AS BIGINT) AS new_deaths
+FROM outbreak_daily WHERE continent IS NOT NULL
+GROUP BY location, CAST(date_trunc('week', date) AS DATE)
+"""
+
+
 # ---------------------------------------------------------------------------------------
 # Vaccination progress
 
