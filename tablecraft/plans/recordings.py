@@ -253,9 +253,9 @@ def archive_day_folder_summary(spark: SparkSession, folder: str) -> DataFrame:
     return day_folder_summary(read_table(spark, folder, ARCHIVE))
 
 
-def rating_by_queue(calls: DataFrame) -> DataFrame:
-    """Per queue (NULL is its own group): calls, rated calls, low-rated calls and the rating mix."""
-    out = calls.groupBy("queue").agg(
+def rating_summary(calls: DataFrame, by: str) -> DataFrame:
+    """Per value of ``by`` (NULL its own group): calls, rated calls, low-rated calls, rating mix."""
+    out = calls.groupBy(by).agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.count("rating").alias("n_rated"),
         F.count_if(F.col("rating") < LOW_RATING).alias("n_low_rated"),
@@ -264,11 +264,21 @@ def rating_by_queue(calls: DataFrame) -> DataFrame:
     return out.withColumn("low_rated_percent", F.try_divide(F.col("n_low_rated") * 100.0, F.col("n_rated")))
 
 
+def rating_by_queue(calls: DataFrame) -> DataFrame:
+    """Per queue (NULL is its own group): calls, rated calls, low-rated calls and the rating mix."""
+    return rating_summary(calls, "queue")
+
+
 def call_rating_by_queue(spark: SparkSession, folder: str) -> DataFrame:
     """Calls, rated and low-rated calls and the rating mix per queue."""
     return rating_by_queue(read_table(spark, folder, CALLS))
 
 
+def call_rating_by_agent(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls, rated and low-rated calls and the rating mix per agent."""
+    return rating_summary(read_table(spark, folder, CALLS), "agent_id")
+
+
 def calls_without_recording(calls: DataFrame, listing: DataFrame) -> DataFrame:
     """Low-rated calls (any date) that no listed recording name begins with."""
     low = calls.filter(F.col("rating") < LOW_RATING).select("call_id", "agent_id", "rating", "call_date")
@@ -427,6 +437,13 @@ SELECT queue, count(*) AS n_calls, count(rating) AS n_rated, count(*) FILTER (WH
 FROM call_records GROUP BY queue
 """
 
+CALL_RATING_BY_AGENT_SQL = """
+SELECT agent_id, count(*) AS n_calls, count(rating) AS n_rated, count(*) FILTER (WHERE rating < 5) AS n_low_rated,
+       avg(rating) AS avg_rating,
+       CAST(count(*) FILTER (WHERE rating < 5) AS DOUBLE) * 100 / nullif(count(rating), 0) AS low_rated_percent
+FROM call_records GROUP BY agent_id
+"""
+
 LOW_RATED_CALLS_WITHOUT_RECORDING_SQL = """
 SELECT call_id, agent_id, rating, call_date FROM call_records c
 WHERE rating < 5 AND NOT EXISTS (
