@@ -26,6 +26,7 @@ JOB_MODULES = {
         "rolling_vaccinations", "vaccination_coverage", "vaccination_coverage_staged",
         "vaccination_view_publish", "latest_vaccination_coverage", "count_text_validation",
         "population_conflicts", "panel_duplicate_days", "vaccination_panel_overview", "weekly_case_totals",
+        "weekly_vaccination_totals",
     ],
     property_sales: [
         "clean_property_sales", "fill_property_addresses", "address_peer_candidates", "vacancy_flag_counts",
@@ -34,7 +35,7 @@ JOB_MODULES = {
     ],
     refunds: [
         "refund_backup_report", "refund_cash_roster", "refund_non_cash_roster", "refund_totals_by_school",
-        "refund_report_export", "stored_query_run",
+        "refund_report_export", "stored_query_run", "refund_roster_reconciliation",
     ],
     recordings: [
         "recording_resume_date", "low_rated_calls_in_window", "recording_call_matches", "unmatched_recordings",

@@ -328,6 +328,27 @@ GROUP BY location, CAST(date_trunc('week', date) AS DATE)
 """
 
 
+def weekly_vaccinations(vaccinations: DataFrame) -> DataFrame:
+    """New vaccinations per location and Monday-based week, read as whole numbers."""
+    week = F.to_date(F.date_trunc("week", F.col("date"))).alias("week_start")
+    return vaccinations.groupBy("location", week).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(whole_number("new_vaccinations")).cast("bigint").alias("new_vaccinations"),
+    )
+
+
+def weekly_vaccination_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """New vaccinations per location and Monday-based week, for charts of the campaign."""
+    return weekly_vaccinations(read_table(spark, folder, VACCINATIONS))
+
+
+WEEKLY_VACCINATION_TOTALS_SQL = f"""
+SELECT location, CAST(date_trunc('week', date) AS DATE) AS week_start, count(*) AS n_rows,
+       CAST(sum({_whole_sql('new_vaccinations')}) AS BIGINT) AS new_vaccinations
+FROM vaccination_daily GROUP BY location, CAST(date_trunc('week', date) AS DATE)
+"""
+
+
 # ---------------------------------------------------------------------------------------
 # Vaccination progress
 

@@ -187,6 +187,45 @@ FROM refund_records GROUP BY school
 """
 
 
+def roster_reconciliation(refunds: DataFrame) -> DataFrame:
+    """Per disbursement date: the Backup money beside the roster amounts drawn from it.
+
+    The Cash roster carries every refund's cashout and the Non_Cash roster the written-off
+    amount of refunds with advice 3, so their totals can be checked against the Backup
+    before the rosters are sent. Exact decimals; NULL amounts count as 0.
+    """
+    zero = F.lit(0).cast("decimal(18,2)")
+    non_cash = F.col("advice") == NON_CASH_ADVICE
+    return refunds.groupBy("disbursement_date").agg(
+        F.count(F.lit(1)).alias("n_refunds"),
+        F.sum(F.coalesce("cashout", zero)).cast("decimal(28,2)").alias("backup_cashout"),
+        F.sum(F.coalesce("write_off", zero)).cast("decimal(28,2)").alias("backup_write_off"),
+        F.count(F.lit(1)).alias("n_cash_rows"),
+        F.sum(F.coalesce("cashout", zero)).cast("decimal(28,2)").alias("cash_roster_amount"),
+        F.count_if(non_cash).alias("n_non_cash_rows"),
+        F.sum(F.when(non_cash, F.coalesce("write_off", zero)).otherwise(zero)).cast("decimal(28,2)").alias(
+            "non_cash_roster_amount"
+        ),
+    )
+
+
+def refund_roster_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per disbursement date, Backup totals beside the Cash and Non_Cash roster amounts."""
+    return roster_reconciliation(read_table(spark, folder, REFUNDS))
+
+
+REFUND_ROSTER_RECONCILIATION_SQL = """
+SELECT disbursement_date, count(*) AS n_refunds,
+       CAST(sum(coalesce(cashout, 0)) AS DECIMAL(28,2)) AS backup_cashout,
+       CAST(sum(coalesce(write_off, 0)) AS DECIMAL(28,2)) AS backup_write_off,
+       count(*) AS n_cash_rows,
+       CAST(sum(coalesce(cashout, 0)) AS DECIMAL(28,2)) AS cash_roster_amount,
+       count(*) FILTER (WHERE advice = 3) AS n_non_cash_rows,
+       CAST(sum(CASE WHEN advice = 3 THEN coalesce(write_off, 0) ELSE 0 END) AS DECIMAL(28,2)) AS non_cash_roster_amount
+FROM refund_records GROUP BY disbursement_date
+"""
+
+
 BANNER_SCHEMA = StructType(
     [StructField("dataset", StringType(), False), StructField("line_no", IntegerType(), False),
      StructField("text", StringType(), False)]

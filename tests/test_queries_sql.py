@@ -18,7 +18,7 @@ QUERIES = [
         "death_count_per_population", "global_case_fatality", "global_case_fatality_by_date",
         "rolling_vaccinations", "vaccination_coverage", "vaccination_coverage_staged", "vaccination_view_publish",
         "latest_vaccination_coverage", "count_text_validation", "population_conflicts", "panel_duplicate_days",
-        "vaccination_panel_overview", "weekly_case_totals",
+        "vaccination_panel_overview", "weekly_case_totals", "weekly_vaccination_totals",
     ]
 ] + [
     (property_sales, n)
@@ -30,7 +30,7 @@ QUERIES = [
     (refunds, n)
     for n in [
         "refund_backup_report", "refund_cash_roster", "refund_non_cash_roster", "refund_totals_by_school",
-        "stored_query_run",
+        "stored_query_run", "refund_roster_reconciliation",
     ]
 ] + [
     (recordings, n)

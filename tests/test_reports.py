@@ -154,3 +154,18 @@ def test_register_by_parcel_is_ordered_and_whole(spark, sf001):
     rows = property_sales.property_sales_by_parcel(spark, sf001).collect()
     keys = [(r.parcel_id or "", r.unique_id) for r in rows]
     assert keys == sorted(keys) and len(rows) == read_table(spark, sf001, "property_sales").count()
+
+
+def test_reconciliation_matches_the_rosters(spark, sf001):
+    refunds_df = read_table(spark, sf001, "refund_records")
+    recon = {r.disbursement_date: r for r in refunds.roster_reconciliation(refunds_df).collect()}
+    from pyspark.sql import functions as F
+
+    cash = refunds.cash_roster_of(refunds_df).groupBy("disbursement_date").agg(F.sum(F.coalesce("cashout", F.lit(0))).alias("s"))
+    non_cash = refunds.non_cash_roster_of(refunds_df).groupBy("disbursement_date").agg(
+        F.sum(F.coalesce("refund_cancel_amount", F.lit(0))).alias("s"), F.count("*").alias("n")
+    )
+    for r in cash.collect():
+        assert recon[r.disbursement_date].cash_roster_amount == r.s
+    for r in non_cash.collect():
+        assert (recon[r.disbursement_date].non_cash_roster_amount, recon[r.disbursement_date].n_non_cash_rows) == (r.s, r.n)
