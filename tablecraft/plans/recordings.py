@@ -39,8 +39,8 @@ from tablecraft.operators.matching import (
     exclude_existing,
     lowest_rank_per_name,
     prefix_anti_join,
+    prefix_hits,
     prefix_matches,
-    prefix_semi_join,
     union_by_priority,
 )
 from tablecraft.functions.dates import ENGLISH_MONTHS
@@ -214,7 +214,9 @@ def sync_plan(calls: DataFrame, listing: DataFrame, archive: DataFrame, as_of: _
     bounds = _window_bounds(archive, as_of)
     label = bounds["month_folder"]
     ids = low_rated_calls(calls, bounds["resume_date"], bounds["month_end"]).select("call_id")
-    qualifying = prefix_semi_join(listing.select("file_name", "source_rank"), ids, "call_id", suffix=RECORDING_SUFFIX)
+    # A name starting with several low-rated call ids appears once per id; the lowest
+    # rank per name collapses those repeats in the same grouping.
+    qualifying = prefix_hits(listing.select("file_name", "source_rank"), ids, "call_id", suffix=RECORDING_SUFFIX)
     per_name = lowest_rank_per_name(qualifying)
     in_month = archive.filter(F.col("month_folder") == F.lit(label))
     todo = exclude_existing(per_name, in_month)
