@@ -37,6 +37,7 @@ from tablecraft.functions import (
 )
 from tablecraft.operators.matching import (
     exclude_existing,
+    ids_without_match,
     lowest_rank_per_name,
     prefix_anti_join,
     prefix_hits,
@@ -284,8 +285,7 @@ def call_rating_by_agent(spark: SparkSession, folder: str) -> DataFrame:
 def calls_without_recording(calls: DataFrame, listing: DataFrame) -> DataFrame:
     """Low-rated calls (any date) that no listed recording name begins with."""
     low = calls.filter(F.col("rating") < LOW_RATING).select("call_id", "agent_id", "rating", "call_date")
-    matched = call_matches(listing, low).select("call_id")
-    return low.join(matched, "call_id", "left_anti")
+    return ids_without_match(low, listing, "call_id", suffix=RECORDING_SUFFIX)
 
 
 def low_rated_calls_without_recording(spark: SparkSession, folder: str) -> DataFrame:

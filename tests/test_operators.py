@@ -273,3 +273,15 @@ def test_row_number_within_with_many_coalesced_segments(spark):
     frame = pd.DataFrame(rows, columns=["k1", "k2", "id"]).fillna("<null>")
     frame["rn"] = frame.groupby(["k1", "k2"])["id"].rank(method="first").astype(int)
     assert got == dict(zip(frame["id"], frame["rn"]))
+
+
+def test_ids_without_match_agrees_with_fnmatch(spark):
+    from tablecraft.operators.matching import ids_without_match
+
+    names = ["12.wav", "123_a.wav", "7.mp3", "55.wav", "9_x.WAV"]
+    ids = [12, 123, 1, 7, 9, 55, 550]
+    files = spark.createDataFrame([(n,) for n in names], "file_name string")
+    calls = spark.createDataFrame([(i,) for i in ids], "call_id long")
+    got = sorted(r.call_id for r in ids_without_match(calls, files, "call_id").collect())
+    matched = {i for _, i in brute_prefix(names, ids)}
+    assert got == sorted(i for i in ids if i not in matched)
