@@ -91,3 +91,31 @@ def test_keyed_merge_reads_only_touched_partitions(spark, sf001, scratch):
     existing = spark.read.parquet(target).join(touched, ["station", weather.MONTH_PARTITION], "left_semi")
     plan = physical_plan(existing)
     assert "dynamicpruningexpression(obs_month" in plan
+
+
+def static_shuffles(spark, build) -> int:
+    """Shuffles in the plan a large run would start from (adaptive execution and broadcast off)."""
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(build())
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    tree = plan.split("\n\n")[0]
+    return tree.count("Exchange") - tree.count("BroadcastExchange") - tree.count("ReusedExchange")
+
+
+def test_shuffle_counts_stay_low(spark, sf0001):
+    def t(name):
+        return read_table(spark, sf0001, name)
+
+    checks = {
+        "clean": (lambda: property_sales.clean_sales(t("property_sales")), 3),
+        "latest": (lambda: epidemic.latest_coverage_of(t("outbreak_daily"), t("vaccination_daily")), 3),
+        "sync": (lambda: recordings.sync_plan(t("call_records"), t("recording_listing"), t("archive_listing"), dt.date(2024, 2, 20)), 4),
+        "without_recording": (lambda: recordings.calls_without_recording(t("call_records"), t("recording_listing")), 2),
+    }
+    for name, (build, most) in checks.items():
+        assert static_shuffles(spark, build) <= most, name
