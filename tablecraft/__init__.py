@@ -10,6 +10,8 @@ Subpackages:
 - ``plans``: end-to-end reports and jobs per workload (epidemic, property sales, refunds,
   call recordings, weather).
 - ``streaming``: the same jobs kept current with Structured Streaming.
+
+``python -m tablecraft list`` shows every job of a table folder; ``run`` executes one.
 """
 
 __version__ = "0.1.0"
