@@ -13,6 +13,7 @@ beside each report that it states exactly.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampNTZType
@@ -520,8 +521,17 @@ def vaccination_view_publish(spark: SparkSession, folder: str) -> DataFrame:
     The view is defined over catalog tables and evaluated on each read, so later changes
     to the tables show through; any earlier definition is dropped first.
     """
-    register_catalog_tables(spark, folder, [CASES, VACCINATIONS])
-    return replace_view(spark, PUBLISHED_VIEW, PUBLISHED_VIEW_BODY)
+    try:
+        register_catalog_tables(spark, folder, [CASES, VACCINATIONS])
+        return replace_view(spark, PUBLISHED_VIEW, PUBLISHED_VIEW_BODY)
+    except AnalysisException:
+        # A catalog that refuses tables located at single files gets the same view as a
+        # session view over the files, still evaluated on each read.
+        for name in (CASES, VACCINATIONS):
+            read_table(spark, folder, name).createOrReplaceTempView(f"{SOURCE_DATABASE}_{name}")
+        body = PUBLISHED_VIEW_BODY.replace(f"{SOURCE_DATABASE}.", f"{SOURCE_DATABASE}_")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {PUBLISHED_VIEW} AS {body}")
+        return spark.table(PUBLISHED_VIEW)
 
 
 VACCINATION_VIEW_PUBLISH_SQL = _ROLLING_SQL

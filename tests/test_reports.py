@@ -169,3 +169,15 @@ def test_reconciliation_matches_the_rosters(spark, sf001):
         assert recon[r.disbursement_date].cash_roster_amount == r.s
     for r in non_cash.collect():
         assert (recon[r.disbursement_date].non_cash_roster_amount, recon[r.disbursement_date].n_non_cash_rows) == (r.s, r.n)
+
+
+def test_published_view_falls_back_to_a_session_view(spark, sf001, monkeypatch):
+    from pyspark.errors import AnalysisException
+
+    def refuse(*args, **kwargs):
+        raise AnalysisException("tables at single files are not supported")
+
+    monkeypatch.setattr(epidemic, "register_catalog_tables", refuse)
+    rows = epidemic.vaccination_view_publish(spark, sf001)
+    expected = epidemic.rolling_vaccinations_of(read_table(spark, sf001, "outbreak_daily"), read_table(spark, sf001, "vaccination_daily"))
+    assert rows.exceptAll(expected).count() == 0 and expected.exceptAll(rows).count() == 0
