@@ -261,7 +261,8 @@ def export_report(refunds: DataFrame, root: str, as_of: _dt.date) -> DataFrame:
     """Write Backup, Cash and Non_Cash as CSV datasets with exact labels, plus the banners.
 
     Layout: ``<root>/<yyyy.MM.dd refunds>/<dataset>/`` and ``.../banners/``. Returns one
-    row per dataset with the rows read back from what was written.
+    row per dataset with the rows read back from what was written. The report folder must
+    not exist yet: an earlier report is never overwritten.
     """
     spark = refunds.sparkSession
     name = report_name(spark, as_of)
