@@ -27,8 +27,9 @@ from tablecraft.sources.tables import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-# Stretches that a Python worker remembers in each of two tables, about 50 MB each.
-REMEMBERED = 400_000
+# Stretches that a Python worker remembers in each of two tables, about 30 MB each.
+REMEMBERED = 250_000
+ROWS = 200  # texts encoded before their ids are handed on
 
 codecs.register_error("mark_each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -183,38 +184,41 @@ def read_model(folder: str | None = None) -> bytes:
         return f.read()
 
 
-def encode_texts(texts: DataFrame, model: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode_texts(
+    texts: DataFrame, model: bytes, key: str = "doc_id", text: str = "text", decoded: bool = False
+) -> DataFrame:
     """Columns ``key`` and ``ids`` (array of int), one row for each row of ``texts``.
 
-    A null text counts as empty: its only id is the end id. Keys may be null or repeat.
+    With ``decoded``, a third column of that name holds the text that the ids stand for. A
+    null text counts as empty: its only id is the end id. Keys may be null or repeat.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(model)
         for batch in batches:
-            found = [tokenizer.encode(t or "") for t in batch.column(1).to_pylist()]
-            offsets = np.zeros(len(found) + 1, np.int32)
-            np.cumsum([len(ids) for ids in found], out=offsets[1:])
-            values = np.concatenate(found) if found else np.zeros(0, np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["key", "ids"])
+            for start in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(start, ROWS)
+                found = [tokenizer.encode(t.as_py() or "") for t in rows.column(1)]
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
+                columns = {"key": rows.column(0), "ids": ids}
+                if decoded:
+                    columns["decoded"] = pa.array([tokenizer.decode(i.tolist()) for i in found], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     rows = texts.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(encode, f"key {kind}, ids array<int>").withColumnRenamed("key", key)
+    schema = f"key {kind}, ids array<int>" + ", decoded string" * decoded
+    return rows.mapInArrow(encode, schema).withColumnRenamed("key", key)
 
 
 def decode_ids(model: bytes):
-    """A column function from an array of ids to the text they stand for."""
+    """A column function from an array of ids to the text they stand for (null for null)."""
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         tokenizer = _tokenizer(model)
-        values = ids.flatten().to_numpy()
-        ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
-        return pa.array(
-            [tokenizer.decode(values[a:b].tolist()) for a, b in zip([0, *ends[:-1]], ends)], pa.string()
-        )
+        return pa.array([i.as_py() and tokenizer.decode(i.as_py()) for i in ids], pa.string())
 
     return decode
 
@@ -226,10 +230,10 @@ def document_tokens(spark: SparkSession, tables: str, model_folder: str | None =
     space), decoded_sha256 (of the decoded text in UTF-8).
     """
     model = read_model(model_folder)
-    encoded = encode_texts(read_table(spark, tables, "documents"), model)
+    encoded = encode_texts(read_table(spark, tables, "documents"), model, decoded=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(decode_ids(model)("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
