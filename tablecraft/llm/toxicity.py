@@ -172,7 +172,7 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, costs: np.ndarray) -> Toxi
         for batch in batches:
             for text in batch["text"]:
                 counts.update(found(text, {}))
-        yield pd.DataFrame({"entry": list(counts), "n": list(counts.values())})
+        yield pd.DataFrame(counts.items(), columns=["entry", "n"], dtype=object)
 
     toxic, clean = sample.where("toxic = 1").select("text"), sample.where("toxic = 0").select("text")
     often = toxic.mapInPandas(count_toxic, "entry string, n long").groupBy("entry").agg(F.sum("n").alias("n"))
