@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -29,12 +28,16 @@ LANDMARKS_PER_LANGUAGE = 50
 RIDGE = 1e-3
 
 
-@cache
-def _letters() -> np.ndarray:
+_letters: list[np.ndarray] = []  # filled once per task
+
+
+def letter_table() -> np.ndarray:
     """For each code point itself if it is a letter, else 0."""
-    points = np.arange(0x110000, dtype=np.uint32)
-    points[[not chr(c).isalpha() for c in range(0x110000)]] = 0
-    return points
+    if not _letters:
+        points = np.arange(0x110000, dtype=np.uint32)
+        points[[not chr(c).isalpha() for c in range(0x110000)]] = 0
+        _letters.append(points)
+    return _letters[0]
 
 
 def ngram_presence(text: str) -> np.ndarray | None:
@@ -43,7 +46,7 @@ def ngram_presence(text: str) -> np.ndarray | None:
     letters = False
     for start in range(0, len(text), BLOCK):
         block = text[max(0, start - 2) : start + BLOCK].lower()
-        one = _letters()[np.frombuffer(block.encode("utf-32-le", "replace"), np.uint32)]
+        one = letter_table()[np.frombuffer(block.encode("utf-32-le", "replace"), np.uint32)]
         letters = letters or bool(one.any())
         one *= np.uint32(2654435761)
         two = (one[:-1] ^ (one[1:] >> np.uint32(7))) * np.uint32(2246822519)

@@ -60,22 +60,22 @@ def bucket_keys(shingles: np.ndarray) -> np.ndarray:
 
 
 def document_classes(texts: DataFrame, words: int) -> DataFrame:
-    """key, n_shingles, class (a digest of the shingle set) and buckets of each row."""
+    """Of each row key, text_hash, n_shingles, class (a digest of the shingle set) and buckets."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, text in zip(batch["key"], batch["text"]):
+            for key, text, text_hash in batch.itertuples(index=False):
                 found = shingle_set(text if isinstance(text, str) else None, words)
                 linked = len(found) and isinstance(key, str)
                 rows.append((
-                    key, len(found), xxh3_128_digest(found.tobytes()) if linked else None,
+                    key, text_hash, len(found), xxh3_128_digest(found.tobytes()) if linked else None,
                     bucket_keys(found) if linked else None,
                 ))
-            yield pd.DataFrame(rows, columns=["key", "n_shingles", "class", "buckets"])
+            yield pd.DataFrame(rows, columns=["key", "text_hash", "n_shingles", "class", "buckets"])
 
-    rows = texts.select(F.col("key").cast("string").alias("key"), "text")
-    sketched = rows.mapInPandas(sketch, "key string, n_shingles long, class binary, buckets array<long>")
+    rows = texts.select(F.col("key").cast("string").alias("key"), "text", F.xxhash64("text").alias("text_hash"))
+    sketched = rows.mapInPandas(sketch, "key string, text_hash long, n_shingles long, class binary, buckets array<long>")
     return sketched.withColumn("key", F.col("key").cast("long"))
 
 
@@ -142,8 +142,8 @@ def near_duplicates(texts: DataFrame, words: int = 5, percent: int = 80) -> Data
     """Groups of rows of ``texts`` (key, a whole number, and text) that are near-duplicates.
 
     Two rows are linked when their sets of ``words``-word shingles have a Jaccard similarity
-    of at least ``percent`` / 100. Columns: key, n_shingles, component (the smallest key that
-    links lead to). Rows without words are linked with nothing, nor are rows without a key,
+    of at least ``percent`` / 100. Columns: key, text_hash, n_shingles, component (the smallest
+    key that links lead to). Rows without words are linked with nothing, nor are rows without a key,
     whose component is null. Rows may repeat; each gives a row.
     """
     sketched = stage(document_classes(texts, words), "sketches")
@@ -158,10 +158,28 @@ def near_duplicates(texts: DataFrame, words: int = 5, percent: int = 80) -> Data
         linked.join(smallest, "component").select(F.col("node").alias("class"), "smallest"), "class", "left"
     ).select("class", F.coalesce("smallest", "key").alias("component"))
     return sketched.join(by_class, "class", "left").select(
-        "key", "n_shingles", F.coalesce("component", "key").alias("component")
+        "key", "text_hash", "n_shingles", F.coalesce("component", "key").alias("component")
     )
 
 
+def keep_one_of_each_group(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` (doc_id, text and any more) without near-duplicates of a smaller id.
+
+    Of rows that repeat both id and text, one stays. Documents without an id all stay.
+    """
+    groups = near_duplicates(documents.select(F.col("doc_id").alias("key"), "text"), words, percent)
+    kept = groups.where(F.col("key") == F.col("component")).groupBy("key", "text_hash").count()
+    kept = stage(kept.withColumnRenamed("key", "kept_id"), "kept")
+    same = (F.col("doc_id") == F.col("kept_id")) & (F.xxhash64(documents["text"]) == F.col("text_hash"))
+    once = documents.join(kept.where("count = 1"), same, "left_semi")
+    result = once.unionByName(documents.where(F.col("doc_id").isNull()))
+    repeated = kept.where("count > 1")
+    if not repeated.isEmpty():
+        again = documents.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+        result = result.unionByName(again)
+    return result
+
+
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 85 percent.
 

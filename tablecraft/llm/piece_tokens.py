@@ -14,7 +14,7 @@ import codecs
 import os
 import re
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -31,8 +31,6 @@ MODEL_FILE = "piece_bpe_32k.model"
 REMEMBERED = 250_000
 ROWS = 200  # texts encoded before their ids are handed on
 
-codecs.register_error("mark_each_byte", lambda e: ("�" * (e.end - e.start), e.end))
-
 
 class PieceTokenizer:
     """Encodes and decodes with one SentencePiece BPE model, given as the file's bytes.
@@ -42,6 +40,7 @@ class PieceTokenizer:
     """
 
     def __init__(self, model: bytes):
+        codecs.register_error("mark_each_byte", lambda e: ("�" * (e.end - e.start), e.end))
         vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.end_id = vocabulary.eos_id()
         self._ids: dict[str, int] = {}
@@ -92,10 +91,11 @@ class PieceTokenizer:
         parts.append(np.int32(self.end_id).tobytes())
         return np.frombuffer(b"".join(parts), np.int32)
 
-    def decode(self, ids: Iterable[int]) -> str:
+    def decode(self, ids: list[int]) -> str:
         """The text of ``ids``; the space put in front is taken off."""
         text = b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "mark_each_byte")
-        return text.removeprefix(" ")
+        first = next((i for i in ids if self._bytes[i]), None)
+        return text[1:] if self._pieces.get(first, "").startswith(SPACE) else text
 
     def _remember(self, stretch: str) -> bytes:
         if len(self._known) >= REMEMBERED:  # what isn't used again until the next time goes
@@ -167,17 +167,6 @@ class PieceTokenizer:
         return [self._ids.get(part, -1) for part in parts]
 
 
-_tokenizers: dict[int, PieceTokenizer] = {}
-
-
-def _tokenizer(model: bytes) -> PieceTokenizer:
-    """One tokenizer per Python worker and model, so that its memory serves all batches."""
-    key = hash(model)
-    if key not in _tokenizers:
-        _tokenizers[key] = PieceTokenizer(model)
-    return _tokenizers[key]
-
-
 def read_model(folder: str | None = None) -> bytes:
     """The model file in ``folder``, by default the one that TOKENIZER_DIR names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as f:
@@ -194,7 +183,7 @@ def encode_texts(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(model)
+        tokenizer = PieceTokenizer(model)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 rows = batch.slice(start, ROWS)
@@ -212,15 +201,18 @@ def encode_texts(
     return rows.mapInArrow(encode, schema).withColumnRenamed("key", key)
 
 
-def decode_ids(model: bytes):
-    """A column function from an array of ids to the text they stand for (null for null)."""
+def decode_ids(encoded: DataFrame, model: bytes, key: str = "doc_id") -> DataFrame:
+    """Columns ``key`` and ``decoded``, the text that ``ids`` stand for (null for null)."""
 
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        tokenizer = _tokenizer(model)
-        return pa.array([i.as_py() and tokenizer.decode(i.as_py()) for i in ids], pa.string())
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = PieceTokenizer(model)
+        for batch in batches:
+            texts = [None if i is None else tokenizer.decode(i) for i in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["key", "decoded"])
 
-    return decode
+    rows = encoded.select(F.col(key).alias("key"), "ids")
+    kind = rows.schema["key"].dataType.simpleString()
+    return rows.mapInArrow(decode, f"key {kind}, decoded string").withColumnRenamed("key", key)
 
 
 def document_tokens(spark: SparkSession, tables: str, model_folder: str | None = None) -> DataFrame:

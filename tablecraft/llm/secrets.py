@@ -118,29 +118,27 @@ def redact(text: str, spans: list[Span], mark: str = "[secret]") -> str:
     return "".join(parts) + text[done:]
 
 
-def scan_secrets(texts: DataFrame, ratios: np.ndarray, redacted: bool = False) -> DataFrame:
-    """The secrets of each row of ``texts`` (key, text), null texts taken as empty.
+def secret_spans(ratios: np.ndarray):
+    """A column function from a text (null taken as empty) to its secrets."""
 
-    Columns: key, spans (array of kind, start, end) and, with ``redacted``, the text without
-    its secrets (null for null).
-    """
+    @F.pandas_udf("array<struct<kind:string,start:long,end:long>>")
+    def scan(texts: pd.Series) -> pd.Series:
+        found = (find_secrets(t if isinstance(t, str) else "", ratios) for t in texts)
+        return pd.Series([[dict(zip(("kind", "start", "end"), s)) for s in spans] for spans in found], dtype=object)
 
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [t if isinstance(t, str) else None for t in batch["text"]]
-            spans = [find_secrets(t or "", ratios) for t in texts]
-            out = {
-                "key": batch["key"],
-                "spans": [[{"kind": k, "start": a, "end": b} for k, a, b in found] for found in spans],
-            }
-            if redacted:
-                out["redacted"] = [t and redact(t, found) for t, found in zip(texts, spans)]
-            yield pd.DataFrame(out)
-
-    kind = texts.schema["key"].dataType
-    schema = "key string, spans array<struct<kind:string,start:long,end:long>>" + ", redacted string" * redacted
-    found = texts.select(F.col("key").cast("string").alias("key"), "text").mapInPandas(scan, schema)
-    return found.withColumn("key", F.col("key").cast(kind))
+    return scan.asNondeterministic()  # so that Spark doesn't run it once for each use
+
+
+def without_secrets(ratios: np.ndarray):
+    """A column function from a text to the text with its secrets replaced (null for null)."""
+
+    @F.pandas_udf("string")
+    def clean(texts: pd.Series) -> pd.Series:
+        return pd.Series(
+            [redact(t, find_secrets(t, ratios)) if isinstance(t, str) else None for t in texts], dtype=object
+        )
+
+    return clean.asNondeterministic()
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
@@ -150,14 +148,14 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     base_sha256, a digest of these matches as kind:start:end joined by commas; spans, all
     secrets written in the same way.
     """
-    texts = read_table(spark, tables, "documents").select(F.col("doc_id").alias("key"), "text")
+    documents = read_table(spark, tables, "documents").select("doc_id", "text")
     written = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
     )
     number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
-    found = scan_secrets(texts, fit_ratios(texts))
+    found = documents.select("doc_id", secret_spans(fit_ratios(documents))("text").alias("spans"))
     return found.select(
-        F.col("key").alias("doc_id"),
+        "doc_id",
         number("assign").alias("n_assign"),
         number("access").alias("n_access"),
         number("hex").alias("n_hex"),

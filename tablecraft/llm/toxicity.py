@@ -202,7 +202,7 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, costs: np.ndarray) -> Toxi
     return ToxicityModel(costs, prior, {e: ratio[e] for e in _explaining(documents, in_clean)})
 
 
-def _explaining(documents: list[list[str]], in_clean: Counter[str], times: int = 3) -> list[str]:
+def _explaining(documents: list[list[str]], in_clean: Counter[str], times: int = 6) -> list[str]:
     """Entries picked one by one, each the one that explains most documents.
 
     A document explained ``times`` times counts no more. Words that occur in toxic documents
@@ -234,17 +234,14 @@ def _explaining(documents: list[list[str]], in_clean: Counter[str], times: int =
     return picked
 
 
-def score_toxicity(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``key`` and ``score`` for each row of ``texts`` (key, text)."""
+def toxicity_score(model: ToxicityModel):
+    """A column function from a text (null taken as empty) to its score."""
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            scores = [model.score(t if isinstance(t, str) else None) for t in batch["text"]]
-            yield pd.DataFrame({"key": batch["key"], "score": scores})
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.score(t if isinstance(t, str) else None) for t in texts], dtype=float)
 
-    keyed = texts.select(F.col("key").cast("string").alias("key"), "text")
-    scored = keyed.mapInPandas(score, "key string, score double")
-    return scored.select(F.col("key").cast(texts.schema["key"].dataType).alias("key"), "score")
+    return score.asNondeterministic()  # so that Spark doesn't run it once for each use
 
 
 def _held_out(key) -> F.Column:
@@ -266,10 +263,9 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """
     documents = read_table(spark, tables, "documents")
     model = document_toxicity_model(spark, documents, tables)
-    scored = score_toxicity(documents.select(F.col("doc_id").alias("key"), "text"), model)
-    return scored.select(
-        F.col("key").alias("doc_id"),
-        _held_out(F.col("key")).alias("held_out"),
+    return documents.select("doc_id", toxicity_score(model)("text").alias("score")).select(
+        "doc_id",
+        _held_out(F.col("doc_id")).alias("held_out"),
         "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
     )
