@@ -2,7 +2,6 @@
 
 from tablecraft.functions.dates import (
     archive_month_folder,
-    checked_date,
     date_from_day_folder,
     date_from_name,
     day_folder,
@@ -25,7 +24,6 @@ from tablecraft.functions.text import part_from_right, recode_values, recode_yes
 __all__ = [
     "archive_month_folder",
     "celsius_to_fahrenheit",
-    "checked_date",
     "date_from_day_folder",
     "date_from_name",
     "day_folder",

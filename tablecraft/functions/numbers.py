@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablecraft.functions._util import as_col
 
 # An optional minus sign followed by ASCII digits, after spaces are trimmed.
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^-?[0-9]+\z"
 
 
 def whole_number(col: Column | str, dtype: str = "bigint") -> Column:

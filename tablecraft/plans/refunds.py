@@ -267,18 +267,14 @@ def export_report(refunds: DataFrame, root: str, as_of: _dt.date) -> DataFrame:
     spark = refunds.sparkSession
     name = report_name(spark, as_of)
     base = f"{root.rstrip('/')}/{name}"
-    refunds = refunds.persist()
-    try:
-        datasets = {
-            "Backup": backup_dataset(refunds),
-            "Cash": cash_roster_of(refunds),
-            "Non_Cash": non_cash_roster_of(refunds),
-        }
-        for dataset, df in datasets.items():
-            write_csv_dataset(df, f"{base}/{dataset}", _labelled(df))
-        write_csv_dataset(report_banners(spark, as_of), f"{base}/banners", ["dataset", "line_no", "text"])
-    finally:
-        refunds.unpersist()
+    datasets = {
+        "Backup": backup_dataset(refunds),
+        "Cash": cash_roster_of(refunds),
+        "Non_Cash": non_cash_roster_of(refunds),
+    }
+    for dataset, df in datasets.items():
+        write_csv_dataset(df, f"{base}/{dataset}", _labelled(df))
+    write_csv_dataset(report_banners(spark, as_of), f"{base}/banners", ["dataset", "line_no", "text"])
     counts = [
         read_csv_dataset(spark, f"{base}/{dataset}")
         .agg(F.count(F.lit(1)).alias("row_count"))
@@ -307,21 +303,21 @@ def refund_report_export(
     return export_report(read_table(spark, folder, REFUNDS), root or new_run_path(spark, "refund_report"), as_of)
 
 
-# Whole span of disbursements in the register (2022 to 2024), the default period of the stored query.
-DISBURSEMENT_SPAN = (_dt.date(2022, 1, 1), _dt.date(2024, 12, 31))
-
-
-def refunds_disbursed_between(spark: SparkSession, folder: str, start: _dt.date, end: _dt.date) -> DataFrame:
-    """Run the stored refund query with its date parameters bound."""
+def refunds_disbursed_between(
+    spark: SparkSession, folder: str, start: _dt.date | None = None, end: _dt.date | None = None
+) -> DataFrame:
+    """Run the stored refund query with its date parameters bound; None leaves a side open."""
     register_tables(spark, folder, [REFUNDS])
     return run_stored_query(spark, REFUNDS_BETWEEN_SQL_FILE, {"start_date": start, "end_date": end})
 
 
-def stored_query_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the bundled refund query over the whole disbursement span with its dates bound."""
-    return refunds_disbursed_between(spark, folder, *DISBURSEMENT_SPAN)
+def stored_query_run(
+    spark: SparkSession, folder: str, start: _dt.date | None = None, end: _dt.date | None = None
+) -> DataFrame:
+    """Run the bundled refund query, for disbursements of a period or all that have a date."""
+    return refunds_disbursed_between(spark, folder, start, end)
 
 
 STORED_QUERY_RUN_SQL = """
-SELECT * FROM refund_records WHERE disbursement_date BETWEEN DATE '2022-01-01' AND DATE '2024-12-31'
+SELECT * FROM refund_records WHERE disbursement_date IS NOT NULL
 """

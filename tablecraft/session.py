@@ -64,9 +64,22 @@ def _warehouse(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder under which jobs write result tables."""
+    """Folder under which jobs write result tables.
+
+    A cluster whose warehouse is the default one, in a working directory that executors don't
+    share, must name a folder; ValueError otherwise.
+    """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
-    return (configured or f"{_warehouse(spark)}/tablecraft").rstrip("/")
+    if configured:
+        return configured.rstrip("/")
+    if _is_unshared(spark.sparkContext.master, _warehouse(spark)):
+        raise ValueError(f"set {OUTPUT_DIR_CONF} to a folder that all executors share")
+    return f"{_warehouse(spark)}/tablecraft"
+
+
+def _is_unshared(master: str, folder: str) -> bool:
+    """Whether ``folder`` is on one machine's disk while executors run on others."""
+    return not master.startswith("local") and folder.startswith(("file:", "/"))
 
 
 def new_run_path(spark: SparkSession, name: str) -> str:

@@ -100,13 +100,18 @@ def replace_view(spark: SparkSession, name: str, select_sql: str) -> DataFrame:
 
 
 def write_csv_dataset(df: DataFrame, path: str, headers: list[str]) -> None:
-    """Write one CSV dataset with a header row of exact labels and untrimmed values."""
+    """Write one CSV dataset with a header row of exact labels and untrimmed values.
+
+    Values with separators, quotes or line breaks are quoted, and quotes in them doubled.
+    """
     (
         df.toDF(*headers)
         .write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("quote", '"')
+        .option("escape", '"')
         .csv(path)
     )
 
@@ -114,6 +119,9 @@ def write_csv_dataset(df: DataFrame, path: str, headers: list[str]) -> None:
 def read_csv_dataset(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("quote", '"')
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

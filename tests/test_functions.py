@@ -172,8 +172,9 @@ def test_whole_number_overflow_fails_without_ansi_too(spark):
         spark.conf.set("spark.sql.ansi.enabled", previous)
 
 
-def test_checked_date_rejects_impossible_parts(spark):
-    parts = [(2024, 2, 29), (2023, 2, 29), (2100, 2, 29), (2000, 2, 29), (0, 1, 1), (2024, 13, 1), (2024, 4, 31), (None, 1, 1)]
-    df = spark.createDataFrame(parts, "y int, m int, d int")
-    got = [r[0] for r in df.select(T.checked_date(F.col("y"), F.col("m"), F.col("d"))).collect()]
-    assert got == [dt.date(2024, 2, 29), None, None, dt.date(2000, 2, 29), None, None, None, None]
+@pytest.mark.parametrize("text", ["12\n", "12\r", "\n12"])
+def test_count_text_with_a_line_break_is_no_number(spark, text):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(T.is_valid_count_text("t")).first()[0] is False
+    with pytest.raises(Exception, match="not a whole number"):
+        df.select(T.whole_number("t")).collect()

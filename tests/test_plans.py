@@ -87,8 +87,8 @@ def test_keyed_merge_reads_only_touched_partitions(spark, sf001, scratch):
     target = f"{scratch}/hourly"
     weather.merge_hourly(weather.to_sink_rows(obs), target, f"{scratch}/staging")
     day = obs.filter(F.to_date("time") == F.lit(dt.date(2024, 7, 1)))
-    touched = weather._keyed_rows(weather.to_sink_rows(day)).select("station", weather.MONTH_PARTITION).distinct()
-    existing = spark.read.parquet(target).join(touched, ["station", weather.MONTH_PARTITION], "left_semi")
+    touched = weather._keyed_rows(weather.to_sink_rows(day)).select(*weather.PARTITIONS).distinct()
+    existing = spark.read.parquet(target).join(touched, weather.PARTITIONS, "left_semi")
     plan = physical_plan(existing)
     assert "dynamicpruningexpression(obs_month" in plan
 

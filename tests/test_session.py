@@ -1,3 +1,6 @@
+import pytest
+
+from tablecraft import session
 from tablecraft.session import RECOMMENDED_CONF, checkpoint_dir, cluster_conf, new_run_path, output_root
 
 
@@ -24,3 +27,20 @@ def test_recommended_settings_keep_ansi_and_adaptive_execution_on():
     assert RECOMMENDED_CONF["spark.sql.ansi.enabled"] == "true"
     assert RECOMMENDED_CONF["spark.sql.adaptive.enabled"] == "true"
     assert RECOMMENDED_CONF["spark.ui.enabled"] == "false"
+
+
+@pytest.mark.parametrize(
+    "master, folder, unshared",
+    [
+        ("local[8]", "file:/work/spark-warehouse", False), ("spark://a:7077", "file:/work/spark-warehouse", True),
+        ("yarn", "/work/spark-warehouse", True), ("yarn", "hdfs://a/warehouse", False),
+    ],
+)
+def test_only_clusters_need_a_shared_output_folder(master, folder, unshared):
+    assert session._is_unshared(master, folder) is unshared
+
+
+def test_unshared_output_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(session, "_is_unshared", lambda master, folder: True)
+    with pytest.raises(ValueError, match="share"):
+        output_root(spark)
