@@ -21,9 +21,8 @@ from tablecraft.llm.staging import stage
 from tablecraft.sources.tables import read_table
 
 SAMPLE = 8_192  # vectors that pivots are picked from
-COVER = 0.5  # pivots are added until every sampled vector has one within this distance ...
-MOST_PIVOTS = 512  # ... or a label has so many
-ROWS_PER_BLOCK = 3_000  # a larger cell is compared in several tasks
+VECTORS_PER_CELL = 4_000
+ROWS_PER_BLOCK = 6_000  # a larger cell is compared in several tasks
 MARGIN = 1e-6  # more than rounding can add to a distance
 
 Group = tuple[int, int]  # label and number of dimensions
@@ -51,19 +50,17 @@ def distinct_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def pick_pivots(distinct: DataFrame) -> dict[Group, np.ndarray]:
-    """Pivots of each group, picked from a sample so that each is far from the ones before."""
+    """Pivots of each group, vectors of the data in proportion to the group's size.
+
+    Vectors that are far from all pivots are copied to most cells, so there are no more cells
+    than the size of a cell asks for.
+    """
+    sizes = distinct.groupBy("label", F.size("vector").alias("dims")).count().collect()
     sample: dict[Group, list] = {}
     for row in distinct.orderBy("node").limit(SAMPLE).select("label", "vector").collect():
         sample.setdefault((row["label"], len(row["vector"])), []).append(row["vector"])
-    pivots = {}
-    for group, found in sample.items():
-        rows = _unit(pd.Series(found))
-        picked, nearest = [0], _distances(rows, rows[:1])[:, 0]
-        while nearest.max() > COVER and len(picked) < MOST_PIVOTS:
-            picked.append(int(nearest.argmax()))
-            nearest = np.minimum(nearest, _distances(rows, rows[picked[-1:]])[:, 0])
-        pivots[group] = rows[picked]
-    return pivots
+    wanted = {(r["label"], r["dims"]): -(-r["count"] // VECTORS_PER_CELL) for r in sizes}
+    return {group: _unit(pd.Series(found[: wanted[group]])) for group, found in sample.items()}
 
 
 def _by_group(batch: pd.DataFrame) -> Iterator[tuple[Group, pd.DataFrame]]:

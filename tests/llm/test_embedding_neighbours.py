@@ -46,10 +46,10 @@ def made_up_rows():
     return rows + [(2000, rows[0][1], None), (None, rows[0][1], rows[0][2]), rows[3], rows[3], (3, rows[40][1], 0)]
 
 
-@pytest.mark.parametrize("block, pivots", [(3_000, 512), (20, 512), (3_000, 2)])
-def test_links_match_brute_force(spark, made_up_rows, monkeypatch, block, pivots):
+@pytest.mark.parametrize("block, cell", [(6_000, 4_000), (20, 4_000), (6_000, 10)])
+def test_links_match_brute_force(spark, made_up_rows, monkeypatch, block, cell):
     monkeypatch.setattr(en, "ROWS_PER_BLOCK", block)
-    monkeypatch.setattr(en, "MOST_PIVOTS", pivots)
+    monkeypatch.setattr(en, "VECTORS_PER_CELL", cell)
     assert result_of(spark, made_up_rows) == brute_force(made_up_rows)
 
 
