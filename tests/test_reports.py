@@ -181,3 +181,16 @@ def test_published_view_falls_back_to_a_session_view(spark, sf001, monkeypatch):
     rows = epidemic.vaccination_view_publish(spark, sf001)
     expected = epidemic.rolling_vaccinations_of(read_table(spark, sf001, "outbreak_daily"), read_table(spark, sf001, "vaccination_daily"))
     assert rows.exceptAll(expected).count() == 0 and expected.exceptAll(rows).count() == 0
+
+
+def test_exported_values_with_line_breaks_and_quotes_stay_whole(spark, scratch):
+    # Made-up reasons for the test.
+    reasons = ['two\nlines', 'a "quoted" word', 'back\\slash', 'end\\', ' padded, ', 'a\r\nb']
+    rows = [refund_row(i, 2, reason=reason) for i, reason in enumerate(reasons)]
+    df = spark.createDataFrame(rows, REFUND_SCHEMA)
+    counts = {r.dataset: r.row_count for r in refunds.export_report(df, scratch, dt.date(2024, 2, 20)).collect()}
+    assert counts["Backup"] == len(rows) + 1
+    backup = read_csv_dataset(spark, f"{scratch}/2024.02.20 refunds/Backup")
+    column = refunds.EXPORT_LABELS["incomplete_reason"]
+    found = {r[column] for r in backup.collect()}
+    assert {r.replace("\r\n", "\n") for r in reasons} <= {(f or "").replace("\r\n", "\n") for f in found}
