@@ -5,6 +5,12 @@
     python -m tablecraft run recording_sync_plan --tables /data/tables --output /plans/feb --as-of 2024-02-20
 
 The job's result is written as Parquet to ``--output`` (which must not exist yet).
+
+    python -m tablecraft sync --tables /data/tables --source /calls/flat --source /calls/month \\
+        --archive /archive --status /runs
+
+copies recordings of low-rated calls into the month's archive folder and files loose ones by
+date; with ``--month`` it repeats that until the whole month is complete.
 """
 
 from __future__ import annotations
@@ -16,6 +22,8 @@ import sys
 
 from tablecraft.plans import epidemic, property_sales, recordings, refunds, weather
 from tablecraft.session import build_session
+from tablecraft.sources.file_ops import file_manifest
+from tablecraft.sources.tables import read_table
 
 # Jobs of (spark, folder) by name, per workload module.
 JOB_MODULES = {
@@ -41,7 +49,7 @@ JOB_MODULES = {
         "recording_resume_date", "low_rated_calls_in_window", "recording_call_matches", "unmatched_recordings",
         "recording_listing_by_priority", "unarchived_recordings", "recording_file_dates", "recording_filing_plan",
         "recording_sync_plan", "archive_day_folder_summary", "call_rating_by_queue", "call_rating_by_agent",
-        "low_rated_calls_without_recording", "recording_sync_audit",
+        "low_rated_calls_without_recording", "recording_sync_audit", "agent_recording_coverage",
     ],
     weather: [
         "weather_load", "weather_upsert_hourly", "weather_station_gaps", "weather_daily_summary",
@@ -51,6 +59,26 @@ JOB_MODULES = {
 JOBS = {name: getattr(module, name) for module, names in JOB_MODULES.items() for name in names}
 
 
+def run_sync(args: argparse.Namespace, as_of: dt.date) -> int:
+    """Sync one day or the whole month; 1 if a recording could not be copied."""
+    spark = build_session(app="tablecraft sync", master=args.master)
+    inputs = (
+        read_table(spark, args.tables, recordings.CALLS),
+        file_manifest(spark, args.source),
+        dict(enumerate(args.source, start=1)),
+        args.archive,
+        args.status,
+        as_of,
+    )
+    if args.month:
+        last = recordings.backfill_month(*inputs).orderBy("run_no").collect()[-1]
+        print(f"month complete after {last['run_no']} runs, {last['n_failed']} recordings failed")
+        return int(last["n_failed"] > 0)
+    counts = recordings.sync_counts(recordings.sync_day(*inputs))
+    print(", ".join(f"{name}: {n}" for name, n in counts.items()))
+    return int(counts["failed"] > 0)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tablecraft")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -63,6 +91,14 @@ def main(argv: list[str] | None = None) -> int:
         "--as-of", type=dt.date.fromisoformat, help="report date for jobs that take one (default: today, UTC)"
     )
     run.add_argument("--master", help="Spark master, e.g. local[8]; omit on a cluster")
+    sync = sub.add_parser("sync", help="copy and file recordings of low-rated calls")
+    sync.add_argument("--tables", required=True, help="folder that holds call_records.parquet")
+    sync.add_argument("--source", required=True, action="append", help="folder of recordings; the first has priority")
+    sync.add_argument("--archive", required=True, help="root of the archive's month folders")
+    sync.add_argument("--status", required=True, help="folder for the plans and outcomes of runs")
+    sync.add_argument("--month", action="store_true", help="repeat until the whole month is complete")
+    sync.add_argument("--as-of", type=dt.date.fromisoformat, help="date of the run (default: today, UTC)")
+    sync.add_argument("--master", help="Spark master, e.g. local[8]; omit on a cluster")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -71,8 +107,10 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:36s} {doc}")
         return 0
 
-    job = JOBS[args.job]
     as_of = args.as_of or dt.datetime.now(dt.timezone.utc).date()
+    if args.command == "sync":
+        return run_sync(args, as_of)
+    job = JOBS[args.job]
     kwargs = {"as_of": as_of} if "as_of" in inspect.signature(job).parameters else {}
     spark = build_session(app=f"tablecraft {args.job}", master=args.master)
     result = job(spark, args.tables, **kwargs)

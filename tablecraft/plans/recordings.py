@@ -18,6 +18,7 @@ prefixes (see :mod:`tablecraft.operators.matching`), never a names-by-ids loop.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,16 @@ from tablecraft.operators.matching import (
     union_by_priority,
 )
 from tablecraft.functions.dates import ENGLISH_MONTHS
-from tablecraft.sources.file_ops import COPIED, MOVED, apply_once, copy_files, folder_listing, move_files
+from tablecraft.sources.file_ops import (
+    COPIED,
+    FAILED,
+    MOVED,
+    apply_once,
+    copy_files,
+    folder_listing,
+    move_files,
+    real_names,
+)
 from tablecraft.sources.tables import read_table
 
 CALLS = "call_records"
@@ -205,16 +215,20 @@ def recording_filing_plan(spark: SparkSession, folder: str, as_of: _dt.date = DE
     return filing_plan(read_table(spark, folder, ARCHIVE), as_of)
 
 
-def sync_plan(calls: DataFrame, listing: DataFrame, archive: DataFrame, as_of: _dt.date) -> DataFrame:
+def sync_plan(
+    calls: DataFrame, listing: DataFrame, archive: DataFrame, as_of: _dt.date, since: _dt.date | None = None
+) -> DataFrame:
     """Recordings of low-rated calls in the resume window still to copy into the archive.
 
+    ``since`` replaces the date from which calls count.
+
     One row per qualifying name with its lowest source rank, minus names anywhere under
     the month folder, with the destination ``<month>/<MM_dd_yyyy>/<name>`` (or
     ``<month>/<name>`` when the name holds no valid date). No qualifying calls: no rows.
     """
     bounds = _window_bounds(archive, as_of)
     label = bounds["month_folder"]
-    ids = low_rated_calls(calls, bounds["resume_date"], bounds["month_end"]).select("call_id")
+    ids = low_rated_calls(calls, since or bounds["resume_date"], bounds["month_end"]).select("call_id")
     # A name starting with several low-rated call ids appears once per id; the lowest
     # rank per name collapses those repeats in the same grouping.
     qualifying = prefix_hits(listing.select("file_name", "source_rank"), ids, "call_id", suffix=RECORDING_SUFFIX)
@@ -331,6 +345,64 @@ def recording_sync_audit(spark: SparkSession, folder: str, as_of: _dt.date = DEF
     )
 
 
+def agent_coverage(calls: DataFrame, listing: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per agent and month: low-rated calls, and how many of their recordings are archived.
+
+    A call's recordings are all names, listed or archived, that end in .wav and begin with its
+    id. Names that several of an agent's calls share count once.
+    """
+    low = calls.where(F.col("rating") < LOW_RATING).select("call_id", "agent_id", F.trunc("call_date", "month").alias("month"))
+    names = listing.select("file_name", F.lit(0).alias("archived")).unionByName(archive.select("file_name", F.lit(1).alias("archived")))
+    names = names.groupBy("file_name").agg(F.max("archived").alias("source_rank"))
+    found = prefix_matches(names, low.select("call_id").distinct(), "call_id", suffix=RECORDING_SUFFIX)
+    found = found.select("call_id", "file_name", F.col("source_rank").alias("archived"))
+    matched = low.join(found, "call_id")
+    keys = ["agent_id", "month"]
+    per_call = found.groupBy("call_id").agg(F.max("archived").alias("archived"))
+    by_call = low.join(per_call, "call_id", "left").groupBy(*keys).agg(
+        F.count("*").alias("low_rated_calls"),
+        F.count("archived").alias("recorded_calls"),
+        F.count_if(F.col("archived") == 1).alias("archived_calls"),
+    )
+    by_name = matched.select(*keys, "file_name", "archived").distinct().groupBy(*keys).agg(
+        F.count("*").alias("recordings"), F.sum("archived").alias("archived_recordings")
+    )
+    pairs = by_name.select(F.col("agent_id").alias("a"), F.col("month").alias("m"), "recordings", "archived_recordings")
+    same = by_call["agent_id"].eqNullSafe(pairs["a"]) & by_call["month"].eqNullSafe(pairs["m"])
+    return by_call.join(pairs, same, "left").select(
+        *by_call.columns,
+        F.coalesce("recordings", F.lit(0)).alias("recordings"),
+        F.coalesce("archived_recordings", F.lit(0)).alias("archived_recordings"),
+    )
+
+
+def agent_recording_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Low-rated calls per agent and month, and how many of their recordings reached the archive."""
+    return agent_coverage(
+        read_table(spark, folder, CALLS), read_table(spark, folder, LISTING), read_table(spark, folder, ARCHIVE)
+    )
+
+
+AGENT_RECORDING_COVERAGE_SQL = """
+WITH low AS (SELECT call_id, agent_id, CAST(date_trunc('month', call_date) AS DATE) AS month
+             FROM call_records WHERE rating < 5),
+n AS (SELECT file_name, max(archived) AS archived FROM (
+        SELECT file_name, 0 AS archived FROM recording_listing UNION ALL SELECT file_name, 1 FROM archive_listing)
+      WHERE suffix(file_name, '.wav') GROUP BY file_name),
+m AS (SELECT DISTINCT c.call_id, n.file_name, n.archived
+      FROM (SELECT DISTINCT call_id FROM low) c JOIN n ON starts_with(n.file_name, CAST(c.call_id AS VARCHAR))),
+c AS (SELECT call_id, max(archived) AS archived FROM m GROUP BY call_id),
+a AS (SELECT agent_id, month, count(*) AS low_rated_calls, count(c.archived) AS recorded_calls,
+             count(*) FILTER (WHERE c.archived = 1) AS archived_calls
+      FROM low LEFT JOIN c ON low.call_id = c.call_id GROUP BY agent_id, month),
+b AS (SELECT agent_id, month, count(*) AS recordings, CAST(sum(archived) AS BIGINT) AS archived_recordings
+      FROM (SELECT DISTINCT agent_id, month, file_name, archived FROM low JOIN m ON low.call_id = m.call_id)
+      GROUP BY agent_id, month)
+SELECT a.*, coalesce(b.recordings, 0) AS recordings, coalesce(b.archived_recordings, 0) AS archived_recordings
+FROM a LEFT JOIN b ON a.agent_id IS NOT DISTINCT FROM b.agent_id AND a.month IS NOT DISTINCT FROM b.month
+"""
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB). Name dates: the first match of the pattern, read as month, day
 # and year, kept only when it is a real calendar date with a year from 1.
@@ -481,22 +553,25 @@ FROM archive_listing GROUP BY month_folder, folder
 # Applying the plans to real folders
 
 
-def archive_listing_of(spark: SparkSession, archive_root: str, as_of: _dt.date) -> DataFrame:
+def archive_listing_of(
+    spark: SparkSession, archive_root: str, as_of: _dt.date, names: DataFrame | None = None
+) -> DataFrame:
     """What the archive's month folder holds now, in the shape of ``archive_listing``.
 
     Files directly in the month folder have a NULL folder; files one level down carry
     their day folder's name, and an empty day folder gives a row with a NULL file name.
-    Read from the file system, so it reflects earlier runs.
+    Read from the file system, so it reflects earlier runs. ``names`` is given if files are
+    kept under digests of their names (see :mod:`tablecraft.sources.file_ops`).
     """
     label = archive_label(as_of)
     month_root = f"{archive_root.rstrip('/')}/{label}"
-    return folder_listing(spark, [month_root]).select(
+    listed = folder_listing(spark, [month_root]).select(
         F.lit(label).alias("month_folder"), "folder", "file_name", "size_bytes"
     )
+    return listed if names is None else real_names(listed, names)
 
 
-def _status_counts(statuses: DataFrame) -> dict[str, int]:
-    return {r["status"]: int(r["n"]) for r in statuses.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+SYNC_STATUSES = "step string, folder string, file_name string, status string"
 
 
 def sync_day(
@@ -506,23 +581,55 @@ def sync_day(
     archive_root: str,
     status_root: str,
     as_of: _dt.date,
-) -> dict[str, int]:
-    """One daily run: plan, copy and file for ``as_of``; returns counts of what happened.
+    since: _dt.date | None = None,
+    names: DataFrame | None = None,
+) -> DataFrame:
+    """One daily run: copy what is planned for ``as_of``, then file loose files by date.
 
-    No qualifying recordings ends the run before copying or filing. Status tables are
-    written once per run under ``status_root``.
+    Only a window without any low-rated call ends the run early. The plan is written before
+    it is applied, to a folder of this run under ``status_root``, and so are the outcomes,
+    which are returned: step ('copy' or 'file'), folder (NULL for the month folder itself),
+    file_name and status. A copy that fails leaves no trace in the archive, so a later run
+    plans it again.
     """
     spark = calls.sparkSession
-    archive = archive_listing_of(spark, archive_root, as_of)
-    plan = sync_plan(calls, listing, archive, as_of).select("file_name", "source_rank", "dest_path")
-    if plan.isEmpty():
-        return {"planned": 0, "copied": 0, "moved": 0}
-    run = f"{status_root.rstrip('/')}/{as_of.isoformat()}"
-    copied = _status_counts(apply_once(copy_files(plan, source_roots, archive_root), f"{run}/copy"))
-    filing = filing_plan(archive_listing_of(spark, archive_root, as_of), as_of)
+    run = f"{status_root.rstrip('/')}/{as_of.isoformat()}-{uuid.uuid4().hex}"
+    archive = archive_listing_of(spark, archive_root, as_of, names)
+    bounds = _window_bounds(archive, as_of)
+    if low_rated_calls(calls, since or bounds["resume_date"], bounds["month_end"]).isEmpty():
+        return spark.createDataFrame([], SYNC_STATUSES)
+    hashed = names is not None
+    sync_plan(calls, listing, archive, as_of, since).write.parquet(f"{run}/plan")
+    copied = apply_once(copy_files(spark.read.parquet(f"{run}/plan"), source_roots, archive_root, hashed), f"{run}/copy")
+    filing_plan(archive_listing_of(spark, archive_root, as_of, names), as_of).write.parquet(f"{run}/filing_plan")
     month_root = f"{archive_root.rstrip('/')}/{archive_label(as_of)}"
-    moved = _status_counts(apply_once(move_files(filing, month_root), f"{run}/filing"))
-    return {"planned": sum(copied.values()), "copied": copied.get(COPIED, 0), "moved": moved.get(MOVED, 0)}
+    moved = apply_once(move_files(spark.read.parquet(f"{run}/filing_plan"), month_root, hashed), f"{run}/filing")
+    return copied.select(F.lit("copy").alias("step"), day_folder("file_date").alias("folder"), "file_name", "status").unionByName(
+        moved.select(F.lit("file").alias("step"), F.col("dest_folder").alias("folder"), "file_name", "status")
+    )
+
+
+def sync_counts(statuses: DataFrame) -> dict[str, int]:
+    """Recordings planned, copied, failed and moved in one run."""
+    found = {(r["step"], r["status"]): r["count"] for r in statuses.groupBy("step", "status").count().collect()}
+    return {
+        "planned": sum(n for (step, _), n in found.items() if step == "copy"),
+        "copied": found.get(("copy", COPIED), 0),
+        "failed": found.get(("copy", FAILED), 0),
+        "moved": found.get(("file", MOVED), 0),
+    }
+
+
+def month_folder_after(archive: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Each file of the month folder after a run: folder, file_name and how it came there.
+
+    ``archive`` lists the folder as it is now; action is 'copied', 'moved' or 'kept'.
+    """
+    done = statuses.where(F.col("status").isin(COPIED, MOVED))
+    done = done.select(F.col("folder").alias("to"), F.col("file_name").alias("name"), F.col("status").alias("action"))
+    files = archive.where("file_name IS NOT NULL").select("folder", "file_name").distinct()
+    same = files["folder"].eqNullSafe(done["to"]) & (files["file_name"] == done["name"])
+    return files.join(done, same, "left").select("folder", "file_name", F.coalesce("action", F.lit("kept")).alias("action"))
 
 
 def backfill_month(
@@ -532,27 +639,20 @@ def backfill_month(
     archive_root: str,
     status_root: str,
     month: _dt.date,
+    names: DataFrame | None = None,
 ) -> DataFrame:
-    """Run the daily sync through ``month`` until the archive is complete, then once more.
+    """Sync all of ``month`` again and again until a run changes nothing.
 
-    Days are run in order. Once a run changes nothing and the resume date lies past the
-    month end, no later day can select a call, so the month is complete; one further run
-    on the month's last day confirms that nothing changes. Returns one row per run:
-    run_no, as_of and the planned, copied and moved counts. The loop is over at most 32
-    dates; each run is a distributed job over the whole listing.
+    Calls count from the first of the month, whatever day folders the archive has, so
+    recordings that earlier runs missed are copied as well. Returns one row per run: run_no,
+    as_of and the numbers of recordings planned, copied, failed and moved; failures in the
+    last run are recordings whose source could not be read.
     """
-    spark = calls.sparkSession
     first = month.replace(day=1)
     last = (first.replace(day=28) + _dt.timedelta(days=4)).replace(day=1) - _dt.timedelta(days=1)
     runs = []
-    day = first
-    while day <= last:
-        counts = sync_day(calls, listing, source_roots, archive_root, status_root, day)
-        runs.append((len(runs) + 1, day, counts["planned"], counts["copied"], counts["moved"]))
-        settled = counts == {"planned": 0, "copied": 0, "moved": 0}
-        if settled and _window_bounds(archive_listing_of(spark, archive_root, day), day)["resume_date"] > last:
-            break
-        day += _dt.timedelta(days=1)
-    counts = sync_day(calls, listing, source_roots, archive_root, f"{status_root.rstrip('/')}/confirm", last)
-    runs.append((len(runs) + 1, last, counts["planned"], counts["copied"], counts["moved"]))
-    return spark.createDataFrame(runs, "run_no int, as_of date, n_planned int, n_copied int, n_moved int")
+    while not runs or runs[-1][3] or runs[-1][5]:
+        statuses = sync_day(calls, listing, source_roots, archive_root, status_root, last, since=first, names=names)
+        runs.append((len(runs) + 1, last, *sync_counts(statuses).values()))
+    schema = "run_no int, as_of date, n_planned int, n_copied int, n_failed int, n_moved int"
+    return calls.sparkSession.createDataFrame(runs, schema)
