@@ -78,21 +78,34 @@ class ItemIndex:
             places, weights = [i for i, _ in found], [w for _, w in found]
             blocks = [max(weights[i : i + BLOCK]) for i in range(0, len(weights), BLOCK)]
             self.postings[term] = places, weights, blocks, max(blocks)
-        self.telling: set[str] = set()
+        self.telling: dict[str, list[tuple[int, float]]] = {}
+        self.telling_terms: frozenset[str] = frozenset()
 
     def choose_telling_terms(self, frequency: dict[str, int]) -> None:
-        """Pick terms, rare in the documents, of which each item above the threshold has one.
+        """Pick each item's terms that are rarest in the documents, for a quick test of passages.
 
-        An item without any of its picked terms would lose more than the threshold allows, so
-        passages without picked terms need no search.
+        A passage that scores an item at the threshold lacks only so much weight; what it then
+        must have of the item's picked terms counts as 1.
         """
-        for weights in self.weights:
-            left = 1.0
+        for place, weights in enumerate(self.weights):
+            picked, left = [], 1.0
             for term in sorted(weights, key=lambda t: (frequency.get(t, 0), t)):
-                if left < THRESHOLD - 1e-9:
+                if left <= THRESHOLD / 2:
                     break
-                self.telling.add(term)
+                picked.append(term)
                 left -= weights[term]
+            needed = THRESHOLD - left - 1e-9
+            for term in picked:
+                self.telling.setdefault(term, []).append((place, weights[term] / needed))
+        self.telling_terms = frozenset(self.telling)
+
+    def may_hold_an_item(self, terms: set[str]) -> bool:
+        """Whether ``terms`` have enough picked terms of any one item."""
+        found: defaultdict[int, float] = defaultdict(float)
+        for term in terms & self.telling_terms:
+            for place, weight in self.telling[term]:
+                found[place] += weight
+        return any(weight >= 1 for weight in found.values())
 
     def search(self, terms: set[str]) -> list[tuple[int, float]]:
         """Places and scores of all items that ``terms`` score at the threshold or above."""
@@ -141,17 +154,16 @@ class ItemIndex:
     def leaks(self, text: str) -> list[dict]:
         """Items that ``text`` holds, each with its best passage's score and overlap."""
         words = WORD.findall(text.lower())
-        if self.telling.isdisjoint(words):
-            return []
         size = max(PASSAGE, 2 * self.longest)
         best: dict[int, tuple[float, float]] = {}
         # Passages overlap by the longest item, so each item lies whole in one of them.
         for start in range(0, max(1, len(words) - self.longest), size - self.longest):
             passage = words[start : start + size]
-            if self.telling.isdisjoint(passage):
+            terms = set(passage)
+            if not self.may_hold_an_item(terms):
                 continue
             shingles = None
-            for place, score in self.search(set(passage)):
+            for place, score in self.search(terms):
                 shingles = shingles or _shingles(passage)
                 whole, *parts = self.shingles[place]
                 overlap = len(whole & shingles) / len(whole)

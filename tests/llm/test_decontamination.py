@@ -17,6 +17,7 @@ def made_up_items():
 def test_search_finds_all_items_above_the_threshold(made_up_items):
     items, word = made_up_items
     index = dc.ItemIndex(items)
+    index.choose_telling_terms({"the": 9, "of": 8, "in": 7})
     rng = random.Random(3)
     for _ in range(200):
         words = [word() for _ in range(80)]
@@ -30,6 +31,7 @@ def test_search_finds_all_items_above_the_threshold(made_up_items):
             if score >= dc.THRESHOLD:
                 expected[i] = score
         assert dict(index.search(terms)) == pytest.approx(expected)
+        assert index.may_hold_an_item(terms) or not expected
 
 
 def test_leaks_in_long_and_odd_texts(spark, made_up_items):
