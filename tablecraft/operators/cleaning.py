@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from tablecraft.functions.numbers import nan_to_null as nan_to_null_col
 from tablecraft.operators.ranking import row_number_within
 from tablecraft.operators.relational import join_null_safe
+from tablecraft.session import checkpoint_dir
 
 
 def nan_to_null(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -102,11 +103,13 @@ def number_duplicates(df: DataFrame, keys: Sequence[str], id_col: str) -> DataFr
     the keys and the id, are numbered, with a range-partitioned numbering that splits a
     large group across tasks.
     """
+    checkpoint_dir(df.sparkSession)
+    narrow = df.select(*keys, id_col).checkpoint(eager=True)  # read twice, so computed once
     sizes = (
-        df.groupBy(*keys)
+        narrow.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("__n"), F.min(id_col).alias(f"kept_{id_col}"))
         .filter(F.col("__n") > 1)
         .drop("__n")
     )
-    repeated = join_null_safe(df.select(*keys, id_col), sizes, keys, "inner")
+    repeated = join_null_safe(narrow, sizes, keys, "inner")
     return row_number_within(repeated, keys, id_col, "row_num")

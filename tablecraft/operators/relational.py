@@ -32,15 +32,6 @@ def filter_like(df: DataFrame, col: str, pattern: str) -> DataFrame:
     return df.filter(F.col(col).ilike(pattern))
 
 
-def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
-    """Rows meeting a comparison, e.g. advice equal to 3, or a rating below 5 in a date range."""
-    return df.filter(predicate)
-
-
-def named_subquery(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Name an intermediate result's columns so an outer step can refer to them."""
-    return df.toDF(*columns)
-
 
 def insert_constant(df: DataFrame, name: str, value: object, dtype: DataType | str, after: str) -> DataFrame:
     """Insert a typed constant (or typed NULL) column right after column ``after``."""
@@ -54,10 +45,6 @@ def insert_constant(df: DataFrame, name: str, value: object, dtype: DataType | s
     return df.select(*cols)
 
 
-def set_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add or overwrite columns."""
-    return df.withColumns(dict(exprs))
-
 
 def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     """Remove columns; an unknown name is an error (Spark's own ``drop`` ignores it)."""
@@ -76,24 +63,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
-def grouped_max(df: DataFrame, keys: Sequence[str], exprs: Mapping[str, Column]) -> DataFrame:
-    """Largest value of each expression per group, NULLs ignored (partial aggregation per task)."""
-    return df.groupBy(*keys).agg(*[F.max(e).alias(name) for name, e in exprs.items()])
-
-
-def ratio_of_sums(
-    df: DataFrame,
-    num: Column,
-    den: Column,
-    keys: Sequence[str] = (),
-    names: tuple[str, str, str] = ("numerator", "denominator", "percentage"),
-) -> DataFrame:
-    """Two sums and the first as a percentage of the second; not a mean of row ratios."""
-    num_name, den_name, pct_name = names
-    sums = df.groupBy(*keys).agg(num.alias(num_name), den.alias(den_name)) if keys else df.agg(
-        num.alias(num_name), den.alias(den_name)
-    )
-    return sums.withColumn(pct_name, percent(num_name, den_name))
 
 
 def value_counts(df: DataFrame, col: str, count_name: str = "n") -> DataFrame:
@@ -125,20 +94,25 @@ def running_sum(
     name: str,
     dtype: str | None = None,
     null_safe: bool = True,
+    steps: DataFrame | None = None,
 ) -> DataFrame:
     """Cumulative sum per ``partition`` in ``order``; rows tied on the order share the total.
 
     Rows are first summed per (partition, order) value with map-side partial aggregation,
     the window then runs over those steps only, and the totals are joined back. A key
     holding a large share of the rows therefore never has to be sorted in one task: its
-    window sees one row per distinct order value, and the join back is split by adaptive
-    skew handling. The result is NULL until the first non-NULL value.
+    window sees one row per distinct order value. The result is NULL until the first
+    non-NULL value.
+
+    ``steps`` gives these sums (the keys and ``__step``) if they are cheaper to come by than
+    from ``df``, which is then evaluated once.
 
     With ``null_safe`` NULL keys group together; pass ``False`` when the keys are never
     NULL, so the join back is a plain equi-join that can reuse an existing partitioning.
     """
     keys = [*partition, *order]
-    steps = df.groupBy(*keys).agg(F.sum(value).alias("__step"))
+    if steps is None:
+        steps = df.groupBy(*keys).agg(F.sum(value).alias("__step"))
     window = Window.partitionBy(*partition).orderBy(*order)
     total = F.sum("__step").over(window)
     cumulative = steps.select(*keys, (total.cast(dtype) if dtype else total).alias(name))
@@ -156,8 +130,3 @@ def sort_ascending(df: DataFrame, keys: Sequence[str | int]) -> DataFrame:
 def sort_descending(df: DataFrame, metric: str) -> DataFrame:
     """Sort by a metric, largest first, NULLs last; ties are left in any order."""
     return df.orderBy(F.desc_nulls_last(metric))
-
-
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner equi-join: NULL keys never match and repeated keys multiply rows."""
-    return left.join(right, list(keys), "inner")

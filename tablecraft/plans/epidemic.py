@@ -13,6 +13,8 @@ beside each report that it states exactly.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from tablecraft.functions.numbers import is_valid_count_text
 from tablecraft.operators.relational import (
     filter_like,
     filter_null,
+    join_null_safe,
     running_sum,
     sort_ascending,
     sort_descending,
@@ -368,12 +371,24 @@ def paired_days(cases: DataFrame, vaccinations: DataFrame, continent_only: bool
     )
 
 
+def paired_steps(cases: DataFrame, vaccinations: DataFrame, dtype: str) -> DataFrame:
+    """What each location and day adds to the running total over paired rows.
+
+    Every vaccination row of a day pairs with every case row of it, so the sum of the one
+    times the number of the other gives the step without pairing any rows.
+    """
+    keys = ["location", "date"]
+    rows = cases.groupBy(*keys).agg(F.count("*").alias("__n"))
+    given = vaccinations.groupBy(*keys).agg(F.sum(whole_number("new_vaccinations").cast(dtype)).alias("__sum"))
+    return rows.join(given, keys).select(*keys, (F.col("__sum") * F.col("__n")).alias("__step"))
+
+
 def rolling_vaccinations_of(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Paired rows with the running total of new vaccinations per location by date.
 
     Rows sharing a date share the total; it is a 64-bit integer and NULL until a value has
-    been seen. Location and date are never NULL in the panels, so the running total is
-    joined back with a plain equi-join that reuses the pairing join's partitioning.
+    been seen. The totals come from one row per location and day, a small table that Spark
+    broadcasts to the paired rows once it has measured it.
     """
     paired = paired_days(cases, vaccinations, continent_only=True)
     return running_sum(
@@ -384,6 +399,7 @@ def rolling_vaccinations_of(cases: DataFrame, vaccinations: DataFrame) -> DataFr
         "rolling_people_vaccinated",
         dtype="bigint",
         null_safe=False,
+        steps=paired_steps(filter_null(cases, "continent", is_null=False), vaccinations, "bigint"),
     )
 
 
@@ -449,6 +465,7 @@ def staged_coverage_of(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
         "rolling_people_vaccinated",
         dtype="decimal(18,0)",
         null_safe=False,
+        steps=paired_steps(cases, vaccinations, "decimal(18,0)"),
     )
 
 
@@ -482,36 +499,48 @@ FROM r
 SOURCE_DATABASE = "tablecraft_sources"
 
 
-def register_catalog_tables(spark: SparkSession, folder: str, names: list[str], database: str = SOURCE_DATABASE) -> None:
-    """Point external catalog tables ``database.<name>`` at the folder's Parquet datasets.
+def register_catalog_tables(
+    spark: SparkSession, folder: str, names: list[str], database: str = SOURCE_DATABASE
+) -> dict[str, str]:
+    """External catalog tables over the folder's Parquet datasets, by dataset name.
 
-    An existing table is re-pointed rather than dropped, so no data is ever removed.
+    A table's name holds a digest of its location, so each folder has tables of its own and
+    publishing from another one leaves views over earlier tables as they are.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    tables = {}
     for name in names:
         location = table_path(folder, name)
-        if spark.catalog.tableExists(f"{database}.{name}"):
-            spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{location}'")
-            spark.sql(f"REFRESH TABLE {database}.{name}")
-        else:
-            spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION '{location}'")
-
-
-# Body of the published view: the running-vaccination rows over the catalog tables.
-PUBLISHED_VIEW_BODY = f"""
-SELECT continent, location, date, population, new_vaccinations,
-       CAST(sum(CASE WHEN new_vaccinations IS NULL THEN NULL
-                     WHEN trim(new_vaccinations) = '' THEN 0
-                     WHEN trim(new_vaccinations) RLIKE '^-?[0-9]+$'
-                       THEN coalesce(try_cast(trim(new_vaccinations) AS BIGINT),
-                                     CAST(raise_error(concat('count text does not fit bigint: ', new_vaccinations)) AS BIGINT))
-                     ELSE CAST(raise_error(concat('count text is not a whole number: ', new_vaccinations)) AS BIGINT)
-                END) OVER (PARTITION BY location ORDER BY date) AS BIGINT) AS rolling_people_vaccinated
-FROM (
-  SELECT c.continent, c.location, c.date, c.population, v.new_vaccinations
-  FROM {SOURCE_DATABASE}.{CASES} c JOIN {SOURCE_DATABASE}.{VACCINATIONS} v
-    ON c.location = v.location AND c.date = v.date
-  WHERE c.continent IS NOT NULL) paired
+        tables[name] = f"{database}.{name}_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+        if not spark.catalog.tableExists(tables[name]):
+            spark.sql(f"CREATE TABLE {tables[name]} USING parquet LOCATION '{location}'")
+        spark.sql(f"REFRESH TABLE {tables[name]}")
+    return tables
+
+
+def published_view_body(cases: str, vaccinations: str) -> str:
+    """The running-vaccination rows over two tables; totals run over days, not over rows."""
+    return f"""
+WITH steps AS (
+  SELECT c.location, c.date, c.n * v.given AS step
+  FROM (SELECT location, date, count(*) AS n FROM {cases} WHERE continent IS NOT NULL GROUP BY location, date) c
+  JOIN (SELECT location, date,
+               sum(CASE WHEN new_vaccinations IS NULL THEN NULL
+                        WHEN trim(new_vaccinations) = '' THEN 0
+                        WHEN trim(new_vaccinations) RLIKE '^-?[0-9]+\\\\z'
+                          THEN coalesce(try_cast(trim(new_vaccinations) AS BIGINT),
+                                        CAST(raise_error(concat('count text does not fit bigint: ', new_vaccinations)) AS BIGINT))
+                        ELSE CAST(raise_error(concat('count text is not a whole number: ', new_vaccinations)) AS BIGINT)
+                   END) AS given
+        FROM {vaccinations} GROUP BY location, date) v
+    ON c.location = v.location AND c.date = v.date),
+totals AS (
+  SELECT location, date, CAST(sum(step) OVER (PARTITION BY location ORDER BY date) AS BIGINT) AS total FROM steps)
+SELECT c.continent, c.location, c.date, c.population, v.new_vaccinations, t.total AS rolling_people_vaccinated
+FROM {cases} c
+JOIN {vaccinations} v ON c.location = v.location AND c.date = v.date
+JOIN totals t ON c.location = t.location AND c.date = t.date
+WHERE c.continent IS NOT NULL
 """
 
 
@@ -522,16 +551,17 @@ def vaccination_view_publish(spark: SparkSession, folder: str) -> DataFrame:
     to the tables show through; any earlier definition is dropped first.
     """
     try:
-        register_catalog_tables(spark, folder, [CASES, VACCINATIONS])
-        return replace_view(spark, PUBLISHED_VIEW, PUBLISHED_VIEW_BODY)
+        tables = register_catalog_tables(spark, folder, [CASES, VACCINATIONS])
     except AnalysisException:
         # A catalog that refuses tables located at single files gets the same view as a
         # session view over the files, still evaluated on each read.
-        for name in (CASES, VACCINATIONS):
-            read_table(spark, folder, name).createOrReplaceTempView(f"{SOURCE_DATABASE}_{name}")
-        body = PUBLISHED_VIEW_BODY.replace(f"{SOURCE_DATABASE}.", f"{SOURCE_DATABASE}_")
+        tables = {name: f"{SOURCE_DATABASE}_{name}" for name in (CASES, VACCINATIONS)}
+        for name, view in tables.items():
+            read_table(spark, folder, name).createOrReplaceTempView(view)
+        body = published_view_body(tables[CASES], tables[VACCINATIONS])
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {PUBLISHED_VIEW} AS {body}")
         return spark.table(PUBLISHED_VIEW)
+    return replace_view(spark, PUBLISHED_VIEW, published_view_body(tables[CASES], tables[VACCINATIONS]))
 
 
 VACCINATION_VIEW_PUBLISH_SQL = _ROLLING_SQL
@@ -652,12 +682,14 @@ FROM outbreak_daily GROUP BY location HAVING count(DISTINCT population) >= 2
 
 
 def repeated_days(cases: DataFrame) -> DataFrame:
-    """(location, date) pairs in more than one row, with the number of distinct versions."""
+    """(location, date) pairs in more than one row, with the number of distinct versions.
+
+    Days are counted by key first, so whole rows are only compared for the few that repeat.
+    """
+    days = cases.groupBy("location", "date").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
     whole_row = F.struct(*[F.col(c) for c in cases.columns])
-    out = cases.groupBy("location", "date").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct(whole_row).alias("n_versions")
-    )
-    return out.filter(F.col("n_rows") > 1)
+    versions = join_null_safe(cases, days, ["location", "date"], "inner").groupBy("location", "date")
+    return versions.agg(F.first("n_rows").alias("n_rows"), F.count_distinct(whole_row).alias("n_versions"))
 
 
 def panel_duplicate_days(spark: SparkSession, folder: str) -> DataFrame:

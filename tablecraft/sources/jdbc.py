@@ -44,24 +44,3 @@ def jdbc_query(
             .option("numPartitions", str(partitioning.num_partitions))
         )
     return reader.load()
-
-
-def jdbc_append(
-    df: DataFrame,
-    options: dict[str, str],
-    table: str,
-    schema: StructType,
-    column_types: str | None = None,
-    batch_size: int = 5_000,
-) -> None:
-    """Append rows in the target's types, creating the table with ``column_types`` if needed.
-
-    Each task commits its own batch, so this append is not atomic across partitions; load
-    a staging table first where that matters.
-    """
-    writer = conform(df, schema).write.format("jdbc").options(**options).option("dbtable", table).option(
-        "batchsize", str(batch_size)
-    )
-    if column_types:
-        writer = writer.option("createTableColumnTypes", column_types)
-    writer.mode("append").save()

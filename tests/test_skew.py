@@ -8,6 +8,7 @@ import datetime as dt
 import random
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tablecraft.plans import property_sales
 
@@ -138,3 +139,32 @@ def test_coverage_with_a_hot_location_matches_pandas(spark):
     have = sorted(((r.location, r.date, r.new_vaccinations, r.rolling_people_vaccinated) for r in got), key=as_text)
     assert have == want
     assert len(got) > 1000 and sum(1 for r in got if r.location == "HOT") > len(got) // 3
+
+
+def test_coverage_splits_a_hot_location_day(spark):
+    from tablecraft.plans import epidemic
+
+    day = dt.datetime(2021, 1, 1)
+    cases = spark.range(60_000).selectExpr(
+        "'Asia' AS continent", "if(id % 3 = 0, concat('L', id), 'HOT') AS location", "1000D AS population"
+    ).withColumn("date", F.lit(day).cast("timestamp_ntz"))
+    vaccinations = cases.select("location", "date").distinct().withColumn("new_vaccinations", F.lit("1"))
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        coverage = epidemic.coverage_of(cases.repartition(16), vaccinations.repartition(4))
+        assert coverage.count() == 60_000
+        rows = coverage.where("location = 'HOT'").agg(F.max("rolling_people_vaccinated")).first()
+        assert rows[0] == 40_000
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
