@@ -34,16 +34,16 @@ JOB_MODULES = {
         "rolling_vaccinations", "vaccination_coverage", "vaccination_coverage_staged",
         "vaccination_view_publish", "latest_vaccination_coverage", "count_text_validation",
         "population_conflicts", "panel_duplicate_days", "vaccination_panel_overview", "weekly_case_totals",
-        "weekly_vaccination_totals",
+        "weekly_vaccination_totals", "test_positivity_by_day", "fatality_by_vaccination_coverage",
     ],
     property_sales: [
         "clean_property_sales", "fill_property_addresses", "address_peer_candidates", "vacancy_flag_counts",
         "duplicate_sales_report", "sales_by_city_month", "approx_distinct_parcels_by_year",
-        "approx_sale_price_quantiles", "property_sales_by_parcel",
+        "approx_sale_price_quantiles", "property_sales_by_parcel", "property_resale_changes",
     ],
     refunds: [
         "refund_backup_report", "refund_cash_roster", "refund_non_cash_roster", "refund_totals_by_school",
-        "refund_report_export", "stored_query_run", "refund_roster_reconciliation",
+        "refund_report_export", "stored_query_run", "refund_roster_reconciliation", "refund_roster_exceptions",
     ],
     recordings: [
         "recording_resume_date", "low_rated_calls_in_window", "recording_call_matches", "unmatched_recordings",
@@ -53,7 +53,7 @@ JOB_MODULES = {
     ],
     weather: [
         "weather_load", "weather_upsert_hourly", "weather_station_gaps", "weather_daily_summary",
-        "weather_load_reconciliation",
+        "weather_load_reconciliation", "weather_hourly_series",
     ],
 }
 JOBS = {name: getattr(module, name) for module, names in JOB_MODULES.items() for name in names}

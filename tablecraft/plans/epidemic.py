@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType, TimestampNTZType
 
@@ -703,3 +703,80 @@ n AS (SELECT location, date, count(*) AS n_rows FROM outbreak_daily GROUP BY loc
 k AS (SELECT location, date, count(*) AS n_versions FROM v GROUP BY location, date)
 SELECT n.location, n.date, n.n_rows, k.n_versions FROM n JOIN k ON n.location = k.location AND n.date = k.date
 """
+
+
+def positivity(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Per location and day, cases as a share of tests over the last seven calendar days.
+
+    Only days for which a location reports both count. Repeated rows collapse to the largest
+    value of the day first, so the window sees one row per location and day.
+    """
+    keys = ["location", "day"]
+    day = F.to_date("date").alias("day")
+    found = cases.groupBy("location", day).agg(F.max("new_cases").alias("cases"))
+    tested = vaccinations.groupBy("location", day).agg(F.max(whole_number("new_tests")).alias("tests"))
+    both = found.join(tested, keys).where("cases IS NOT NULL AND tests IS NOT NULL")
+    week = Window.partitionBy("location").orderBy(F.unix_date("day")).rangeBetween(-6, 0)
+    summed = both.select(
+        *keys,
+        F.count("*").over(week).cast("int").alias("n_days"),
+        F.sum("cases").over(week).alias("cases_7d"),
+        F.sum("tests").over(week).alias("tests_7d"),
+    )
+    return summed.withColumn("positivity_pct", percent("cases_7d", "tests_7d"))
+
+
+def test_positivity_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of tests that found a case per location over seven days: infection or just more testing?"""
+    return positivity(*_tables(spark, folder))
+
+
+TEST_POSITIVITY_BY_DAY_SQL = f"""
+WITH c AS (SELECT location, CAST(date AS DATE) AS day, max(new_cases) AS cases FROM outbreak_daily GROUP BY ALL),
+t AS (SELECT location, CAST(date AS DATE) AS day, max({_whole_sql('new_tests')}) AS tests FROM vaccination_daily GROUP BY ALL),
+b AS (SELECT c.location, c.day, cases, tests FROM c JOIN t ON c.location = t.location AND c.day = t.day
+      WHERE cases IS NOT NULL AND tests IS NOT NULL)
+SELECT location, day, CAST(count(*) OVER w AS INTEGER) AS n_days, sum(cases) OVER w AS cases_7d,
+       CAST(sum(tests) OVER w AS BIGINT) AS tests_7d,
+       sum(cases) OVER w / nullif(CAST(sum(tests) OVER w AS DOUBLE), 0) * 100 AS positivity_pct
+FROM b WINDOW w AS (PARTITION BY location ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+
+def fatality_by_coverage(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Case fatality by the vaccination coverage a location had reached, in bands of ten points.
+
+    Cases and coverage are first reduced to one row per location and day, so carrying the
+    highest coverage forward never sorts a location's single rows.
+    """
+    keys = ["location", "date"]
+    days = filter_null(cases, "continent", is_null=False).groupBy(*keys).agg(
+        F.sum("new_cases").alias("cases"),
+        F.sum(whole_number("new_deaths")).alias("deaths"),
+    )
+    covered = coverage_of(cases, vaccinations).groupBy(*keys).agg(F.max("percent_vaccinated").alias("coverage"))
+    so_far = Window.partitionBy("location").orderBy("date")
+    timeline = days.join(covered, keys, "left").withColumn("coverage", F.max("coverage").over(so_far))
+    band = (F.floor(F.col("coverage") / 10) * 10).cast("int").alias("coverage_from")
+    return timeline.groupBy(band).agg(
+        F.count_distinct("location").alias("n_locations"),
+        F.sum("cases").alias("total_cases"),
+        F.sum("deaths").cast("bigint").alias("total_deaths"),
+    ).withColumn("death_percentage", percent("total_deaths", "total_cases"))
+
+
+def fatality_by_vaccination_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases, deaths and case fatality by vaccination coverage: do deaths fall as coverage rises?"""
+    return fatality_by_coverage(*_tables(spark, folder))
+
+
+FATALITY_BY_VACCINATION_COVERAGE_SQL = f"""
+WITH v AS (SELECT location, date, max(percent_vaccinated) AS pct FROM ({VACCINATION_COVERAGE_SQL}) GROUP BY location, date),
+r AS (SELECT c.location, c.new_cases, {_whole_sql('c.new_deaths')} AS deaths,
+             (SELECT max(v.pct) FROM v WHERE v.location = c.location AND v.date <= c.date) AS coverage
+      FROM outbreak_daily c WHERE c.continent IS NOT NULL)
+SELECT CAST(floor(coverage / 10) * 10 AS INTEGER) AS coverage_from, count(DISTINCT location) AS n_locations,
+       sum(new_cases) AS total_cases, CAST(sum(deaths) AS BIGINT) AS total_deaths,
+       CAST(sum(deaths) AS DOUBLE) / nullif(sum(new_cases), 0) * 100 AS death_percentage
+FROM r GROUP BY 1
+"""

@@ -14,7 +14,7 @@ one-row-per-key tables, never sorting a parcel's rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions import recode_yes_no, split_first
@@ -314,3 +314,49 @@ def price_quantiles(sales: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Data
 def approx_sale_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile sale price per tax district and year."""
     return price_quantiles(read_table(spark, folder, SALES))
+
+
+def resale_changes(cleaned: DataFrame) -> DataFrame:
+    """Each sale of the cleaned register with the property's previous sale, if it has one.
+
+    A property is a parcel and an address, written however. Its sales are reduced to one per
+    day before they are put in order, so a parcel with many units or copies stays spread out.
+    """
+    address = F.concat(F.coalesce("property_split_address", F.lit("")), F.coalesce("property_split_city", F.lit("")))
+    sales = cleaned.where("parcel_id IS NOT NULL AND sale_date_converted IS NOT NULL").select(
+        "unique_id", "parcel_id", F.col("sale_date_converted").alias("sale_date"), "sale_price",
+        F.replace(F.lower(address), F.lit(" "), F.lit("")).alias("place"),
+    )
+    keys = ["parcel_id", "place"]
+    last = F.max(F.struct("unique_id", "sale_date", "sale_price")).alias("last")
+    days = sales.groupBy(*keys, "sale_date").agg(last)
+    order = Window.partitionBy(*keys).orderBy("sale_date")
+    days = days.select(*keys, "sale_date", F.lag("last").over(order).alias("previous")).where("previous IS NOT NULL")
+    change = F.try_divide(F.col("sale_price") - F.col("previous.sale_price"), F.col("previous.sale_price")) * 100
+    return sales.join(days, [*keys, "sale_date"]).select(
+        "unique_id", "parcel_id", "sale_date", "sale_price",
+        F.col("previous.unique_id").alias("previous_unique_id"),
+        F.col("previous.sale_date").alias("previous_sale_date"),
+        F.col("previous.sale_price").alias("previous_price"),
+        F.date_diff("sale_date", "previous.sale_date").alias("days_held"),
+        change.alias("price_change_pct"),
+    )
+
+
+def property_resale_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each resale: the previous sale, the days between them and the change in price."""
+    return resale_changes(clean_sales(read_table(spark, folder, SALES)))
+
+
+PROPERTY_RESALE_CHANGES_SQL = f"""
+WITH s AS (SELECT unique_id, parcel_id, sale_date_converted AS sale_date, sale_price,
+                  replace(lower(coalesce(property_split_address, '') || coalesce(property_split_city, '')), ' ', '') AS place
+           FROM ({CLEAN_PROPERTY_SALES_SQL})),
+p AS (SELECT a.*, b.unique_id AS previous_unique_id, b.sale_date AS previous_sale_date, b.sale_price AS previous_price
+      FROM s a JOIN s b ON a.parcel_id = b.parcel_id AND a.place = b.place AND b.sale_date < a.sale_date
+      QUALIFY row_number() OVER (PARTITION BY a.unique_id ORDER BY b.sale_date DESC, b.unique_id DESC) = 1)
+SELECT unique_id, parcel_id, sale_date, sale_price, previous_unique_id, previous_sale_date, previous_price,
+       CAST(sale_date - previous_sale_date AS INTEGER) AS days_held,
+       (sale_price - previous_price) / nullif(previous_price, 0) * 100 AS price_change_pct
+FROM p
+"""

@@ -321,3 +321,43 @@ def stored_query_run(
 STORED_QUERY_RUN_SQL = """
 SELECT * FROM refund_records WHERE disbursement_date IS NOT NULL
 """
+
+
+def roster_exceptions(refunds: DataFrame) -> DataFrame:
+    """Refunds to settle before the rosters go out, with what is wrong with each.
+
+    Rows that share a reference are copies of one refund; the smallest of them stands for it.
+    """
+    copied = ["company_id", "cashout", "write_off", "advice", "withdrawal_date"]
+    grouped = refunds.groupBy("reference_id").agg(F.count("*").alias("n_rows"), F.min(F.struct(*copied)).alias("row"))
+    written_off = F.coalesce(F.col("write_off") != 0, F.lit(False))
+    non_cash = F.coalesce(F.col("advice") == NON_CASH_ADVICE, F.lit(False))
+    found = grouped.select("reference_id", "n_rows", "row.*").select(
+        "reference_id", "company_id", "cashout", "write_off", "advice", "n_rows",
+        (F.col("n_rows") > 1).alias("listed_repeatedly"),
+        (written_off & ~non_cash).alias("write_off_unlisted"),
+        (non_cash & ~written_off).alias("write_off_missing"),
+        F.col("withdrawal_date").isNull().alias("no_separation_date"),
+    )
+    return found.where("listed_repeatedly OR write_off_unlisted OR write_off_missing OR no_separation_date")
+
+
+def refund_roster_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Refunds listed twice, written off but not on the non-cash roster, or without a separation date."""
+    return roster_exceptions(read_table(spark, folder, REFUNDS))
+
+
+REFUND_ROSTER_EXCEPTIONS_SQL = """
+WITH g AS (
+  SELECT reference_id, any_value(company_id) AS company_id, any_value(cashout) AS cashout,
+         any_value(write_off) AS write_off, any_value(advice) AS advice, count(*) AS n_rows,
+         any_value(withdrawal_date) AS withdrawal_date
+  FROM refund_records GROUP BY reference_id),
+f AS (
+  SELECT reference_id, company_id, cashout, write_off, advice, n_rows, n_rows > 1 AS listed_repeatedly,
+         coalesce(write_off, 0) <> 0 AND coalesce(advice, 0) <> 3 AS write_off_unlisted,
+         coalesce(advice, 0) = 3 AND coalesce(write_off, 0) = 0 AS write_off_missing,
+         withdrawal_date IS NULL AS no_separation_date
+  FROM g)
+SELECT * FROM f WHERE listed_repeatedly OR write_off_unlisted OR write_off_missing OR no_separation_date
+"""

@@ -19,18 +19,19 @@ QUERIES = [
         "rolling_vaccinations", "vaccination_coverage", "vaccination_coverage_staged", "vaccination_view_publish",
         "latest_vaccination_coverage", "count_text_validation", "population_conflicts", "panel_duplicate_days",
         "vaccination_panel_overview", "weekly_case_totals", "weekly_vaccination_totals",
+        "test_positivity_by_day", "fatality_by_vaccination_coverage",
     ]
 ] + [
     (property_sales, n)
     for n in [
         "clean_property_sales", "fill_property_addresses", "address_peer_candidates", "vacancy_flag_counts",
-        "duplicate_sales_report", "sales_by_city_month", "property_sales_by_parcel",
+        "duplicate_sales_report", "sales_by_city_month", "property_sales_by_parcel", "property_resale_changes",
     ]
 ] + [
     (refunds, n)
     for n in [
         "refund_backup_report", "refund_cash_roster", "refund_non_cash_roster", "refund_totals_by_school",
-        "stored_query_run", "refund_roster_reconciliation",
+        "stored_query_run", "refund_roster_reconciliation", "refund_roster_exceptions",
     ]
 ] + [
     (recordings, n)

@@ -194,3 +194,21 @@ def test_exported_values_with_line_breaks_and_quotes_stay_whole(spark, scratch):
     column = refunds.EXPORT_LABELS["incomplete_reason"]
     found = {r[column] for r in backup.collect()}
     assert {r.replace("\r\n", "\n") for r in reasons} <= {(f or "").replace("\r\n", "\n") for f in found}
+
+
+def test_hourly_series_fills_short_gaps_only(spark):
+    from pyspark.sql import functions as F
+
+    from tablecraft.plans import weather
+
+    nan = float("nan")
+    values = {0: [10.0, 12.0], 1: [nan], 4: [15.0], 5: [None], 9: [20.0], 10: [21.0]}
+    rows = [("S", f"2024-01-01 {h:02d}:{m:02d}:00", v) for h, found in values.items() for m, v in enumerate(found)]
+    obs = spark.createDataFrame(rows, "station string, time string, temp double")
+    obs = obs.withColumn("time", F.col("time").cast("timestamp_ntz"))
+    for measure in ("dwpt", "rhum", "pres"):
+        obs = obs.withColumn(measure, F.lit(None).cast("double"))
+    series = weather.hourly_series(obs).orderBy("hour").collect()
+    assert [r.temp for r in series] == [11.0, 12.0, 13.0, 14.0, 15.0, None, None, None, None, 20.0, 21.0]
+    assert [r.temp_filled for r in series] == [False, True, True, True] + [False] * 7
+    assert [r.n_rows for r in series] == [2, 1, 0, 0, 1, 1, 0, 0, 0, 1, 1] and series[0].pres is None
