@@ -113,8 +113,10 @@ def main(argv: list[str] | None = None) -> int:
     job = JOBS[args.job]
     kwargs = {"as_of": as_of} if "as_of" in inspect.signature(job).parameters else {}
     spark = build_session(app=f"tablecraft {args.job}", master=args.master)
-    result = job(spark, args.tables, **kwargs)
-    result.write.mode("errorifexists").parquet(args.output)
+    if "output" in inspect.signature(job).parameters:  # the job writes its result itself
+        job(spark, args.tables, output=args.output, **kwargs)
+    else:
+        job(spark, args.tables, **kwargs).write.mode("errorifexists").parquet(args.output)
     print(f"{args.job}: wrote {args.output}")
     return 0
 

@@ -19,3 +19,9 @@ def test_run_writes_the_result(spark, sf0001, scratch):
 
     expected = recordings.recording_sync_plan(spark, sf0001, as_of=dt.date(2024, 2, 20))
     assert spark.read.parquet(out).exceptAll(expected).count() == 0
+
+
+def test_job_that_writes_its_result_writes_it_once_to_the_output(spark, sf0001, scratch):
+    out = f"{scratch}/coverage"
+    assert main(["run", "vaccination_coverage", "--tables", sf0001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() > 0
