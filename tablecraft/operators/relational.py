@@ -1,4 +1,4 @@
-"""Relational building blocks: projections, filters, grouped extremes, totals and running sums.
+"""Relational building blocks: projections, filters, counts, totals and running sums.
 
 These compose with ``DataFrame.transform``. Where an operation is a single Spark call the
 function only names it; where scale needs care (running sums over a hot key, totals rows)
@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tablecraft.functions.numbers import percent
-
 
 def select_rename(df: DataFrame, cols: Sequence[str], renames: Mapping[str, str] | None = None) -> DataFrame:
     """Pick and order columns, then rename some. Renaming an absent column does nothing."""

@@ -351,11 +351,13 @@ def agent_coverage(calls: DataFrame, listing: DataFrame, archive: DataFrame) ->
     A call's recordings are all names, listed or archived, that end in .wav and begin with its
     id. Names that several of an agent's calls share count once.
     """
-    low = calls.where(F.col("rating") < LOW_RATING).select("call_id", "agent_id", F.trunc("call_date", "month").alias("month"))
-    names = listing.select("file_name", F.lit(0).alias("archived")).unionByName(archive.select("file_name", F.lit(1).alias("archived")))
-    names = names.groupBy("file_name").agg(F.max("archived").alias("source_rank"))
+    month = F.trunc("call_date", "month").alias("month")
+    low = calls.where(F.col("rating") < LOW_RATING).select("call_id", "agent_id", month)
+    listed = listing.select("file_name", F.lit(0).alias("archived"))
+    names = listed.unionByName(archive.select("file_name", F.lit(1).alias("archived")))
+    names = names.groupBy("file_name").agg(F.max("archived").alias("archived"))
     found = prefix_matches(names, low.select("call_id").distinct(), "call_id", suffix=RECORDING_SUFFIX)
-    found = found.select("call_id", "file_name", F.col("source_rank").alias("archived"))
+    found = found.select("call_id", "file_name", "archived")
     matched = low.join(found, "call_id")
     keys = ["agent_id", "month"]
     per_call = found.groupBy("call_id").agg(F.max("archived").alias("archived"))

@@ -1,4 +1,4 @@
-"""Loading from and appending to an operational database over JDBC.
+"""Loading from an operational database over JDBC.
 
 The query runs as a subquery in ``dbtable`` so that a numeric column can split the read
 into parallel ranges (Spark does not allow ``query`` together with ``partitionColumn``).
@@ -10,9 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from tablecraft.sources.sinks import conform
 
 
 @dataclass(frozen=True)
