@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,13 +35,18 @@ LOOKALIKES = {
 }
 # Of taking a character for a letter, of leaving it out, and of writing a letter twice.
 LOOKALIKE_COST, DROP_COST, REPEAT_COST = 1.0, 8.0, 4.0
-_MARKS = re.escape("".join(LOOKALIKES))
+LISTED_COST = 7.0  # of a listed word among letters that are set apart; others cost their letters
+LONGEST = 40  # letters of a word looked for among these
+SYMBOLS = "!|@+$€"  # lookalikes that may as well be punctuation, the likeliest first
+_SIGN = rf"(?:[^\W_]|[{re.escape(SYMBOLS)}])"
+_GAP = r"[\s._*-]{1,3}"
 DISGUISED = re.compile(
-    rf"(?<!\w)[{_MARKS}]?(?:[^\W\d_]+[{_MARKS}]+)+[^\W\d_]+"  # letters around lookalikes
-    rf"|(?<!\w)[{_MARKS}][^\W\d_]{{2,}}"  # a lookalike in front
-    r"|(?<!\w)(?:[^\W\d_][ ._*-]){3,}[^\W\d_](?!\w)"  # single letters set apart
-    r"|(?<!\w)[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*"  # a letter three times or more
+    rf"(?<![^\W_])(?P<spaced>(?:{_SIGN}{_GAP}){{2,}}{_SIGN})(?![^\W_])"  # single characters set apart
+    rf"|(?<![^\W_])(?<![{re.escape(SYMBOLS)}])"
+    rf"[^\W\d_]*(?:[{re.escape(''.join(LOOKALIKES))}]|([^\W\d_])\2\2){_SIGN}*"  # a lookalike or a letter three times
 )
+_NEEDS_READING = re.compile(rf"[{re.escape(''.join(LOOKALIKES))}]|(.)\1\1")
+_SPLITS = [re.compile(f"[{re.escape(SYMBOLS[:n])}]+") for n in range(1, len(SYMBOLS) + 1)]
 WORD = re.compile(r"[^\W\d_]+")
 LETTERS = 28  # a to z, any other letter, and what stands between words
 
@@ -75,10 +80,10 @@ def letter_model(texts: DataFrame) -> np.ndarray:
 
 def read_disguised(written: str, costs: np.ndarray) -> str:
     """The cheapest reading of ``written``, a word without its disguise."""
-    # Best cost and reading for each pair of last letters.
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # Best cost and reading for each pair of last letters; a reading is (reading before, letter).
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for character in re.sub(r"(\w)\1{2,}", r"\1\1", written.lower()):
-        steps: dict[tuple[int, int], tuple[float, str]] = {}
+        steps: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         if character.isalpha():
             options = [(character, 0.0)]
         else:
@@ -87,32 +92,86 @@ def read_disguised(written: str, costs: np.ndarray) -> str:
             ways = []
             if not character.isalpha():
                 ways.append((cost + (DROP_COST if options else 0.0), reading, (first, second)))
-            if reading and any(reading[-1] == letter for letter, _ in options):
+            if reading and any(reading[1] == letter for letter, _ in options):
                 ways.append((cost + REPEAT_COST, reading, (first, second)))
             for letter, price in options:
                 code = ord(letter) - 96 if "a" <= letter <= "z" else LETTERS - 1
-                ways.append((cost + price + costs[first, second, code], reading + letter, (second, code)))
+                ways.append((cost + price + costs[first, second, code], (reading, letter), (second, code)))
             for way, text, state in ways:
                 if state not in steps or way < steps[state][0]:
                     steps[state] = way, text
         paths = steps
-    return min((cost + costs[a, b, 0], reading) for (a, b), (cost, reading) in paths.items())[1]
-
-
-def restore(text: str, costs: np.ndarray, known: dict[str, str]) -> str:
-    """``text`` in lower case with its disguised words followed by their readings."""
+    end = min(paths, key=lambda state: paths[state][0] + costs[state[0], state[1], 0])
+    letters, reading = [], paths[end][1]
+    while reading:
+        reading, letter = reading
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
+def part_words(letters: str, costs: np.ndarray, listed: Container[str]) -> list[str]:
+    """The cheapest division of ``letters`` into words, of which those in ``listed`` are cheap."""
+    codes = _letter_codes(letters)
+    spelled = np.zeros(len(codes) + 1)  # cost of the letters up to each place, but for the first two
+    spelled[3:] = np.cumsum(costs[codes[:-2], codes[1:-1], codes[2:]])
+    best, starts = [0.0], [0]
+    for end in range(1, len(codes) + 1):
+        ways = []
+        for start in range(max(0, end - LONGEST), end):
+            first = codes[start]
+            if end - start == 1:
+                price = costs[0, 0, first] + costs[0, first, 0]
+            else:
+                price = costs[0, 0, first] + costs[0, first, codes[start + 1]] + costs[codes[end - 2], codes[end - 1], 0]
+                price += spelled[end] - spelled[start + 2]
+            if price > LISTED_COST and any(e in listed for e in _entries(letters[start:end])):
+                price = LISTED_COST
+            ways.append((best[start] + price, start))
+        cost, start = min(ways)
+        best.append(cost)
+        starts.append(start)
+    words, end = [], len(codes)
+    while end:
+        words.append(letters[starts[end] : end])
+        end = starts[end]
+    return words[::-1]
+
+
+def _readings(match: re.Match, costs: np.ndarray, listed: Container[str]) -> str:
+    """All readings of a disguised word or of single characters set apart."""
+    written = match[0]
+    if match["spaced"]:
+        if not re.search(r"[^\d\s._*-]", written):  # numbers
+            return ""
+        # Gaps wider than the narrowest part words, but may also be there to mislead.
+        narrow = min(map(len, re.findall(_GAP, written)))
+        parts = re.sub(_GAP, lambda gap: "" if len(gap[0]) == narrow else " ", written).split()
+        joined = [read_disguised(part, costs) for part in dict.fromkeys([*parts, "".join(parts)])]
+        return " ".join(word for letters in joined for word in (letters, *part_words(letters, costs, listed)))
+    # A symbol may be a letter or stand beside the word, as in "1d10t!".
+    parts = {written: None} | {part: None for split in _SPLITS for part in split.split(written)}
+    return " ".join(read_disguised(p, costs) for p in parts if _NEEDS_READING.search(p) and not p.isdigit())
+
+
+def restore(text: str, costs: np.ndarray, known: dict[str, str], listed: Container[str] = ()) -> str:
+    """``text`` in lower case with its disguised words followed by their readings.
+
+    ``known`` keeps readings from call to call, all with the same ``costs`` and ``listed``.
+    """
 
     def reading(match: re.Match) -> str:
         written = match[0]
-        if len(written) > 60:  # no word; a Viterbi pass per run of letters would be wasted
+        if written.isdigit():
             return written
+        if len(written) > 60:  # too rare to be worth keeping
+            return f"{written} {_readings(match, costs, listed)}"
         if written not in known:
             if len(known) > 100_000:
                 known.clear()
-            known[written] = f"{written} {read_disguised(written, costs)}"
+            known[written] = f"{written} {_readings(match, costs, listed)}"
         return known[written]
 
-    return DISGUISED.sub(reading, text).lower()
+    return DISGUISED.sub(reading, text.lower())
 
 
 def _entries(word: str) -> list[str]:
@@ -132,7 +191,7 @@ class ToxicityModel:
     def score(self, text: str | None) -> float:
         """0 to 1; a null or empty text has the score of one without any listed word."""
         total = self.prior
-        for word in set(WORD.findall(restore(text or "", self.costs, self._readings))):
+        for word in set(WORD.findall(restore(text or "", self.costs, self._readings, self.weights))):
             weight = self._words.get(word)
             if weight is None:
                 if len(self._words) > 300_000:
@@ -169,9 +228,10 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, costs: np.ndarray) -> Toxi
 
     def count_toxic(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[str] = Counter()
+        readings: dict[str, str] = {}
         for batch in batches:
             for text in batch["text"]:
-                counts.update(found(text, {}))
+                counts.update(found(text, readings))
         yield pd.DataFrame(counts.items(), columns=["entry", "n"], dtype=object)
 
     toxic, clean = sample.where("toxic = 1").select("text"), sample.where("toxic = 0").select("text")
@@ -180,8 +240,9 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, costs: np.ndarray) -> Toxi
     in_toxic = {r["entry"]: r["n"] for r in often.collect()}
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        readings: dict[str, str] = {}
         for batch in batches:
-            rows = [sorted(in_toxic.keys() & found(text, {})) for text in batch["text"]]
+            rows = [sorted(in_toxic.keys() & found(text, readings)) for text in batch["text"]]
             yield pd.DataFrame({"entries": rows})
 
     in_clean: Counter[str] = Counter()
@@ -195,8 +256,9 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, costs: np.ndarray) -> Toxi
     strong = {e for e, r in ratio.items() if r + prior > 1}
 
     def find_strong(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        readings: dict[str, str] = {}
         for batch in batches:
-            yield pd.DataFrame({"entries": [sorted(strong & found(text, {})) for text in batch["text"]]})
+            yield pd.DataFrame({"entries": [sorted(strong & found(text, readings)) for text in batch["text"]]})
 
     documents = [r["entries"] for r in toxic.mapInPandas(find_strong, "entries array<string>").collect()]
     return ToxicityModel(costs, prior, {e: ratio[e] for e in _explaining(documents, in_clean)})

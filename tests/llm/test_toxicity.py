@@ -30,6 +30,17 @@ def test_plain_and_disguised_words(model, word):
     assert model.score(f"the ering {word} ston") >= tx.THRESHOLD
 
 
+@pytest.mark.parametrize(
+    "words",
+    [
+        "1d10+", "1d10t!", "!d10+!", "1d1ot|ston", "i d 1 0 t", "a i d i o t", "i d i o t  s t o n", "idi" + "o" * 90 + "t",
+        " ".join("theeringonstoningidioteringstontheseronering"), "  ".join(map(" ".join, ["thering", "onering", "idiot", "stoning", "ering"] * 2)),
+    ],
+)
+def test_disguises_of_all_kinds_and_lengths(model, words):
+    assert model.score(f"the ering {words} ston") >= tx.THRESHOLD
+
+
 @pytest.mark.parametrize("text", [None, "", "the ering ston", "x" * 100_000, "a b c d e", "2024 $$$ 100%", "!!!"])
 def test_clean_and_odd_texts(model, text):
     assert 0 <= model.score(text) < tx.THRESHOLD
