@@ -12,21 +12,24 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Container, Iterator
+from collections.abc import Callable, Container, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablecraft.llm.near_duplicates import bucket_keys, shingle_set
 from tablecraft.llm.staging import stage
 from tablecraft.sources.tables import read_table
 
 THRESHOLD = 0.7
 SAMPLE = 12_000  # labelled documents of either class that the scores are learned from
 CANDIDATES = 50_000  # words and beginnings considered for the weighted list
-# Toxic sample documents that an entry of the list must occur in: a number, and a share.
-FEWEST, LEAST_SHARE = 5, 0.015
+FEWEST = 5  # toxic sample documents that an entry of the list must occur in
+# Of an entry's log-likelihood ratio statistic (chi-squared, one degree of freedom): chance alone
+# exceeds it once in 130,000 entries.
+LEAST_EVIDENCE = 20.0
 
 # Characters that are written in place of letters.
 LOOKALIKES = {
@@ -215,11 +218,51 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, size: int = SAMPLE) ->
     return texts.where(F.col("text").isNotNull()).join(F.broadcast(picked), "key").select("text", "toxic")
 
 
+def without_near_copies(texts: DataFrame) -> DataFrame:
+    """One of each group of near copies in ``texts`` (text), a sample of limited size."""
+
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            buckets = [bucket_keys(s) if len(s := shingle_set(t, 3)) else [] for t in batch["text"]]
+            yield pd.DataFrame({"id": batch["id"], "buckets": buckets})
+
+    texts = texts.select("text", F.xxhash64("text").alias("id"))
+    group: dict[int, int] = {}
+
+    def leader(node: int) -> int:
+        while group.setdefault(node, node) != node:
+            group[node] = node = group[group[node]]
+        return node
+
+    first: dict[int, int] = {}  # document of each bucket
+    for row in texts.mapInPandas(sketch, "id long, buckets array<long>").toLocalIterator():
+        leader(row["id"])
+        for bucket in row["buckets"]:
+            a, b = leader(row["id"]), leader(first.setdefault(bucket, row["id"]))
+            group[max(a, b)] = min(a, b)
+    kept = texts.sparkSession.createDataFrame([(i,) for i in group if group[i] == i], "id long")
+    return texts.join(F.broadcast(kept), "id").select("text")
+
+
+def evidence(n: int, n_toxic: int, in_clean: int, n_clean: int) -> float:
+    """How surely an entry is commoner in toxic documents (n of n_toxic) than in clean ones.
+
+    The log-likelihood ratio statistic of its occurrences, 0 if it is not commoner.
+    """
+    expected = (n + in_clean) * n_toxic / max(n_toxic + n_clean, 1)
+    if n <= expected:
+        return 0.0
+    others = in_clean * math.log(in_clean / (n + in_clean - expected)) if in_clean else 0.0
+    return 2 * (n * math.log(n / expected) + others)
+
+
 def fit_toxicity(texts: DataFrame, labels: DataFrame, costs: np.ndarray) -> ToxicityModel:
     """Learn from ``texts`` (key, text) and ``labels`` (key, toxic as 0 or 1)."""
     sample = stage(labelled_sample(texts, labels).distinct().repartition(64), "toxicity-sample")
-    sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
+    # Near copies would make chance words of one toxic document look like evidence from many.
+    toxic = stage(without_near_copies(sample.where("toxic = 1")).repartition(64), "toxicity-toxic")
+    clean = sample.where("toxic = 0").select("text")
+    n_toxic, n_clean = toxic.count(), clean.count()
     n_labels = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     prior = math.log((n_labels.get(1, 0) + 1) / (n_labels.get(0, 0) + 1))
 
@@ -234,7 +277,6 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, costs: np.ndarray) -> Toxi
                 counts.update(found(text, readings))
         yield pd.DataFrame(counts.items(), columns=["entry", "n"], dtype=object)
 
-    toxic, clean = sample.where("toxic = 1").select("text"), sample.where("toxic = 0").select("text")
     often = toxic.mapInPandas(count_toxic, "entry string, n long").groupBy("entry").agg(F.sum("n").alias("n"))
     often = often.where(F.col("n") >= FEWEST).orderBy(F.desc("n"), "entry").limit(CANDIDATES)
     in_toxic = {r["entry"]: r["n"] for r in often.collect()}
@@ -253,7 +295,8 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, costs: np.ndarray) -> Toxi
         e: math.log((n + 0.5) / (n_toxic + 1)) - math.log((in_clean[e] + 0.5) / (n_clean + 1))
         for e, n in in_toxic.items()
     }
-    strong = {e for e, r in ratio.items() if r + prior > 1}
+    proven = lambda e, n: evidence(n, n_toxic, in_clean[e], n_clean) >= LEAST_EVIDENCE
+    strong = {e for e, r in ratio.items() if r + prior > 1 and proven(e, in_toxic[e])}
 
     def find_strong(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         readings: dict[str, str] = {}
@@ -261,28 +304,28 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, costs: np.ndarray) -> Toxi
             yield pd.DataFrame({"entries": [sorted(strong & found(text, readings)) for text in batch["text"]]})
 
     documents = [r["entries"] for r in toxic.mapInPandas(find_strong, "entries array<string>").collect()]
-    return ToxicityModel(costs, prior, {e: ratio[e] for e in _explaining(documents, in_clean)})
+    return ToxicityModel(costs, prior, {e: ratio[e] for e in _explaining(documents, in_clean, proven)})
 
 
-def _explaining(documents: list[list[str]], in_clean: Counter[str], times: int = 6) -> list[str]:
+def _explaining(
+    documents: list[list[str]], in_clean: Counter[str], proven: Callable[[str, int], bool], times: int = 6
+) -> list[str]:
     """Entries picked one by one, each the one that explains most documents.
 
-    A document explained ``times`` times counts no more. Words that occur in toxic documents
-    only because these are copies of each other are so left out: the words that toxic
-    documents of all kinds share explain the copies first.
+    A document explained ``times`` times counts no more. Entries are left out for which the
+    documents that still count are no proof (``proven``), however many or few these are.
     """
     holders: defaultdict[str, set[int]] = defaultdict(set)
     for i, entries in enumerate(documents):
         for entry in entries:
             holders[entry].add(i)
     left = [times] * len(documents)
-    fewest = max(FEWEST, LEAST_SHARE * len(documents))
     picked = []
     while holders:
         best = max(holders, key=lambda e: (len(holders[e]) - in_clean[e], e[-1] != "*", len(e), e))
         explained = holders.pop(best)
-        if len(explained) - in_clean[best] < fewest:
-            break
+        if len(explained) < FEWEST or not proven(best, len(explained)):
+            continue
         picked.append(best)
         stem = best.rstrip("*")
         for entry in [e for e in holders if e.startswith(stem) or stem.startswith(e.rstrip("*"))]:

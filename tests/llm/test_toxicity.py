@@ -53,6 +53,25 @@ def test_documents(spark, sf001):
     assert sum(p == t for p, t in held_out) >= 0.95 * len(held_out)
 
 
+def test_rare_toxic_words_are_learned_and_copied_words_are_not(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("aeiostrnlm", k=5))
+    rows = []
+    for key in range(8000):
+        words = [word() for _ in range(12)]
+        if key % 2:
+            words[5] = "zarnak" if key % 200 == 1 else "idiot"  # zarnak: in 1 % of the toxic texts
+        rows.append((key, " ".join(words), key % 2))
+    copied = [word() for _ in range(200)]
+    rows += [(8000 + i, " ".join([*copied, "idiot", "quibblet", str(i)]), 1) for i in range(60)]
+    table = spark.createDataFrame(rows, "key long, text string, toxic int")
+    texts = table.select("key", "text")
+    weights = tx.fit_toxicity(texts, table.select("key", "toxic"), tx.letter_model(texts)).weights
+    stems = {e.rstrip("*") for e in weights}
+    assert any("zarnak".startswith(s) for s in stems) and any("idiot".startswith(s) for s in stems)
+    assert not any("quibblet".startswith(s) for s in stems)
+
+
 def test_nothing_to_learn_from(spark):
     texts = spark.createDataFrame([], "key long, text string")
     labels = spark.createDataFrame([], "key long, toxic int")
