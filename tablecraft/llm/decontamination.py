@@ -3,7 +3,9 @@
 The items form an inverted index with BM25 weights. Every document is cut into overlapping
 passages, and each passage is a query: block-max WAND finds all items that it scores above a
 threshold. An item counts as leaked if the passage also has most of its five-word shingles,
-and at least half of those of its question and of its answer.
+and at least half of those of its question and of its answer. A question or answer too short
+for shingles must stand whole beside the other part, and an item too short for them must be
+a whole line.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from pyspark.sql import functions as F
 from tablecraft.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
-SHINGLE = 5  # words; items with fewer match nothing, as chance alone would repeat them
+SHINGLE = 5  # words; chance alone repeats fewer
+BETWEEN = 5  # words that may stand between a question and a short answer, such as "Answer:"
 OVERLAP, PART_OVERLAP = 0.8, 0.5  # of the shingles of an item, and of its question or answer
 THRESHOLD = 0.6  # of the score that the item's own text gets
 K1, B = 1.2, 0.75
@@ -53,10 +56,15 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]]):
         parts = [(item, *question_and_answer(text)) for item, text in items]
+        self.lines: defaultdict[tuple[str, ...], list[int]] = defaultdict(list)
+        for item, q, a in parts:
+            if 0 < len(q) + len(a) < SHINGLE:
+                self.lines[*q, *a].append(item)
         parts = [(item, q, a) for item, q, a in parts if len(q) + len(a) >= SHINGLE]
+        self.parts = [(q, a) for _, q, a in parts]
         self.ids = [item for item, _, _ in parts]
         self.shingles = [(_shingles(q + a), _shingles(q), _shingles(a)) for _, q, a in parts]
-        self.longest = max((len(q) + len(a) for _, q, a in parts), default=0)
+        self.longest = max((len(q) + len(a) + BETWEEN for _, q, a in parts), default=0)
         counts = [Counter(q + a) for _, q, a in parts]
         held_by = Counter(term for count in counts for term in count)
         mean = sum(c.total() for c in counts) / max(len(counts), 1)
@@ -151,6 +159,28 @@ class ItemIndex:
                 for cursor in ahead:
                     advance(cursor, item)
 
+    def _has_short_part(self, place: int, passage: list[str]) -> bool:
+        """Whether a question or answer without shingles stands beside the other part."""
+        question, answer = self.parts[place]
+        if min(len(question), len(answer)) >= SHINGLE or not question or not answer:
+            return True
+        if max(len(question), len(answer)) < SHINGLE:
+            whole = question + answer
+            return any(passage[i : i + len(whole)] == whole for i in range(len(passage)))
+        short, long = sorted((question, answer), key=len)
+        offsets = {tuple(long[i : i + SHINGLE]): i for i in range(len(long) - SHINGLE + 1)}
+        for i in range(len(passage) - SHINGLE + 1):
+            offset = offsets.get(tuple(passage[i : i + SHINGLE]))
+            if offset is None:
+                continue
+            if short is answer:
+                first = i - offset + len(long)
+            else:
+                first = i - offset - len(short) - BETWEEN
+            if any(passage[j : j + len(short)] == short for j in range(max(first, 0), first + BETWEEN + 1)):
+                return True
+        return False
+
     def leaks(self, text: str) -> list[dict]:
         """Items that ``text`` holds, each with its best passage's score and overlap."""
         words = WORD.findall(text.lower())
@@ -167,9 +197,15 @@ class ItemIndex:
                 shingles = shingles or _shingles(passage)
                 whole, *parts = self.shingles[place]
                 overlap = len(whole & shingles) / len(whole)
-                if overlap >= OVERLAP and all(len(p & shingles) >= PART_OVERLAP * len(p) for p in parts):
+                enough = overlap >= OVERLAP and all(len(p & shingles) >= PART_OVERLAP * len(p) for p in parts)
+                if enough and self._has_short_part(place, passage):
                     best[place] = max(best.get(place, (0.0, 0.0)), (overlap, score))
-        return [{"item_id": self.ids[i], "score": s, "overlap": o} for i, (o, s) in sorted(best.items())]
+        found = [{"item_id": self.ids[i], "score": s, "overlap": o} for i, (o, s) in sorted(best.items())]
+        if self.lines:
+            lines = {tuple(WORD.findall(line)) for line in text.lower().splitlines()}
+            short = sorted(item for line in lines & self.lines.keys() for item in self.lines[line])
+            found += [{"item_id": item, "score": 1.0, "overlap": 1.0} for item in short]
+        return found
 
 
 def build_indexes(texts: DataFrame, items: DataFrame) -> list[ItemIndex]:

@@ -55,6 +55,18 @@ def test_leaks_in_long_and_odd_texts(spark, made_up_items):
     assert sorted(pairs, key=str) == sorted([*expected, (None, 5), (102, 6), (102, 6)], key=str)
 
 
+def test_short_answers_and_short_items():
+    question = " ".join(f"word{i}" for i in range(20))
+    index = dc.ItemIndex([(1, f"{question}? Paris"), (2, "Capital of Peru? Lima"), (3, "Why? " + question[::-1])])
+    index.choose_telling_terms({})
+    found = lambda text: [leak["item_id"] for leak in index.leaks(text)]
+    assert found(f"Paris is far. {question}? Nobody knows") == []
+    assert found(f"So {question}? Answer: Paris.") == [1]
+    assert found(f"It says\ncapital of Peru? Lima\nand {question}") == [2]
+    assert found(f"The capital of Peru, Lima, is large. {question[::-1]}") == []
+    assert found(f"Why? {question[::-1]}") == [3]
+
+
 def test_documents_hold_exactly_the_items_written_in_them(spark, sf001):
     found = {(r["doc_id"], r["item_id"]) for r in dc.contaminated_documents(spark, sf001).collect()}
     items = spark.read.parquet(f"{sf001}/benchmark.parquet").collect()
