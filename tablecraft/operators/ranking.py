@@ -28,12 +28,13 @@ def row_number_within(
     order: str,
     name: str = "row_num",
     num_partitions: int | None = None,
+    dtype: str = "int",
 ) -> DataFrame:
     """Number rows 1, 2, ... within each group of equal ``keys`` (NULLs equal) by ``order``.
 
     ``order`` must be unique within a group so the numbering is deterministic. The rows
     are checkpointed once into the session's checkpoint folder (a job runs when this is
-    called).
+    called). Groups of more than 2^31 rows need ``dtype="bigint"``.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -55,5 +56,5 @@ def row_number_within(
     seg_stats = seg_stats.withColumn("__offset", F.coalesce(F.sum("__len").over(before), F.lit(0)))
     numbered = join_null_safe(segments, seg_stats.drop("__len"), [*keys, "__seg"], "inner")
     return numbered.withColumn(
-        name, (F.col("__offset") + F.col("__pos") - F.col("__first") + 1).cast("int")
+        name, (F.col("__offset") + F.col("__pos") - F.col("__first") + 1).cast(dtype)
     ).drop("__seg", "__pos", "__first", "__offset")

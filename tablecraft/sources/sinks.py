@@ -90,13 +90,16 @@ def stage_snapshot(df: DataFrame, name: str, schema: StructType | None = None) -
 
 
 def replace_view(spark: SparkSession, name: str, select_sql: str) -> DataFrame:
-    """Drop a stored view if it exists, define it again from ``select_sql``, return its rows.
+    """Define a stored view from ``select_sql``, replacing an earlier one, and return its rows.
 
-    The view is evaluated on each read, so later changes to its tables show through.
+    The view is evaluated on each read, so later changes to its tables show through. A name
+    without a database means the current one, since a session view of the same name would
+    otherwise be dropped and read in its place.
     """
-    spark.sql(f"DROP VIEW IF EXISTS {name}")
-    spark.sql(f"CREATE VIEW {name} AS {select_sql}")
-    return spark.table(name)
+    stored = name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+    spark.sql(f"DROP VIEW IF EXISTS {stored}")
+    spark.sql(f"CREATE VIEW {stored} AS {select_sql}")
+    return spark.table(stored)
 
 
 def write_csv_dataset(df: DataFrame, path: str, headers: list[str]) -> None:

@@ -171,6 +171,16 @@ def test_reconciliation_matches_the_rosters(spark, sf001):
         assert (recon[r.disbursement_date].non_cash_roster_amount, recon[r.disbursement_date].n_non_cash_rows) == (r.s, r.n)
 
 
+def test_view_is_published_beside_a_session_view_of_its_name(spark, sf001):
+    published = epidemic.vaccination_view_publish(spark, sf001).count()
+    spark.range(1).createOrReplaceTempView(epidemic.PUBLISHED_VIEW)
+    try:
+        assert epidemic.vaccination_view_publish(spark, sf001).count() == published > 1
+        assert spark.table(epidemic.PUBLISHED_VIEW).count() == 1
+    finally:
+        spark.catalog.dropTempView(epidemic.PUBLISHED_VIEW)
+
+
 def test_published_view_falls_back_to_a_session_view(spark, sf001, monkeypatch):
     from pyspark.errors import AnalysisException
 
