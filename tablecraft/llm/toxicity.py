@@ -25,7 +25,6 @@ from tablecraft.sources.tables import read_table
 
 THRESHOLD = 0.7
 SAMPLE = 12_000  # labelled documents of either class that the scores are learned from
-CANDIDATES = 50_000  # words and beginnings considered for the weighted list
 FEWEST = 5  # toxic sample documents that an entry of the list must occur in
 # Of an entry's log-likelihood ratio statistic (chi-squared, one degree of freedom): chance alone
 # exceeds it once in 130,000 entries.
@@ -269,7 +268,7 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, costs: np.ndarray) -> Toxi
     def found(text: str, readings: dict[str, str]) -> set[str]:
         return {e for w in set(WORD.findall(restore(text, costs, readings))) for e in _entries(w)}
 
-    def count_toxic(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[str] = Counter()
         readings: dict[str, str] = {}
         for batch in batches:
@@ -277,34 +276,33 @@ def fit_toxicity(texts: DataFrame, labels: DataFrame, costs: np.ndarray) -> Toxi
                 counts.update(found(text, readings))
         yield pd.DataFrame(counts.items(), columns=["entry", "n"], dtype=object)
 
-    often = toxic.mapInPandas(count_toxic, "entry string, n long").groupBy("entry").agg(F.sum("n").alias("n"))
-    often = often.where(F.col("n") >= FEWEST).orderBy(F.desc("n"), "entry").limit(CANDIDATES)
-    in_toxic = {r["entry"]: r["n"] for r in often.collect()}
-
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        readings: dict[str, str] = {}
-        for batch in batches:
-            rows = [sorted(in_toxic.keys() & found(text, readings)) for text in batch["text"]]
-            yield pd.DataFrame({"entries": rows})
+    def counted(texts: DataFrame, name: str) -> DataFrame:
+        return texts.mapInPandas(count, "entry string, n long").groupBy("entry").agg(F.sum("n").alias(name))
 
-    in_clean: Counter[str] = Counter()
-    seen = clean.mapInPandas(find, "entries array<string>").select(F.explode("entries").alias("entry"))
-    in_clean.update({r["entry"]: r["count"] for r in seen.groupBy("entry").count().collect()})
     # Log-likelihood ratio of meeting an entry in a toxic and in another document.
-    ratio = {
-        e: math.log((n + 0.5) / (n_toxic + 1)) - math.log((in_clean[e] + 0.5) / (n_clean + 1))
-        for e, n in in_toxic.items()
-    }
+    ratio = lambda n, other: math.log((n + 0.5) / (n_toxic + 1)) - math.log((other + 0.5) / (n_clean + 1))
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            strong = [
+                ratio(n, other) + prior > 1 and evidence(n, n_toxic, other, n_clean) >= LEAST_EVIDENCE
+                for n, other in zip(batch["in_toxic"], batch["in_clean"])
+            ]
+            yield batch[np.array(strong, bool)]
+
+    often = counted(toxic, "in_toxic").where(F.col("in_toxic") >= FEWEST).join(counted(clean, "in_clean"), "entry", "left")
+    judged = often.na.fill(0, ["in_clean"]).mapInPandas(judge, "entry string, in_toxic long, in_clean long")
+    strong = {r["entry"]: (r["in_toxic"], r["in_clean"]) for r in judged.collect()}
+    in_clean = Counter({e: other for e, (_, other) in strong.items()})
     proven = lambda e, n: evidence(n, n_toxic, in_clean[e], n_clean) >= LEAST_EVIDENCE
-    strong = {e for e, r in ratio.items() if r + prior > 1 and proven(e, in_toxic[e])}
 
     def find_strong(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         readings: dict[str, str] = {}
         for batch in batches:
-            yield pd.DataFrame({"entries": [sorted(strong & found(text, readings)) for text in batch["text"]]})
+            yield pd.DataFrame({"entries": [sorted(strong.keys() & found(text, readings)) for text in batch["text"]]})
 
     documents = [r["entries"] for r in toxic.mapInPandas(find_strong, "entries array<string>").collect()]
-    return ToxicityModel(costs, prior, {e: ratio[e] for e in _explaining(documents, in_clean, proven)})
+    return ToxicityModel(costs, prior, {e: ratio(*strong[e]) for e in _explaining(documents, in_clean, proven)})
 
 
 def _explaining(

@@ -72,6 +72,17 @@ def test_rare_toxic_words_are_learned_and_copied_words_are_not(spark):
     assert not any("quibblet".startswith(s) for s in stems)
 
 
+def test_a_toxic_word_is_learned_among_many_commoner_words(spark):
+    rng = random.Random(4)
+    words = list({"".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(55_000)})
+    rows = [(key, " ".join(rng.sample(words, 2000)), key % 2) for key in range(1000)]
+    rows = [(key, text + " zarnak" * (toxic and key < 30), toxic) for key, text, toxic in rows]  # in 15 of them
+    table = spark.createDataFrame(rows, "key long, text string, toxic int")
+    texts = table.select("key", "text")
+    model = tx.fit_toxicity(texts, table.select("key", "toxic"), tx.letter_model(texts))
+    assert any("zarnak".startswith(e.rstrip("*")) for e in model.weights)
+
+
 def test_nothing_to_learn_from(spark):
     texts = spark.createDataFrame([], "key long, text string")
     labels = spark.createDataFrame([], "key long, toxic int")
