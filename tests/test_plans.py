@@ -80,17 +80,14 @@ def test_running_total_is_not_a_window_over_every_row(spark, sf0001):
     assert "HashAggregate" in tree[window_at:]
 
 
-def test_keyed_merge_reads_only_touched_partitions(spark, sf001, scratch):
-    from pyspark.sql import functions as F
-
+def test_keyed_merge_reads_only_touched_partitions(spark, sf001, scratch, monkeypatch):
     obs = read_table(spark, sf001, "weather_obs")
-    target = f"{scratch}/hourly"
-    weather.merge_hourly(weather.to_sink_rows(obs), target, f"{scratch}/staging")
-    day = obs.filter(F.to_date("time") == F.lit(dt.date(2024, 7, 1)))
-    touched = weather._keyed_rows(weather.to_sink_rows(day)).select(*weather.PARTITIONS).distinct()
-    existing = spark.read.parquet(target).join(touched, weather.PARTITIONS, "left_semi")
-    plan = physical_plan(existing)
-    assert "dynamicpruningexpression(obs_month" in plan
+    target, read = f"{scratch}/hourly", []
+    weather.merge_hourly(weather.to_sink_rows(obs), target)
+    plain = weather.read_parts
+    monkeypatch.setattr(weather, "read_parts", lambda spark, table, parts, schema: read.extend(parts) or plain(spark, table, parts, schema))
+    weather.merge_hourly(weather.to_sink_rows(obs.where("date(time) = '2024-07-01'")), target)
+    assert read and all(part.startswith("obs_month=2024-07/") for part in read)
 
 
 def static_shuffles(spark, build) -> int:
