@@ -86,13 +86,14 @@ def write_parts(rows: DataFrame, table: str, by: Sequence[str] = (), under: str
     return dict.fromkeys(parts, folder)
 
 
-def read_parts(spark: SparkSession, table: str, parts: Mapping[str, str], schema: StructType) -> DataFrame:
+def read_parts(spark: SparkSession, table: str, parts: Mapping[str, str], schema: StructType | str) -> DataFrame:
     """Rows of the given parts (as a version names them), which may include columns that name parts."""
+    none = spark.createDataFrame([], schema)
     if not parts:
-        return spark.createDataFrame([], schema)
+        return none
     paths = [f"{table}/data/{folder}/{part}" for part, folder in parts.items()]
-    rows = spark.read.schema(schema).option("basePath", f"{table}/data").parquet(*paths)
-    return rows.select(*schema.names)
+    rows = spark.read.schema(none.schema).option("basePath", f"{table}/data").parquet(*paths)
+    return rows.select(*none.columns)
 
 
 def publish(
