@@ -31,7 +31,7 @@ from tablecraft.operators.relational import (
     sort_descending,
 )
 from tablecraft.session import new_run_path
-from tablecraft.sources.sinks import read_back, replace_view, stage_snapshot, write_table
+from tablecraft.sources.sinks import read_back, replace_view, stage_snapshot, write_buckets, write_table
 from tablecraft.sources.tables import read_table, table_path
 
 CASES = "outbreak_daily"
@@ -415,6 +415,19 @@ def _write_and_read(spark: SparkSession, df: DataFrame, name: str, output: str |
     return read_back(spark, target)
 
 
+def store_panels(cases: DataFrame, vaccinations: DataFrame, database: str, buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Both panels as tables in buckets by location and date, for reports that are run often.
+
+    ``coverage_of`` and its like then pair the panels where they lie, without a shuffle.
+    """
+    cases.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    stored = [
+        write_buckets(panel, f"{database}.{name}", ["location", "date"], buckets)
+        for name, panel in ((CASES, cases), (VACCINATIONS, vaccinations))
+    ]
+    return stored[0], stored[1]
+
+
 def rolling_vaccinations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the running-vaccination table and return it in location and date order."""
     cases, vaccinations = _tables(spark, folder)

@@ -7,6 +7,8 @@ protocol only publishes task output when the whole job commits.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,6 +36,17 @@ def write_table(df: DataFrame, target: str, mode: str = "errorifexists", partiti
         writer.saveAsTable(target)
 
 
+def write_buckets(df: DataFrame, table: str, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Write a new catalog table in ``buckets`` by ``keys``, one sorted file each, and return it.
+
+    Tables with as many buckets by the same keys are joined on them, and grouped by them,
+    without another shuffle.
+    """
+    writer = df.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def read_back(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target) if _is_path(target) else spark.table(target)
 

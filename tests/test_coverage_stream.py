@@ -64,10 +64,11 @@ def test_only_months_with_new_days_are_rewritten(spark, sf0001, scratch):
     coverage.take_days(coverage._days(given, coverage.VACCINATIONS), scratch)
     assert rows(coverage.read_coverage(spark, scratch)) == rows(coverage_of(cases, given))
     before = current(spark, scratch).parts
-    coverage.correct_days(scratch, vaccinations=given.where("date(date) = '2021-03-05'").withColumn("new_vaccinations", F.lit("1")))
+    day = coverage.read_coverage(spark, scratch).agg(F.max("date")).first()[0]
+    coverage.correct_days(scratch, vaccinations=given.where(F.col("date") == F.lit(day)).withColumn("new_vaccinations", F.lit("1")))
     after = current(spark, scratch).parts
     changed = {part.split("/")[1] for part in after if before.get(part) != after[part]}
-    assert changed == {"month=2021-03"} and before.keys() == after.keys()
+    assert changed == {f"month={day:%Y-%m}"} and before.keys() == after.keys()
 
 
 def test_invalid_counts_stop_the_job_and_change_nothing(spark, scratch):

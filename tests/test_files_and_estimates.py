@@ -1,10 +1,11 @@
 import datetime as dt
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tablecraft.plans import property_sales, recordings
-from tablecraft.sources.file_ops import apply_once, copy_files, file_manifest, move_files
+from tablecraft.sources.file_ops import apply_once, copy_files, file_manifest, folder_listing, move_files
 from tablecraft.sources.tables import read_table
 
 
@@ -148,3 +149,17 @@ def test_archive_listing_from_folders(spark, scratch):
     )
     assert rows == [("", "loose.wav"), ("02_01_2024", "a.wav"), ("02_02_2024", "")]
     assert recordings.archive_listing_of(spark, f"{scratch}/none", dt.date(2024, 2, 20)).count() == 0
+
+
+def test_subfolders_of_one_root_are_listed_by_several_tasks(spark, scratch):
+    for day in range(1, 32):
+        folder = Path(scratch) / "month" / f"02_{day:02}_2024"
+        folder.mkdir(parents=True)
+        for n in range(day % 3):
+            (folder / f"{n}.wav").write_bytes(b"x" * day)
+    (Path(scratch) / "month" / "loose.wav").write_bytes(b"")
+    found = folder_listing(spark, [f"{scratch}/month"]).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in found if r.folder}) > 1
+    got = sorted((r.folder or "", r.file_name or "", r.size_bytes) for r in found if r.file_name)
+    assert got == sorted([("", "loose.wav", 0), *((f"02_{d:02}_2024", f"{n}.wav", d) for d in range(1, 32) for n in range(d % 3))])
+    assert sum(r.file_name is None for r in found) == 10  # days without a recording

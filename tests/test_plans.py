@@ -116,3 +116,13 @@ def test_shuffle_counts_stay_low(spark, sf0001):
     }
     for name, (build, most) in checks.items():
         assert static_shuffles(spark, build) <= most, name
+
+
+def test_stored_panels_are_paired_without_a_shuffle(spark, sf0001):
+    panels = [read_table(spark, sf0001, t) for t in ("outbreak_daily", "vaccination_daily")]
+    stored = epidemic.store_panels(*panels, "panels_test", 4)
+    rows = lambda df: sorted(map(repr, df.collect()))
+    assert rows(epidemic.coverage_of(*stored)) == rows(epidemic.coverage_of(*panels))
+    assert static_shuffles(spark, lambda: epidemic.paired_days(*stored)) == 0 < static_shuffles(spark, lambda: epidemic.paired_days(*panels))
+    # What is left deals out one row per location and day, to add them up.
+    assert static_shuffles(spark, lambda: epidemic.coverage_of(*stored)) <= 3
