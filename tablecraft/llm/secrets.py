@@ -1,9 +1,10 @@
 """Finding secrets such as passwords, access keys and tokens in texts.
 
 Patterns find values that are named or shaped like secrets. Two character Markov models find
-further ones: one has learned how random strings continue, from the values the patterns find,
-the other how ordinary text does, from everything the documents hold. A long token that the
-first model explains much better (by log-likelihood ratio) counts as a secret as well.
+further ones. One has learned how random strings continue, from the values the patterns find.
+The other has learned ordinary identifiers, such as ``maxRetryCount`` or ``src/main_window``,
+from the words of the documents joined in the ways that programmers join words. A long token
+that the first model explains much better (by log-likelihood ratio) counts as a secret as well.
 """
 
 from __future__ import annotations
@@ -32,7 +33,15 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SIZE = len(ALPHABET) + 1  # code 0: any other character
 CODES = np.zeros(256, np.int32)
 CODES[np.frombuffer(ALPHABET.encode(), np.uint8)] = np.arange(1, SIZE)
-LEAST_RATIO = 1.0  # nats per character in favour of the model of random strings
+UPPER, LOWER, DIGITS = slice(1, 27), slice(27, 53), slice(53, 63)
+SEPARATORS = [ALPHABET.index(c) + 1 for c in "_-/"]
+NUMBERED = 0.05  # share of words in identifiers that a number follows
+# Share of characters that follow no rule, in random strings and in identifiers.
+FREE_RANDOM, FREE_ORDINARY = 0.5, 0.05
+FEW = 100  # occurrences of a character that tell as much about what follows it as knowing nothing
+# Nats per character in favour of random strings. Of long names in programs about one in fifty
+# exceeds it, and of random strings of 20 characters all but about one in fifty do.
+LEAST_RATIO = 0.65
 
 Span = tuple[str, int, int]
 
@@ -64,11 +73,45 @@ def _value(text: str, span: Span) -> str:
     return ASSIGN.match(value)[2] if span[0] == "assign" else value
 
 
+def identifier_pairs(text: np.ndarray) -> np.ndarray:
+    """How often one character follows another in identifiers made of a text's words.
+
+    ``text`` has the same counts for the text itself. Words are taken in lower case, in upper
+    case and with a capital, and are joined by a capital, a separator or a number.
+    """
+    inside = text[UPPER, UPPER] + text[UPPER, LOWER] + text[LOWER, UPPER] + text[LOWER, LOWER]
+    first, last = text[0, UPPER] + text[0, LOWER], text[UPPER, 0] + text[LOWER, 0]
+    words = first.sum()
+    pairs = np.zeros((SIZE, SIZE))
+    pairs[LOWER, LOWER] = 3 * inside
+    pairs[UPPER, UPPER] = inside
+    pairs[UPPER, LOWER] = 2 * first[:, None] * inside / np.maximum(inside.sum(axis=1, keepdims=True), 1)
+    pairs[LOWER, UPPER] = 2 * np.outer(last, first) / max(words, 1)
+    for letters, share in ((LOWER, 1 / 2), (UPPER, 1 / 4)):
+        pairs[letters, SEPARATORS] = share * last[:, None]
+        pairs[SEPARATORS, letters] = share * first
+        pairs[letters, DIGITS] = NUMBERED * last[:, None] / 10
+        pairs[DIGITS, letters] = NUMBERED * first / 20
+    pairs[DIGITS, DIGITS] = NUMBERED * words / 100
+    pairs[DIGITS, SEPARATORS] = pairs[SEPARATORS, DIGITS] = NUMBERED * words / 30
+    return pairs
+
+
+def _continuations(pairs: np.ndarray, free: float) -> np.ndarray:
+    """Probability of each character after another, a share of them taken as equally likely."""
+    pairs = pairs.copy()
+    pairs[:, 0] = 0  # what ends a token says nothing about the token
+    even = 1 / (SIZE - 1)
+    known = (pairs + FEW * even) / (pairs.sum(axis=1, keepdims=True) + FEW)
+    return (1 - free) * known + free * even
+
+
 def fit_ratios(texts: DataFrame) -> np.ndarray:
     """For each pair of characters, how much likelier the second is in a random string (nats).
 
-    Counts cover every row of ``texts`` (column text). Each count starts at one, so without
-    any secret in the data random strings are taken to be uniform.
+    Counts cover every row of ``texts`` (column text, null for empty), repeated ones each time.
+    Without any secret in the data random strings are taken to be uniform, and without any
+    text so are identifiers, so that nothing but the patterns' matches is found.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -86,13 +129,12 @@ def fit_ratios(texts: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"sample": sample, "pair": pair, "n": totals[sample, pair]})
 
     counted = texts.where(F.col("text").isNotNull()).select("text").mapInPandas(count, "sample int, pair int, n long")
-    counts = np.ones((2, SIZE * SIZE))  # at most 2 * 68^2 rows come back
+    counts = np.zeros((2, SIZE * SIZE))  # at most 2 * 68^2 rows come back
     for row in counted.groupBy("sample", "pair").agg(F.sum("n").alias("n")).collect():
         counts[row["sample"], row["pair"]] += row["n"]
-    likely = counts.reshape(2, SIZE, SIZE)
-    likely[:, :, 0] = 0  # what ends a token says nothing about the token
-    likely = np.log(np.maximum(likely, 1) / likely.sum(axis=2, keepdims=True))
-    return (likely[1] - likely[0]).ravel()
+    text, secrets = counts.reshape(2, SIZE, SIZE)
+    ordinary = _continuations(identifier_pairs(text), FREE_ORDINARY)
+    return (np.log(_continuations(secrets, FREE_RANDOM)) - np.log(ordinary)).ravel()
 
 
 def find_secrets(text: str, ratios: np.ndarray) -> list[Span]:
@@ -142,7 +184,7 @@ def without_secrets(ratios: np.ndarray):
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
-    """Secrets found in every document.
+    """Secrets found in every document, one row for each (null texts hold none).
 
     Columns: doc_id; n_assign, n_access and n_hex, the numbers of pattern matches by kind;
     base_sha256, a digest of these matches as kind:start:end joined by commas; spans, all

@@ -1,7 +1,20 @@
 """Secrets in texts. All passwords, keys and tokens here are made up for the tests."""
 
+import argparse
+import ast
+import asyncio
+import email.message
+import http
+import logging
+import os
 import random
 import re
+import socket
+import ssl
+import string
+import subprocess
+import typing
+import unittest
 
 import pytest
 
@@ -44,6 +57,25 @@ def test_random_tokens_are_told_from_names(ratios):
         assert sc.find_secrets(text, ratios) == []
 
 
+def test_names_in_programs_are_told_from_random_strings(spark, sf001):
+    """The names are those of Python's standard library, which the models haven't seen."""
+    ratios = sc.fit_ratios(spark.read.parquet(f"{sf001}/documents.parquet"))
+    found = lambda token: any(s[0] == "random" for s in sc.find_secrets(f"see {token} there", ratios))
+    for name in (
+        "getUserNameFromDatabase", "MAX_RETRY_COUNT_DEFAULT", "/usr/local/lib/python3/site-packages",
+        "com/example/project/MainActivity", "AbstractSingletonProxyFactoryBean",
+    ):
+        assert not found(name), name
+    modules = [argparse, asyncio, ast, email.message, http, logging, os, socket, ssl, subprocess, typing, unittest]
+    classes = [v for m in modules for v in vars(m).values() if isinstance(v, type)]
+    names = sorted({n for place in modules + classes for n in dir(place) if len(n) >= 16})
+    assert len(names) > 500 and sum(map(found, names)) < 0.05 * len(names)
+    rng = random.Random(6)
+    for letters in (string.ascii_letters + string.digits, string.ascii_lowercase + string.digits):
+        tokens = ["".join(rng.choices(letters, k=20)) for _ in range(500)]
+        assert sum(map(found, tokens)) > 0.95 * len(tokens)
+
+
 def test_redaction_covers_overlapping_spans(ratios):
     text = 'a token = "0123456789abcdef0123" b'
     assert sc.redact(text, sc.find_secrets(text, ratios)) == 'a [secret]" b'
@@ -58,5 +90,13 @@ def test_documents(spark, sf001):
         assert {":".join(map(str, s)) for s in spans} <= set(result["spans"].split(","))
 
 
-def test_empty_table(spark):
-    assert sc.fit_ratios(spark.createDataFrame([], "text string")).shape == (sc.SIZE**2,)
+def test_empty_table_and_repeated_rows(spark, scratch):
+    ratios = sc.fit_ratios(spark.createDataFrame([], "text string"))
+    assert abs(ratios).max() < 1e-9 and sc.find_secrets("9f2aGb07X4eY1d8Z3_5cH", ratios) == []
+    rows = [(1, "token = 0123456789ab"), (1, "token = 0123456789ab"), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for name, part in (("some", table), ("none", table.limit(0))):
+        part.write.parquet(f"{scratch}/{name}/documents.parquet")
+    found = sc.document_secrets(spark, f"{scratch}/some").select("doc_id", "n_assign", "spans").collect()
+    assert sorted(map(tuple, found), key=repr) == [(1, 1, "assign:0:20")] * 2 + [(None, 0, "")]
+    assert sc.document_secrets(spark, f"{scratch}/none").collect() == []
