@@ -168,9 +168,11 @@ def keep_one_of_each_group(documents: DataFrame, words: int = 5, percent: int =
     Of rows that repeat both id and text, one stays. Documents without an id all stay.
     """
     groups = near_duplicates(documents.select(F.col("doc_id").alias("key"), "text"), words, percent)
+    # Names longer than any that documents have, so that none of them clashes.
+    own = "_" * max(map(len, documents.columns))
     kept = groups.where(F.col("key") == F.col("component")).groupBy("key", "text_hash").count()
-    kept = stage(kept.withColumnRenamed("key", "kept_id"), "kept")
-    same = (F.col("doc_id") == F.col("kept_id")) & (F.xxhash64(documents["text"]) == F.col("text_hash"))
+    kept = stage(kept.withColumnsRenamed({"key": f"{own}id", "text_hash": f"{own}hash"}), "kept")
+    same = (F.col("doc_id") == F.col(f"{own}id")) & (F.xxhash64(documents["text"]) == F.col(f"{own}hash"))
     once = documents.join(kept.where("count = 1"), same, "left_semi")
     result = once.unionByName(documents.where(F.col("doc_id").isNull()))
     repeated = kept.where("count > 1")

@@ -74,6 +74,14 @@ def test_documents_match_brute_force(spark, sf001):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_kept_documents_may_have_columns_of_any_name(spark):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (3, "other words"), (3, "other words"), (None, "x")]
+    names = ["text_hash", "kept_id", "key", "component", "count", "n_shingles", "class", "buckets"]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumns({n: F.lit(n) for n in names})
+    kept = nd.keep_one_of_each_group(documents)
+    assert sorted((r.doc_id or 0 for r in kept.collect())) == [0, 1, 3] and kept.columns == documents.columns
+
+
 def test_empty_table(spark):
     assert result_of(spark, [], 3, 85) == []
 
