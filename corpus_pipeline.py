@@ -35,9 +35,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """All documents, with the secrets in their texts replaced and their lengths kept right."""
+    """All documents, with the secrets in their texts replaced and their lengths, if given, kept right."""
     clean = secrets.without_secrets(secrets.fit_ratios(docs))("text")
     cleaned = docs.withColumn("text", clean)
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
