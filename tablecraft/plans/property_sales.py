@@ -25,7 +25,7 @@ from tablecraft.operators.cleaning import (
     number_duplicates,
     peer_candidates,
 )
-from tablecraft.operators.relational import drop_columns, value_counts
+from tablecraft.operators.relational import drop_columns, join_null_safe, value_counts
 from tablecraft.session import new_run_path
 from tablecraft.sources.sinks import read_back, write_table
 from tablecraft.sources.tables import read_table
@@ -39,6 +39,8 @@ UNUSED_COLUMNS = ["owner_address", "tax_district", "property_address", "sale_dat
 DISTINCT_RSD = 0.01
 # Rank accuracy of the price quantiles: error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
+# Of sketches that are merged: 2^14 registers for parcels, and items kept of a set of prices.
+SKETCH_BITS, SKETCH_SIZE = 14, 1000
 
 
 def sales_by_parcel(sales: DataFrame) -> DataFrame:
@@ -316,6 +318,46 @@ def approx_sale_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return price_quantiles(read_table(spark, folder, SALES))
 
 
+def market_trend(cleaned: DataFrame) -> DataFrame:
+    """Sales, parcels and median price of the last twelve months, per land use and month.
+
+    Months run from a land use's first sale to its last, those without sales included. Each
+    month's sales leave a sketch of parcels and one of prices, of which every row merges
+    twelve, so sales are read once. Parcels and medians are estimates, off by about one percent
+    and by less than one percent of the ranks. change_pct compares the median with the one
+    twelve months before.
+    """
+    month = F.trunc("sale_date_converted", "month").alias("month")
+    monthly = cleaned.where("sale_date_converted IS NOT NULL").groupBy("land_use", month).agg(
+        F.count("*").alias("n_sales"),
+        F.hll_sketch_agg("parcel_id", SKETCH_BITS).alias("parcels"),
+        F.count("sale_price").alias("n_prices"),
+        F.kll_sketch_agg_double("sale_price", SKETCH_SIZE).alias("prices"),
+    )
+    span = F.sequence(F.min("month"), F.max("month"), F.expr("interval 1 month"))
+    months = monthly.groupBy("land_use").agg(span.alias("months")).select("land_use", F.explode("months").alias("month"))
+    later = F.explode(F.sequence(F.lit(0), F.lit(11))).alias("later")
+    covering = monthly.select("*", later).withColumn("month", F.add_months("month", F.col("later")))
+    merged = covering.groupBy("land_use", "month").agg(
+        F.sum("n_sales").cast("bigint").alias("n_sales"),
+        F.hll_sketch_estimate(F.hll_union_agg("parcels")).alias("n_parcels"),
+        F.sum("n_prices").alias("n_prices"),
+        F.kll_merge_agg_double("prices", SKETCH_SIZE).alias("prices"),
+    )
+    median = F.when(F.col("n_prices") > 0, F.kll_sketch_get_quantile_double("prices", F.lit(0.5)))
+    rows = join_null_safe(months, merged, ["land_use", "month"], "left").select(
+        "land_use", "month", F.coalesce("n_sales", F.lit(0)).alias("n_sales"),
+        F.coalesce("n_parcels", F.lit(0)).alias("n_parcels"), median.alias("median_price"),
+    )
+    before = F.lag("median_price", 12).over(Window.partitionBy("land_use").orderBy("month"))
+    return rows.withColumn("change_pct", F.try_divide(F.col("median_price") - before, before) * 100)
+
+
+def housing_market_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling twelve-month sales, parcels and median price of the cleaned register per land use."""
+    return market_trend(clean_sales(read_table(spark, folder, SALES)))
+
+
 def resale_changes(cleaned: DataFrame) -> DataFrame:
     """Each sale of the cleaned register with the property's previous sale, if it has one.
 

@@ -405,6 +405,35 @@ FROM a LEFT JOIN b ON a.agent_id IS NOT DISTINCT FROM b.agent_id AND a.month IS
 """
 
 
+def archive_faults(archive: DataFrame, listing: DataFrame) -> DataFrame:
+    """Archived files that are smaller than their source, filed under another date, or kept twice.
+
+    A sync skips names that the archive has, so it never mends these. The source is the listed
+    file of the same name with the lowest rank, if there is one. Loose files of the right month
+    are still to be filed, which is no fault.
+    """
+    place = ["month_folder", "folder", "file_name"]
+    files = archive.where(F.col("file_name").isNotNull()).groupBy(*place).agg(F.max("size_bytes").alias("size_bytes"))
+    places = files.groupBy("file_name").agg(F.count("*").alias("n_places"))
+    source = F.min(F.struct("source_rank", "size_bytes"))["size_bytes"].alias("source_bytes")
+    names = places.join(listing.groupBy("file_name").agg(source), "file_name", "left")
+    dated = date_from_name("file_name")
+    elsewhere = ~F.col("month_folder").eqNullSafe(archive_month_folder(dated)) | (F.col("folder") != day_folder(dated))
+    smaller = F.col("size_bytes").isNull() | (F.col("size_bytes") < F.col("source_bytes"))
+    flagged = files.join(names, "file_name").select(
+        *place, "size_bytes", "source_bytes",
+        (F.col("source_bytes").isNotNull() & smaller).alias("incomplete"),
+        (dated.isNotNull() & F.coalesce(elsewhere, F.lit(False))).alias("misfiled"),
+        (F.col("n_places") > 1).alias("kept_twice"),
+    )
+    return flagged.where("incomplete OR misfiled OR kept_twice")
+
+
+def archive_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived recordings that are incomplete, misfiled or kept twice, which no sync repairs."""
+    return archive_faults(read_table(spark, folder, ARCHIVE), read_table(spark, folder, LISTING))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB). Name dates: the first match of the pattern, read as month, day
 # and year, kept only when it is a real calendar date with a year from 1.
@@ -482,6 +511,23 @@ SELECT file_name, source_rank, file_date, strftime(file_date, '%m_%d_%Y') AS day
 FROM d
 """
 
+ARCHIVE_INTEGRITY_REPORT_SQL = f"""
+WITH f AS (SELECT month_folder, folder, file_name, max(size_bytes) AS size_bytes,
+                  {_name_date_sql('file_name')} AS file_date
+           FROM archive_listing WHERE file_name IS NOT NULL GROUP BY ALL),
+s AS (SELECT file_name, size_bytes AS source_bytes FROM recording_listing
+      QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY source_rank) = 1),
+r AS (SELECT f.month_folder, f.folder, f.file_name, f.size_bytes, s.source_bytes,
+             s.source_bytes IS NOT NULL AND coalesce(f.size_bytes < s.source_bytes, true) AS incomplete,
+             f.file_date IS NOT NULL AND (
+               f.month_folder <> year(f.file_date) || '/' || month(f.file_date) || '-' ||
+                                 strftime(f.file_date, '%B') || ' ' || year(f.file_date)
+               OR coalesce(f.folder <> strftime(f.file_date, '%m_%d_%Y'), false)) AS misfiled,
+             count(*) OVER (PARTITION BY f.file_name) > 1 AS kept_twice
+      FROM f LEFT JOIN s ON f.file_name = s.file_name)
+SELECT * FROM r WHERE incomplete OR misfiled OR kept_twice
+"""
+
 RECORDING_FILING_PLAN_SQL = f"""
 WITH d AS (SELECT file_name, {_name_date_sql('file_name')} AS file_date FROM archive_listing
            WHERE month_folder = '{_LABEL}' AND folder IS NULL AND file_name IS NOT NULL)

@@ -39,7 +39,7 @@ QUERIES = [
         "recording_resume_date", "low_rated_calls_in_window", "recording_call_matches", "unmatched_recordings",
         "recording_listing_by_priority", "unarchived_recordings", "recording_file_dates", "recording_filing_plan",
         "recording_sync_plan", "archive_day_folder_summary", "call_rating_by_queue", "call_rating_by_agent",
-        "agent_recording_coverage",
+        "agent_recording_coverage", "archive_integrity_report",
         "low_rated_calls_without_recording", "recording_sync_audit",
     ]
 ] + [
