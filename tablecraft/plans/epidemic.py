@@ -34,6 +34,8 @@ from tablecraft.session import new_run_path
 from tablecraft.sources.sinks import read_back, replace_view, stage_snapshot, write_buckets, write_table
 from tablecraft.sources.tables import read_table, table_path
 
+WAVE_GAP = 14  # most days from one high day of a wave to the next
+
 CASES = "outbreak_daily"
 VACCINATIONS = "vaccination_daily"
 # Name of the stored view published for dashboards.
@@ -353,6 +355,116 @@ FROM vaccination_daily GROUP BY location, CAST(date_trunc('week', date) AS DATE)
 """
 
 
+def daily_panel(cases: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """One row for each location and calendar day from its first report to its last.
+
+    Of repeated and restated reports of a day the largest value of each count holds. Averages
+    cover the seven days ending with the day, and days without a value are left out of them.
+    population is that of the latest day that has one.
+    """
+    day = F.to_date("date").alias("day")
+    reports = cases.select(
+        "location", day, "continent", "population", "new_cases", whole_number("new_deaths").alias("new_deaths")
+    ).unionByName(
+        vaccinations.select("location", day, whole_number("new_vaccinations").alias("new_vaccinations")),
+        allowMissingColumns=True,
+    )
+    given = ["continent", "population", "new_cases", "new_deaths", "new_vaccinations"]
+    days = reports.groupBy("location", "day").agg(*[F.max(c).alias(c) for c in given])
+    places = days.groupBy("location").agg(
+        F.max("continent").alias("continent"), F.sequence(F.min("day"), F.max("day")).alias("days")
+    )
+    every_day = places.select("location", "continent", F.explode("days").alias("day"))
+    so_far = Window.partitionBy("location").orderBy("day")
+    week = so_far.rowsBetween(-6, 0)
+    return (
+        every_day.join(days.drop("continent"), ["location", "day"], "left")
+        .select(
+            "location", "day", "continent", F.last("population", ignorenulls=True).over(so_far).alias("population"),
+            "new_cases", "new_deaths", "new_vaccinations",
+            F.avg("new_cases").over(week).alias("cases_7d"), F.avg("new_deaths").over(week).alias("deaths_7d"),
+            F.sum("new_vaccinations").over(so_far).alias("total_vaccinations"),
+        )
+        .withColumn("percent_vaccinated", percent("total_vaccinations", "population"))
+    )
+
+
+def epidemic_daily_panel(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the gap-free daily panel of both tables, for dashboards and models, and return it."""
+    return _write_and_read(spark, daily_panel(*_tables(spark, folder)), "epidemic_daily_panel", output)
+
+
+EPIDEMIC_DAILY_PANEL_SQL = f"""
+WITH c AS (SELECT location, CAST(date AS DATE) AS day, max(continent) AS continent, max(population) AS population,
+                  max(new_cases) AS new_cases, max({_whole_sql('new_deaths')}) AS new_deaths
+           FROM outbreak_daily GROUP BY ALL),
+v AS (SELECT location, CAST(date AS DATE) AS day, max({_whole_sql('new_vaccinations')}) AS new_vaccinations
+      FROM vaccination_daily GROUP BY ALL),
+d AS (SELECT location, day FROM c UNION ALL SELECT location, day FROM v),
+s AS (SELECT location, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+      FROM d GROUP BY location),
+p AS (SELECT s.location, s.day, n.continent,
+             last_value(c.population IGNORE NULLS) OVER (PARTITION BY s.location ORDER BY s.day) AS population,
+             c.new_cases, c.new_deaths, v.new_vaccinations,
+             avg(c.new_cases) OVER week AS cases_7d, avg(c.new_deaths) OVER week AS deaths_7d,
+             CAST(sum(v.new_vaccinations) OVER (PARTITION BY s.location ORDER BY s.day) AS BIGINT) AS total_vaccinations
+      FROM s LEFT JOIN c ON s.location = c.location AND s.day = c.day
+             LEFT JOIN v ON s.location = v.location AND s.day = v.day
+             LEFT JOIN (SELECT location, max(continent) AS continent FROM outbreak_daily GROUP BY location) n
+               ON s.location = n.location
+      WINDOW week AS (PARTITION BY s.location ORDER BY s.day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT *, CAST(total_vaccinations AS DOUBLE) / nullif(population, 0) * 100 AS percent_vaccinated FROM p
+"""
+
+
+def waves(panel: DataFrame) -> DataFrame:
+    """The waves of each location in a daily panel, numbered by time.
+
+    A day with new cases is high when its weekly average is at least half the highest one of
+    such days. High days at most WAVE_GAP days apart belong to one wave, which has all days
+    from its first high one to its last.
+    """
+    place = Window.partitionBy("location")
+    so_far = place.orderBy("day")
+    average = F.when(F.col("new_cases").isNotNull() & (F.col("cases_7d") > 0), F.col("cases_7d"))
+    days = panel.select("location", "day", "new_cases", "new_deaths", average.alias("average"))
+    days = days.withColumn("high", F.coalesce(F.col("average") >= F.max("average").over(place) / 2, F.lit(False)))
+    before = F.max(F.when(F.col("high"), F.col("day"))).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.col("high") & (before.isNull() | (F.date_diff("day", before) > WAVE_GAP))
+    days = days.withColumn("begins", begins.cast("int")).withColumn("wave_no", F.sum("begins").over(so_far).cast("int"))
+    end = F.max(F.when(F.col("high"), F.col("day"))).over(Window.partitionBy("location", "wave_no"))
+    inside = days.withColumn("end_day", end).where((F.col("wave_no") > 0) & (F.col("day") <= F.col("end_day")))
+    peak = F.min(F.when(F.col("high"), F.struct((-F.col("average")).alias("below"), "day"))).alias("peak")
+    return inside.groupBy("location", "wave_no").agg(
+        F.min("day").alias("start_day"), peak, F.max("end_day").alias("end_day"),
+        F.sum("new_cases").alias("total_cases"), F.sum("new_deaths").cast("bigint").alias("total_deaths"),
+    ).select(
+        "location", "wave_no", "start_day", F.col("peak.day").alias("peak_day"), "end_day",
+        (-F.col("peak.below")).alias("peak_cases_7d"), "total_cases", "total_deaths",
+        percent("total_deaths", "total_cases").alias("death_percentage"),
+    )
+
+
+def outbreak_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Outbreak waves per location with their peak, cases, deaths and case fatality."""
+    return waves(daily_panel(*_tables(spark, folder)))
+
+
+OUTBREAK_WAVES_SQL = f"""
+WITH p AS ({EPIDEMIC_DAILY_PANEL_SQL}),
+h AS (SELECT location, day, cases_7d, day - lag(day) OVER (PARTITION BY location ORDER BY day) AS gap
+      FROM (SELECT *, max(cases_7d) OVER (PARTITION BY location) AS highest FROM p WHERE new_cases IS NOT NULL)
+      WHERE cases_7d > 0 AND cases_7d >= highest / 2),
+n AS (SELECT *, 1 + sum(CASE WHEN gap > {WAVE_GAP} THEN 1 ELSE 0 END) OVER (PARTITION BY location ORDER BY day) AS wave_no FROM h),
+w AS (SELECT location, CAST(wave_no AS INTEGER) AS wave_no, min(day) AS start_day,
+             arg_max(day, (cases_7d, -epoch(day))) AS peak_day, max(day) AS end_day, max(cases_7d) AS peak_cases_7d
+      FROM n GROUP BY location, wave_no)
+SELECT w.*, sum(p.new_cases) AS total_cases, CAST(sum(p.new_deaths) AS BIGINT) AS total_deaths,
+       CAST(sum(p.new_deaths) AS DOUBLE) / nullif(sum(p.new_cases), 0) * 100 AS death_percentage
+FROM w JOIN p ON p.location = w.location AND p.day BETWEEN w.start_day AND w.end_day GROUP BY ALL
+"""
+
+
 # ---------------------------------------------------------------------------------------
 # Vaccination progress
 

@@ -20,6 +20,7 @@ QUERIES = [
         "latest_vaccination_coverage", "count_text_validation", "population_conflicts", "panel_duplicate_days",
         "vaccination_panel_overview", "weekly_case_totals", "weekly_vaccination_totals",
         "test_positivity_by_day", "fatality_by_vaccination_coverage",
+        "epidemic_daily_panel", "outbreak_waves",
     ]
 ] + [
     (property_sales, n)
