@@ -361,3 +361,67 @@ f AS (
   FROM g)
 SELECT * FROM f WHERE listed_repeatedly OR write_off_unlisted OR write_off_missing OR no_separation_date
 """
+
+
+HELD_BACK = "write_off_unlisted OR write_off_missing OR no_separation_date"
+LINE_COLUMNS = [
+    "company_id", "reference_id", "school", "ssn", "sequence_no", "disbursement_date", "refund_cancel_amount",
+    "transaction_code", "institution_id", "transmittal_notice", "advice", "separation_date",
+]
+
+
+def roster_lines(refunds: DataFrame) -> DataFrame:
+    """The servicer's roster: a cash line for each settled refund, and a non-cash one where it has one.
+
+    Copies of a refund count once. Those with a finding of ``roster_exceptions`` other than
+    being listed repeatedly are left out.
+    """
+    held = roster_exceptions(refunds).where(HELD_BACK).select(F.col("reference_id").alias("held"))
+    once = refunds.groupBy("reference_id").agg(F.min(F.struct(*refunds.columns)).alias("refund"))
+    settled = once.join(held, F.col("reference_id").eqNullSafe(F.col("held")), "left_anti").select("refund.*")
+    line = lambda amount, code, advice: F.struct(
+        F.col(amount).alias("refund_cancel_amount"), code.cast("int").alias("line_code"), F.lit(advice).alias("line_advice")
+    )
+    non_cash = F.when(F.col("advice") == NON_CASH_ADVICE, line("write_off", F.lit(NON_CASH_TRANSACTION), NON_CASH_ADVICE))
+    lines = F.array_compact(F.array(line("cashout", F.col("transaction_code"), CASH_ADVICE), non_cash))
+    return settled.select("*", F.explode(lines).alias("line")).withColumns(
+        {
+            "refund_cancel_amount": F.col("line.refund_cancel_amount"),
+            "transaction_code": F.col("line.line_code"),
+            "advice": F.col("line.line_advice"),
+            "transmittal_notice": F.lit(None).cast("string"),
+            "separation_date": F.col("withdrawal_date"),
+        }
+    ).select(*LINE_COLUMNS)
+
+
+def deliver_roster(refunds: DataFrame, root: str, as_of: _dt.date) -> DataFrame:
+    """Write the roster as CSV under its dated name, and refunds held back with their findings.
+
+    The name carries the latest Friday on or before ``as_of``. Returns the roster's lines.
+    """
+    friday = as_of - _dt.timedelta(days=(as_of.weekday() - 4) % 7)
+    lines = roster_lines(refunds)
+    write_csv_dataset(lines, f"{root}/company.Refund.Roster.{friday:%m%d%Y}.csv", LINE_COLUMNS)
+    roster_exceptions(refunds).where(HELD_BACK).write.parquet(f"{root}/held_back")
+    return lines
+
+
+def refund_roster_delivery(
+    spark: SparkSession, folder: str, as_of: _dt.date = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
+    """Write the servicer's roster file and the refunds held back from it; return the roster's lines."""
+    return deliver_roster(read_table(spark, folder, REFUNDS), root or new_run_path(spark, "refund_roster"), as_of)
+
+
+REFUND_ROSTER_DELIVERY_SQL = """
+WITH r AS (SELECT * FROM refund_records QUALIFY row_number() OVER (PARTITION BY reference_id) = 1),
+s AS (SELECT * FROM r WHERE withdrawal_date IS NOT NULL
+        AND (coalesce(write_off, 0) <> 0) = (coalesce(advice, 0) = 3)),
+l AS (SELECT *, cashout AS amount, transaction_code AS code, 2 AS line_advice FROM s
+      UNION ALL SELECT *, write_off, 1027, 3 FROM s WHERE advice = 3)
+SELECT company_id, reference_id, school, ssn, sequence_no, disbursement_date, amount AS refund_cancel_amount,
+       code AS transaction_code, institution_id, CAST(NULL AS VARCHAR) AS transmittal_notice, line_advice AS advice,
+       withdrawal_date AS separation_date
+FROM l
+"""

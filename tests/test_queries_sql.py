@@ -33,6 +33,7 @@ QUERIES = [
     for n in [
         "refund_backup_report", "refund_cash_roster", "refund_non_cash_roster", "refund_totals_by_school",
         "stored_query_run", "refund_roster_reconciliation", "refund_roster_exceptions",
+        "refund_roster_delivery",
     ]
 ] + [
     (recordings, n)

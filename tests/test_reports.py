@@ -222,3 +222,14 @@ def test_hourly_series_fills_short_gaps_only(spark):
     assert [r.temp for r in series] == [11.0, 12.0, 13.0, 14.0, 15.0, None, None, None, None, 20.0, 21.0]
     assert [r.temp_filled for r in series] == [False, True, True, True] + [False] * 7
     assert [r.n_rows for r in series] == [2, 1, 0, 0, 1, 1, 0, 0, 0, 1, 1] and series[0].pres is None
+
+
+def test_every_refund_is_delivered_or_held_back_once(spark, sf001, scratch):
+    rows = read_table(spark, sf001, "refund_records")
+    lines = refunds.deliver_roster(rows.unionByName(rows), scratch, dt.date(2024, 2, 20))
+    written = read_csv_dataset(spark, f"{scratch}/company.Refund.Roster.02162024.csv")
+    assert written.columns == lines.columns and written.count() == lines.count() > 0
+    delivered = {r.reference_id for r in written.collect()}
+    held = {r.reference_id for r in spark.read.parquet(f"{scratch}/held_back").collect()}
+    assert held and not delivered & held
+    assert delivered | held == {r.reference_id for r in rows.select("reference_id").distinct().collect()}
