@@ -405,6 +405,24 @@ FROM a LEFT JOIN b ON a.agent_id IS NOT DISTINCT FROM b.agent_id AND a.month IS
 """
 
 
+def catch_up_plan(calls: DataFrame, listing: DataFrame, archive: DataFrame) -> DataFrame:
+    """Recordings of low-rated calls of any month that no archive folder holds, and where they go.
+
+    A sync looks at one month and moves on once a day is filed, so it misses recordings whose
+    call was rated later. A name that begins with several ids belongs to the longest of them.
+    """
+    low = calls.where(F.col("rating") < LOW_RATING).select("call_id", "call_date", "rated_at")
+    names = listing.groupBy("file_name").agg(F.min("source_rank").alias("source_rank"))
+    missing = names.join(archive.select("file_name").distinct(), "file_name", "left_anti")
+    found = prefix_matches(missing, low.select("call_id").distinct(), "call_id", suffix=RECORDING_SUFFIX)
+    longest = F.max(F.struct(F.length(F.col("call_id").cast("string")), "call_id"))["call_id"].alias("call_id")
+    owned = found.groupBy("file_name", "source_rank").agg(longest)
+    place = [archive_month_folder("call_date"), day_folder(date_from_name("file_name")), F.col("file_name")]
+    return owned.join(low, "call_id").select(
+        "file_name", "source_rank", "call_id", "call_date", "rated_at", F.concat_ws("/", *place).alias("dest_path")
+    )
+
+
 def archive_faults(archive: DataFrame, listing: DataFrame) -> DataFrame:
     """Archived files that are smaller than their source, filed under another date, or kept twice.
 
@@ -511,6 +529,18 @@ SELECT file_name, source_rank, file_date, strftime(file_date, '%m_%d_%Y') AS day
 FROM d
 """
 
+CATCH_UP_PLAN_SQL = f"""
+WITH n AS (SELECT file_name, min(source_rank) AS source_rank, {_name_date_sql('file_name')} AS file_date
+           FROM recording_listing WHERE suffix(file_name, '.wav')
+             AND file_name NOT IN (SELECT file_name FROM archive_listing WHERE file_name IS NOT NULL)
+           GROUP BY ALL)
+SELECT n.file_name, n.source_rank, c.call_id, c.call_date, c.rated_at,
+       year(c.call_date) || '/' || month(c.call_date) || '-' || strftime(c.call_date, '%B') || ' ' || year(c.call_date)
+         || '/' || coalesce(strftime(n.file_date, '%m_%d_%Y') || '/', '') || n.file_name AS dest_path
+FROM n JOIN call_records c ON c.rating < 5 AND starts_with(n.file_name, CAST(c.call_id AS VARCHAR))
+QUALIFY row_number() OVER (PARTITION BY n.file_name ORDER BY length(CAST(c.call_id AS VARCHAR)) DESC) = 1
+"""
+
 ARCHIVE_INTEGRITY_REPORT_SQL = f"""
 WITH f AS (SELECT month_folder, folder, file_name, max(size_bytes) AS size_bytes,
                   {_name_date_sql('file_name')} AS file_date

@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from compare import differences
 from tablecraft.__main__ import main
 from tablecraft.plans import recordings
 from tablecraft.sources.file_ops import copy_files, file_manifest
+from tablecraft.sources.tables import read_table
 
 DAY = dt.date(2024, 2, 20)
 MONTH = "2024/2-February 2024"
@@ -99,3 +101,12 @@ def test_copies_run_in_many_tasks(spark, tmp_path):
     ).coalesce(1)
     done = copy_files(plan, {1: str(tmp_path)}, str(tmp_path / "archive")).withColumn("task", F.spark_partition_id())
     assert done.select("task").distinct().count() > 8
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.01", "sf0.1"])
+def test_catch_up_plan_matches_its_sql_and_then_has_nothing_left(spark, data_root, tables):
+    folder = str(data_root / tables)
+    calls, listing, archive = (read_table(spark, folder, t) for t in ("call_records", "recording_listing", "archive_listing"))
+    plan = recordings.catch_up_plan(calls, listing, archive)
+    assert differences(plan, folder, recordings.CATCH_UP_PLAN_SQL) == []
+    assert recordings.catch_up_plan(calls, listing, archive.select("file_name").unionByName(plan.select("file_name"))).isEmpty()
