@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -88,18 +89,50 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return headers, rest[:length]
 
 
+def join_chunks(body: bytes) -> bytes:
+    """An HTTP body sent in chunks, put together; one that isn't in chunks comes back as it is."""
+    parts, at = [], 0
+    while True:
+        end = body.find(b"\r\n", at)
+        size = re.fullmatch(rb"([0-9A-Fa-f]+)[ \t]*(?:;.*)?", body[at:end]) if end >= 0 else None
+        if not size:
+            return body
+        start, length = end + 2, int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        if body[start + length : start + length + 2] != b"\r\n":
+            return body
+        parts.append(body[start : start + length])
+        at = start + length + 2
+
+
 def describe_record(record: bytes) -> tuple:
-    """The values of ``RECORDS``, and the payload; checks it against its length and digest."""
+    """The values of ``RECORDS``, and the payload; checks a response's against length and digest.
+
+    The payload is what follows the HTTP headers, if there are any. Where a record doesn't give
+    its length or digest, they are those of the payload it has.
+    """
     headers, block = parse_record(record)
-    http, _, payload = block.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])
-    length, digest = int(fields["Content-Length"]), headers["warc-payload-digest"].removeprefix("sha1:")
-    kind = headers["warc-type"]
-    if kind == "response" and (len(payload) != length or payload_digest(payload) != digest):
-        raise ValueError(f"damaged payload in record {headers['warc-record-id']}")
+    kind, http, sent = headers["warc-type"].lower(), {}, block
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        head, _, sent = block.partition(b"\r\n\r\n")
+        pairs = (line.partition(":") for line in head.decode("latin-1").split("\r\n")[1:])
+        http = {name.strip().lower(): value.strip() for name, _, value in pairs}
+    chunked = "chunked" in http.get("transfer-encoding", "").lower()
+    payload = join_chunks(sent) if chunked else sent
+    stated = http.get("content-length", "") if not chunked else ""
+    length = int(stated) if stated.isdigit() else len(payload)
+    method, _, digest = headers.get("warc-payload-digest", "").partition(":")
+    digest = digest.upper() if method.lower() == "sha1" and len(digest) == 32 else None
+    if kind == "response" and "warc-truncated" not in headers:
+        # Some writers take the digest of the chunks as they were sent.
+        if len(payload) != length or digest not in (None, payload_digest(payload), payload_digest(sent)):
+            raise ValueError(f"damaged payload in record {headers['warc-record-id']}")
+        digest = payload_digest(payload)
     number = lambda name: int(headers[name]) if name in headers else None
     url = headers.get("warc-target-uri")
-    return (kind, number("page-id"), url, length, digest, number("refers-to-page-id")), payload
+    url = url and url.removeprefix("<").removesuffix(">")
+    return (kind, number("page-id"), url, length, digest or payload_digest(payload), number("refers-to-page-id")), payload
 
 
 def write_archive_head(out, samples: list[bytes]) -> zstandard.ZstdCompressor:
@@ -186,7 +219,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
 def read_archives(archives: DataFrame, payloads: bool = False) -> DataFrame:
     """The records of all ``archives`` (column archive), each file read by one task as a stream.
 
-    Columns as in ``RECORDS`` and, with ``payloads``, the payload (empty for revisits). A
+    Columns as in ``RECORDS`` and, with ``payloads``, the payload (empty for revisits). Records
+    of all types are read, also those that other programs wrote, which have no page_id. A
     damaged record fails the job.
     """
 

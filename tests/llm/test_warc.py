@@ -57,6 +57,39 @@ def test_damage_is_noticed():
         warc.describe_record(record.replace(b"text\r\n\r\n", b"tixt\r\n\r\n"))
 
 
+def foreign_record(kind, block, **more):
+    """A made-up record as other programs write them."""
+    names = {"WARC-Type": kind, "warc-record-id": "<urn:x>", "WARC-DATE": "2024-01-01T00:00:00Z", "Content-length": len(block)}
+    lines = "".join(f"{n.replace('_', '-')}:{v}\r\n" for n, v in (names | more).items())
+    return f"WARC/1.0\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_programs(spark, scratch):
+    http, body = {"Content_Type": "application/http; msgtype=response"}, b"<p>made up</p>"
+    chunks = b"4;x=1\r\n" + body[:4] + b"\r\nA\r\n" + body[4:] + b"\r\n0\r\n\r\n"
+    chunked = b"HTTP/1.1 200\r\ntransfer-encoding: Chunked\r\n\r\n"
+    sha1 = lambda data: f"sha1:{warc.payload_digest(data)}"
+    records = [
+        foreign_record("warcinfo", b"software: made up\r\n", Content_Type="application/warc-fields"),
+        foreign_record("request", b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n", **http, WARC_Target_URI="<http://a.example/>"),
+        foreign_record("response", chunked + chunks, **http),
+        foreign_record("response", chunked + chunks, **http, WARC_Payload_Digest=sha1(chunks)),
+        foreign_record("response", chunked + body, **http, WARC_Payload_Digest=sha1(body)),  # joined by the writer
+        foreign_record("response", b"HTTP/1.0 200 OK\r\nSERVER:x\r\n\r\n" + body, **http),
+        foreign_record("metadata", b"", Content_Type="application/warc-fields"),
+    ]
+    path = f"{scratch}/other.warc.zst"
+    with open(path, "wb") as out:
+        out.write(b"".join(map(warc.zstandard.ZstdCompressor().compress, records)))
+    found = warc.read_archives(spark.createDataFrame([(f"file://{path}",)], "archive string"), payloads=True).collect()
+    assert [r.record_type for r in found] == ["warcinfo", "request", *["response"] * 4, "metadata"]
+    assert found[1].url == "http://a.example/" and found[1].payload == b""
+    responses = {(bytes(r.payload), r.payload_bytes, r.payload_digest, r.page_id) for r in found[2:6]}
+    assert responses == {(body, len(body), warc.payload_digest(body), None)}
+    with pytest.raises(ValueError, match="damaged"):
+        warc.describe_record(foreign_record("response", chunked + chunks, **http, WARC_Payload_Digest=sha1(b"other")))
+
+
 def test_empty_table(spark, scratch):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(pages, f"{scratch}/none")).count() == 0
