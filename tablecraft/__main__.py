@@ -20,7 +20,16 @@ import datetime as dt
 import inspect
 import sys
 
-from tablecraft.plans import epidemic, property_sales, recordings, refunds, weather
+from tablecraft.plans import (
+    comparable_sales,
+    epidemic,
+    owners,
+    property_sales,
+    recordings,
+    refunds,
+    temperature_forecast,
+    weather,
+)
 from tablecraft.session import build_session
 from tablecraft.sources.file_ops import file_manifest
 from tablecraft.sources.tables import read_table
@@ -41,6 +50,8 @@ JOB_MODULES = {
         "duplicate_sales_report", "sales_by_city_month", "approx_distinct_parcels_by_year",
         "approx_sale_price_quantiles", "property_sales_by_parcel", "property_resale_changes",
     ],
+    comparable_sales: ["comparable_sale_prices"],
+    owners: ["owner_portfolios"],
     refunds: [
         "refund_backup_report", "refund_cash_roster", "refund_non_cash_roster", "refund_totals_by_school",
         "refund_report_export", "stored_query_run", "refund_roster_reconciliation", "refund_roster_exceptions",
@@ -55,6 +66,7 @@ JOB_MODULES = {
         "weather_load", "weather_upsert_hourly", "weather_station_gaps", "weather_daily_summary",
         "weather_load_reconciliation", "weather_hourly_series",
     ],
+    temperature_forecast: ["weather_temperature_forecast"],
 }
 JOBS = {name: getattr(module, name) for module, names in JOB_MODULES.items() for name in names}
 

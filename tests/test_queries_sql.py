@@ -8,7 +8,7 @@ and repeated keys.
 import pytest
 
 from compare import differences
-from tablecraft.plans import epidemic, property_sales, recordings, refunds, weather
+from tablecraft.plans import comparable_sales, epidemic, property_sales, recordings, refunds, weather
 
 QUERIES = [
     (epidemic, n)
@@ -28,6 +28,8 @@ QUERIES = [
         "clean_property_sales", "fill_property_addresses", "address_peer_candidates", "vacancy_flag_counts",
         "duplicate_sales_report", "sales_by_city_month", "property_sales_by_parcel", "property_resale_changes",
     ]
+] + [
+    (comparable_sales, "comparable_sale_prices")
 ] + [
     (refunds, n)
     for n in [
