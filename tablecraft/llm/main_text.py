@@ -1,9 +1,9 @@
 """The main text of web pages.
 
-Markup says where the main text is on most pages: in an article, outside of menus, adverts and
-the like. Pages without such markup are cleaned by comparison: the suffixes of the token streams
-of a host's pages, cut to a fixed number of tokens, are brought together, and what distinct
-pages have in common is boilerplate. Its tokens go and the unique runs between them stay.
+Two kinds of evidence decide. The token streams of a host's pages are compared: runs of tokens
+that many of its pages share are boilerplate, and their tokens go. Markup tells menus, adverts and the
+like from text, and an article from what surrounds it. Of the text left inside and outside of
+article elements, the larger part is the main text.
 """
 
 from __future__ import annotations
@@ -12,87 +12,129 @@ import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
-from xxhash import xxh3_128_hexdigest
+from xxhash import xxh3_64_intdigest
 
+from tablecraft.llm.staging import stage
 from tablecraft.sources.tables import read_table
 
-RUN = 10  # tokens that distinct pages must share in a row; shorter blocks must be equal
+RUN = 10  # tokens compared at once; shorter blocks are compared as a whole
+SPREAD = 16  # of so many neighbouring runs at least one is compared in the first pass
+LEAST_PAGES = 3  # that share a run before it can be boilerplate
+LEAST_SHARE = 0.5  # of the host's pages
 
 MAIN = {"article", "main"}
 DROPPED = {
-    "head", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select",
+    "head", "script", "style", "noscript", "template", "nav", "footer", "aside", "button", "select",
     "textarea", "iframe", "object", "svg", "canvas", "audio", "video", "dialog", "menu",
 }
 DROPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
-# Words in a class or id that mark something other than the text.
-DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|"
-    r"subscribe|share|sharing|social|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|related|comments?|"
-    r"disqus)(?:$|[\s_-])",
-    re.I,
+# Names of classes and ids that mark something other than the text: one of the first words, and
+# besides it only words of either kind. So "share-bar" is one, "share-price" isn't.
+NOT_TEXT = set(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
+    "notice popup modal newsletter subscribe share sharing social sidebar menu nav navbar navigation breadcrumb "
+    "breadcrumbs footer related comment comments disqus".split()
 )
+LAYOUT = set(
+    "area articles bar block body bottom box button buttons container content footer form header icons inner item items "
+    "left links list main media outer panel posts right row section site slot stories thread top unit widget wrap "
+    "wrapper".split()
+)
+# A form with one of these, or with several paragraphs, holds the page and not just fields.
+LANDMARKS = {"article", "main", "h1", "nav", "header", "footer"}
 BLOCKS = {
     "address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset",
     "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main", "ol", "p",
     "pre", "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul",
 }
 SPACES = {"br", "td", "th", "option", "img", "wbr"}
+MIX = np.uint64(0x9E3779B97F4A7C15)
+FAMILY_FACTORS = np.random.default_rng(11).integers(0, 2**63, 4, np.uint64) * np.uint64(2) + np.uint64(1)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
+def _marks_other_than_text(names: str) -> bool:
+    """Whether one of the class names and ids says that an element isn't part of the text."""
+    for name in names.lower().split():
+        words = {word for word in re.split(r"[_\W\d]+", name) if word}
+        if words & NOT_TEXT and words <= NOT_TEXT | LAYOUT:
+            return True
+    return False
+
+
 class _Blocks(HTMLParser):
-    """Collects blocks of text, those inside and those outside of main elements."""
+    """Collects blocks of text, each with whether it stands in a main element."""
 
-    def __init__(self):
+    def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.main: list[str] = []
-        self.other: list[str] = []
+        self.blocks: list[tuple[bool, str]] = []
+        self._html = html
+        self._unclosed: dict[str, bool] = {}
         self._parts: list[str] = []
         self._open_main: list[str] = []
         self._dropped, self._depth = "", 0  # the element being left out, and how many of its kind are open
+        self._form: int | None = None  # blocks before the open form
+        self._form_signs = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self._parts).split())
         self._parts = []
         if text:
-            (self.main if self._open_main else self.other).append(text)
+            self.blocks.append((bool(self._open_main), text))
 
     def _is_dropped(self, tag: str, attributes: dict[str, str | None]) -> bool:
         if tag in DROPPED or tag == "header" and not self._open_main:
             return True
-        if tag in ("html", "body", *MAIN) and not self._open_main:
+        if tag in ("html", "body", "form", *MAIN) and not self._open_main:
             return False
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
-        return "hidden" in attributes or attributes.get("role") in DROPPED_ROLES or bool(DROPPED_NAMES.search(names))
+        return "hidden" in attributes or attributes.get("role") in DROPPED_ROLES or _marks_other_than_text(names)
+
+    def _never_closed(self, tag: str) -> bool:
+        if tag not in self._unclosed:
+            count = lambda start: len(re.findall(rf"{start}{tag}\b", self._html, re.I))
+            self._unclosed[tag] = count("<") > count("</")
+        return self._unclosed[tag]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._form_signs += 2 * (tag in LANDMARKS) + (tag == "p")
         if self._dropped:
-            never_closed = tag == "body" or tag in MAIN and self._dropped in DROPPED and not self._open_main
-            if never_closed or self._dropped == "p" and tag in BLOCKS:
+            starts_text = tag in MAIN and self._dropped in DROPPED and not self._open_main
+            if tag == "body" or self._dropped == "p" and tag in BLOCKS or starts_text and self._never_closed(self._dropped):
                 self._dropped = ""
             else:
                 self._depth += tag == self._dropped
                 return
-        if tag in BLOCKS:
+        if tag in BLOCKS or tag == "form":
             self.end_block()
         elif tag in SPACES:
             self._parts.append(" ")
+        if tag == "form" and self._form is None:
+            self._form, self._form_signs = len(self.blocks), 0
         if tag not in VOID and self._is_dropped(tag, dict(attrs)):
             self._dropped, self._depth = tag, 1
         elif tag in MAIN:
             self._open_main.append(tag)
 
+    def _end_form(self) -> None:
+        self.end_block()
+        if self._form is not None and self._form_signs < 2:
+            del self.blocks[self._form :]
+        self._form = None
+
     def handle_endtag(self, tag: str) -> None:
         if self._dropped:
             self._depth -= tag == self._dropped
             if not self._depth:
                 self._dropped = ""
             return
-        if tag in BLOCKS:
+        if tag == "form":
+            self._end_form()
+        elif tag in BLOCKS:
             self.end_block()
         elif tag in SPACES:
             self._parts.append(" ")
@@ -105,93 +147,133 @@ class _Blocks(HTMLParser):
             self._parts.append(data)
 
 
-def text_blocks(html: str) -> list[str]:
-    """The page's blocks of text: those in its main elements, or all if it has none."""
-    parser = _Blocks()
+def marked_blocks(html: str | None) -> list[tuple[bool, str]]:
+    """The page's blocks of text, without menus and the like: (in a main element, text)."""
+    if not isinstance(html, str):
+        return []
+    parser = _Blocks(html)
     parser.feed(html)
     parser.close()
     parser.end_block()
-    return parser.main or parser.other
-
-
-def _runs(blocks: list[str]) -> Iterator[tuple[str, int, int]]:
-    """Digest, first token and number of tokens of each run, tokens counted over the page."""
-    first = 0
-    for block in blocks:
-        tokens = block.split(" ")
-        size = min(RUN, len(tokens))
-        mark = "" if len(tokens) >= RUN else "\n"  # a short block only equals whole blocks
-        for i in range(len(tokens) - size + 1):
-            yield xxh3_128_hexdigest(mark + " ".join(tokens[i : i + size])), first + i, size
-        first += len(tokens)
-
-
-def without_tokens(blocks: list[str], covered: list[tuple[int, int]]) -> list[str]:
-    """``blocks`` without the tokens that (first token, number of tokens) pairs cover."""
-    gone = {token for first, size in covered for token in range(first, first + size)}
-    kept, first = [], 0
-    for block in blocks:
-        tokens = block.split(" ")
-        left = " ".join(t for i, t in enumerate(tokens, first) if i not in gone)
-        first += len(tokens)
-        if left:
-            kept.append(left)
+    return parser.blocks
+
+
+def main_blocks(blocks: list[tuple[bool, str]]) -> list[str]:
+    """The blocks inside of main elements, unless those outside hold more running text."""
+    inside, outside = ([text for marked, text in blocks if marked is side] for side in (True, False))
+    words = lambda texts: sum(n for text in texts if (n := text.count(" ") + 1) >= RUN)
+    return inside if inside and words(inside) >= words(outside) else outside
+
+
+def text_blocks(html: str) -> list[str]:
+    """The page's blocks of main text, as far as its own markup tells."""
+    return main_blocks(marked_blocks(html))
+
+
+def hash_runs(blocks: list[tuple[bool, str]]) -> list[np.ndarray]:
+    """For each block the hashes of its runs of tokens, or one for a block shorter than a run."""
+    found = []
+    for _, text in blocks:
+        hashes = np.fromiter(map(xxh3_64_intdigest, text.split(" ")), np.uint64)
+        size = min(RUN, len(hashes))
+        runs = np.full(len(hashes) - size + 1, size, np.uint64)
+        for i in range(size):
+            runs = (runs ^ (runs >> np.uint64(29))) * MIX + hashes[i : i + len(runs)]
+        found.append(runs ^ (runs >> np.uint64(32)))
+    return found
+
+
+def choose_runs(runs: np.ndarray) -> np.ndarray:
+    """The smallest of each ``SPREAD`` neighbouring hashes, so that equal stretches choose alike."""
+    if len(runs) <= SPREAD:
+        return runs.min(keepdims=True)
+    return np.unique(np.lib.stride_tricks.sliding_window_view(runs, SPREAD).min(axis=1))
+
+
+def page_family(runs: np.ndarray) -> int:
+    """A number that near copies of a page most likely share: four minima of its runs' hashes."""
+    return hash(tuple(int((runs * factor).min()) for factor in FAMILY_FACTORS))
+
+
+def near_runs(runs: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Runs at most ``SPREAD`` places from one of the ``shared`` ones."""
+    near = np.convolve(np.isin(runs, shared), np.ones(2 * SPREAD + 1, np.int64))[SPREAD : SPREAD + len(runs)]
+    return runs[near > 0]
+
+
+def without_runs(blocks: list[tuple[bool, str]], shared: np.ndarray) -> list[tuple[bool, str]]:
+    """``blocks`` without the tokens that ``shared`` runs cover."""
+    kept = []
+    for (marked, text), runs in zip(blocks, hash_runs(blocks)):
+        starts = np.flatnonzero(np.isin(runs, shared))
+        if len(starts):
+            tokens = text.split(" ")
+            gone = {i for start in starts.tolist() for i in range(start, start + RUN)}
+            text = " ".join(token for i, token in enumerate(tokens) if i not in gone)
+        if text:
+            kept.append((marked, text))
     return kept
 
 
-def remove_boilerplate(pages: DataFrame) -> DataFrame:
-    """``pages`` (host, blocks) once each, with the ``text`` left after removing shared runs.
+def _shared_runs(pages: DataFrame, near: bool) -> DataFrame:
+    """Runs that many pages of a host share: host, shared (an array).
 
-    A run is shared if it occurs on pages of the host that differ in their text, so copies of
-    one page don't remove each other.
+    With ``near``, all runs around those in the column ``shared`` are counted, else chosen
+    ones of all pages. Near copies of a page count once.
     """
-    digest = F.xxhash64("host", "blocks")
-    pages = pages.distinct().withColumn("page", digest)
 
     def list_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for host, page, blocks in zip(batch["host"], batch["page"], batch["blocks"]):
-                rows = [(host, page, *run) for run in _runs(list(blocks))]
-                yield pd.DataFrame(rows, columns=["host", "page", "run", "first", "size"])
-
-    runs = pages.mapInPandas(list_runs, "host string, page long, run string, first int, size int")
-    shared = runs.groupBy("host", "run").agg(F.min("page").alias("a"), F.max("page").alias("b")).where("a < b")
-    covered = runs.join(shared.select("host", "run"), ["host", "run"]).groupBy("page").agg(
-        F.collect_list(F.struct("first", "size")).alias("covered")
-    )
-
-    def clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = []
-            for blocks, pairs in zip(batch["blocks"], batch["covered"]):
-                pairs = [] if pairs is None else [(p["first"], p["size"]) for p in pairs]
-                texts.append("\n\n".join(without_tokens(list(blocks), pairs)))
-            yield pd.DataFrame({"page": batch["page"], "text": texts})
-
-    return pages.join(covered, "page", "left").select("page", "blocks", "covered").mapInPandas(
-        clean, "page long, text string"
+            for host, html, shared in batch.itertuples(index=False):
+                found = hash_runs(marked_blocks(html))
+                if not found:
+                    continue
+                family = page_family(np.concatenate(found))
+                if near:
+                    known = np.asarray(shared, np.int64).view(np.uint64)
+                    found = [near_runs(runs, known) for runs in found]
+                else:
+                    found = [choose_runs(runs) for runs in found]
+                runs = np.append(np.unique(np.concatenate(found)), np.uint64(0))  # 0 stands for the page itself
+                yield pd.DataFrame({"host": host, "run": runs.view(np.int64), "family": family})
+
+    runs = pages.select("host", "html", "shared").mapInPandas(list_runs, "host long, run long, family long")
+    counts = stage(
+        runs.groupBy("host", "run").agg(F.count_distinct("family").alias("n")).where(F.col("n") >= LEAST_PAGES), "runs"
     )
-
-
-@F.pandas_udf(ArrayType(StringType()))
-def _text_blocks(html: pd.Series) -> pd.Series:
-    return pd.Series([text_blocks(h) if isinstance(h, str) else [] for h in html], dtype=object)
+    all_pages = counts.where("run = 0").select("host", F.col("n").alias("pages"))
+    often = counts.where("run != 0").join(all_pages, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages"))
+    return stage(often.groupBy("host").agg(F.collect_list("run").alias("shared")), "shared-runs")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (page_id, url, html) as page_id, url and text, its blocks parted by a blank line.
 
-    A page without html or without text gets an empty text. All columns may hold nulls and
-    rows may repeat; pages without a url are compared with each other.
+    Boilerplate are runs of ``RUN`` tokens on half of a host's pages and on three at least. Shared
+    stretches of ``RUN + SPREAD - 1`` tokens are always found, and so are blocks shared as a whole. A page without html or without text gets an empty
+    text. All columns may hold nulls and rows may repeat; pages without a url are compared with
+    each other.
     """
-    pages = pages.select("page_id", "url", "html")
-    marked = F.coalesce(F.col("html").rlike(r"(?i)<(article|main)[\s>]"), F.lit(True))
-    by_markup = pages.where(marked).select("page_id", "url", F.array_join(_text_blocks("html"), "\n\n").alias("text"))
-    host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit(""))
-    rest = pages.where(~marked).select("page_id", "url", host.alias("host"), _text_blocks("html").alias("blocks"))
-    cleaned = remove_boilerplate(rest.select("host", "blocks"))
-    compared = rest.withColumn("page", F.xxhash64("host", "blocks")).join(cleaned, "page", "left")
-    return by_markup.unionByName(compared.select("page_id", "url", F.coalesce("text", F.lit("")).alias("text")))
+    name = F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)
+    pages = pages.select("page_id", "url", "html", F.xxhash64(F.coalesce(name, F.lit(""))).alias("host"))
+    shared = _shared_runs(pages.withColumn("shared", F.lit(None).cast("array<long>")), near=False)
+    if not shared.isEmpty():
+        shared = _shared_runs(pages.join(shared, "host"), near=True)
+
+    def clean(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = []
+            for html, runs in zip(batch["html"], batch["shared"]):
+                blocks = marked_blocks(html)
+                if runs is not None:
+                    blocks = without_runs(blocks, np.asarray(runs, np.int64).view(np.uint64))
+                texts.append("\n\n".join(main_blocks(blocks)))
+            yield batch[["page_id", "url"]].assign(text=texts)
+
+    keys = {"page_id": F.col("page_id").cast("string")}  # pandas would turn numbers beside nulls into fractions
+    cleaned = pages.join(shared, "host", "left").withColumns(keys).select("page_id", "url", "html", "shared")
+    texts = cleaned.mapInPandas(clean, "page_id string, url string, text string")
+    return texts.withColumn("page_id", F.col("page_id").cast(pages.schema["page_id"].dataType))
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:

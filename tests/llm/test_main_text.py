@@ -1,5 +1,7 @@
 """Main texts of pages with and without article markup."""
 
+import random
+
 import pytest
 
 from tablecraft.llm.main_text import extract_main_text, text_blocks
@@ -27,6 +29,11 @@ def test_article_without_its_surroundings():
         ("<main><p>x</p></main><div>y</div>", ["x"]),
         ("<script>unclosed <p>text", []),
         ("<article>cut off in the mid", ["cut off in the mid"]),
+        ("<form action=x><header>Site</header><p>one<p>two</form>", ["one", "two"]),
+        ("<p>text<form>Your name <input> <p>Send</form>", ["text"]),
+        ("<div>the text</div><aside><article>a teaser</article></aside>", ["the text"]),
+        ("<div>" + "long text " * 9 + "</div><article>a teaser</article>", [("long text " * 9).strip()]),
+        ("<article><p class=related-work>a<p class=share-price>b<p id=notice-period>c<p class=ad-slot>d", ["a", "b", "c"]),
     ],
 )
 def test_odd_markup(html, blocks):
@@ -52,5 +59,32 @@ def test_pages_without_markup_lose_what_their_host_repeats(spark):
     assert texts[9].startswith("Head&line\n\nFirst")
 
 
+def shared_by_search(pages, run, least):
+    """Every string of ``run`` tokens that ``least`` pages or more hold, found by looking at all."""
+    strings = [{tuple(t[i : i + run]) for i in range(len(t) - run + 1)} for t in (page.split() for page in pages)]
+    return {string for found in strings for string in found if sum(string in other for other in strings) >= least}
+
+
+def test_shared_runs_inside_articles_match_a_search_of_all_strings(spark):
+    rng = random.Random(8)
+    words = lambda n: " ".join(str(rng.randrange(10**6)) for _ in range(n))
+    common, rare = [words(n) for n in (25, 40, 90)], words(60)
+    texts = [" ".join([words(30), common[0], words(i), common[1], words(20), common[2], words(12)]) for i in range(12)]
+    texts[3:6] = [text + " " + rare for text in texts[3:6]]
+    rows = [(i, "http://a.example/" + str(i), f"<article><p>{text}</article>") for i, text in enumerate(texts)]
+    # Copies of one article, each with another ending, are one page and wipe nothing.
+    story = words(400)
+    rows += [(100 + i, "http://b.example/x", f"<article><p>{story} {i}</article>") for i in range(4)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
+    shared = shared_by_search(texts, 10, 6)
+    for i, text in enumerate(texts):
+        tokens = text.split()
+        gone = {j + k for j in range(len(tokens)) if tuple(tokens[j : j + 10]) in shared for k in range(10)}
+        assert found[i] == " ".join(t for j, t in enumerate(tokens) if j not in gone)
+        assert (rare in found[i]) == (3 <= i < 6)
+    assert all(found[100 + i] == f"{story} {i}" for i in range(4))
+
+
 def test_empty_table(spark):
     assert extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
