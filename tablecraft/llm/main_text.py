@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -172,14 +173,17 @@ def text_blocks(html: str) -> list[str]:
 
 def hash_runs(blocks: list[tuple[bool, str]]) -> list[np.ndarray]:
     """For each block the hashes of its runs of tokens, or one for a block shorter than a run."""
-    found = []
-    for _, text in blocks:
-        hashes = np.fromiter(map(xxh3_64_intdigest, text.split(" ")), np.uint64)
-        size = min(RUN, len(hashes))
-        runs = np.full(len(hashes) - size + 1, size, np.uint64)
-        for i in range(size):
-            runs = (runs ^ (runs >> np.uint64(29))) * MIX + hashes[i : i + len(runs)]
-        found.append(runs ^ (runs >> np.uint64(32)))
+    tokens = [text.split(" ") for _, text in blocks]
+    hashes = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(tokens)), np.uint64)
+    runs = np.zeros(max(len(hashes) - RUN + 1, 0), np.uint64)
+    for i in range(RUN):
+        runs = (runs ^ (runs >> np.uint64(29))) * MIX + hashes[i : i + len(runs)]
+    runs ^= runs >> np.uint64(32)
+    found, first = [], 0
+    for (_, text), own in zip(blocks, tokens):
+        long_enough = len(own) >= RUN
+        found.append(runs[first : first + len(own) - RUN + 1] if long_enough else np.array([xxh3_64_intdigest(text)], np.uint64))
+        first += len(own)
     return found
 
 
@@ -187,7 +191,11 @@ def choose_runs(runs: np.ndarray) -> np.ndarray:
     """The smallest of each ``SPREAD`` neighbouring hashes, so that equal stretches choose alike."""
     if len(runs) <= SPREAD:
         return runs.min(keepdims=True)
-    return np.unique(np.lib.stride_tricks.sliding_window_view(runs, SPREAD).min(axis=1))
+    least, span = runs, 1
+    while span < SPREAD:
+        step = min(span, SPREAD - span)
+        least, span = np.minimum(least[:-step], least[step:]), span + step
+    return least[np.diff(least, prepend=~least[:1]) != 0]
 
 
 def page_family(runs: np.ndarray) -> int:
@@ -224,6 +232,7 @@ def _shared_runs(pages: DataFrame, near: bool) -> DataFrame:
 
     def list_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            all_runs, of_page = [np.zeros(0, np.uint64)], []
             for host, html, shared in batch.itertuples(index=False):
                 found = hash_runs(marked_blocks(html))
                 if not found:
@@ -235,7 +244,11 @@ def _shared_runs(pages: DataFrame, near: bool) -> DataFrame:
                 else:
                     found = [choose_runs(runs) for runs in found]
                 runs = np.append(np.unique(np.concatenate(found)), np.uint64(0))  # 0 stands for the page itself
-                yield pd.DataFrame({"host": host, "run": runs.view(np.int64), "family": family})
+                all_runs.append(runs)
+                of_page.append((host, family, len(runs)))
+            hosts, families, sizes = np.array(of_page, np.int64).reshape(-1, 3).T
+            runs = np.concatenate(all_runs).view(np.int64)
+            yield pd.DataFrame({"host": np.repeat(hosts, sizes), "run": runs, "family": np.repeat(families, sizes)})
 
     runs = pages.select("host", "html", "shared").mapInPandas(list_runs, "host long, run long, family long")
     counts = stage(
